@@ -74,7 +74,7 @@ def double_text(c: Column) -> Column:
     # Shortest digits via decimal (Spark builds decimals from the shortest
     # decimal form of the double), trailing zeros dropped.
     dec = F.regexp_replace(F.regexp_replace(
-        F.try_cast(c, "decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
+        c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(c), F.lit("NaN"))
             .when(java == F.lit("-0.0"), F.lit("-0.0"))

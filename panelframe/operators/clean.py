@@ -104,15 +104,15 @@ def rows_removed(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     Two passes: a column-free count of the raw rows and one aggregate over the
     latest versions.
     """
-    spark = raw.sparkSession
     latest = step_flags(latest_versions(type_panel(raw, spec), spec), spec)
     counts = latest.agg(
         F.count(F.lit(1)).alias("n_latest"),
         F.count_if(col("_outcomes_ok")).alias("n_outcomes"),
         F.count_if(col("_complete")).alias("n_complete"),
     )
-    n_raw = raw.select(F.count(F.lit(1)).alias("n_raw"))
-    both = n_raw.crossJoin(counts)  # two one-row tables
+    # The raw count is one column-free pass, carried as a literal.
+    n_raw = raw.count()
+    both = counts.withColumn("n_raw", F.lit(n_raw).cast("bigint"))
     rows = inline_rows(("step", "rows_before", "rows_after"), [
         (F.lit(STEP_LATEST), col("n_raw"), col("n_latest")),
         (F.lit(STEP_OUTCOMES), col("n_latest"), col("n_outcomes")),
