@@ -45,9 +45,9 @@ def drop_missing(df: DataFrame, subset) -> DataFrame:
 
 def latest_versions(typed: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Keep one row per (entity, region, date), null region being a value: the
-    row with the greatest version timestamp.  Exact repeats collapse; between
-    different rows loaded at the same instant a hash of the row decides, so
-    reruns pick the same one.
+    row with the greatest version timestamp.  Exact repeats collapse.  Rows
+    loaded at the same instant but different are ordered column by column in
+    table order, greatest first and nulls last, so every run keeps the same one.
 
     Planned as ``row_number() == 1`` over the key, which Spark executes with a
     partial per-key limit before the shuffle: repeated copies of one record are
@@ -56,9 +56,10 @@ def latest_versions(typed: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFra
     """
     if spec.version not in typed.columns:
         return typed.dropDuplicates(list(spec.key))
-    tie = F.xxhash64(*[col(c) for c in typed.columns])
+    ties = [col(c).desc_nulls_last() for c in typed.columns
+            if c not in spec.key and c != spec.version]
     w = Window.partitionBy(*[col(k) for k in spec.key]).orderBy(
-        col(spec.version).desc(), tie.desc())
+        col(spec.version).desc(), *ties)
     return typed.withColumn("_rn", F.row_number().over(w)).where(col("_rn") == 1).drop("_rn")
 
 

@@ -98,9 +98,16 @@ def date_range(typed: DataFrame, entity: str = "CountryCode", date: str = "Date"
     """First and last day and the number of distinct days, per entity and for
     the whole table (entity null)."""
     pairs = typed.select(col(entity), col(date)).distinct()
-    return (pairs.rollup(col(entity))
-            .agg(F.min(col(date)).alias("first_date"), F.max(col(date)).alias("last_date"),
-                 F.count(col(date)).alias("days")))
+    per_entity = pairs.groupBy(col(entity)).agg(
+        F.min(col(date)).alias("first_date"), F.max(col(date)).alias("last_date"),
+        F.count(col(date)).alias("days"))
+    # Distinct days of the whole table come from the (entity, day) pairs,
+    # deduplicated once more by day: partial aggregation keeps both small.
+    overall = pairs.select(col(date)).distinct().agg(
+        F.min(col(date)).alias("first_date"), F.max(col(date)).alias("last_date"),
+        F.count(col(date)).alias("days"))
+    return per_entity.unionByName(
+        overall.select(F.lit(None).cast("string").alias(entity), "first_date", "last_date", "days"))
 
 
 def _summary(df: DataFrame, columns: list[str], quartiles) -> DataFrame:
