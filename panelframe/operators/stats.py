@@ -33,13 +33,14 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, groups, value: str, probs, names=None,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, weight: str | None = None) -> DataFrame:
     """Interpolated quantiles of ``value`` per group, nulls ignored.
 
     Returns ``groups..., n`` and one double column per probability (named by
     ``names``, default ``q0, q1, ...``).  Groups with no non-null value are
     absent.  ``partitions`` sets the range partitioning (default: the
-    session's shuffle partitions).
+    session's shuffle partitions).  ``weight`` names a column of row counts
+    when ``df`` is already aggregated to (groups, value, count) rows.
     """
     groups = list(groups)
     probs = list(probs)
@@ -49,7 +50,7 @@ def exact_quantiles(df: DataFrame, groups, value: str, probs, names=None,
     v = col(value).cast("double")
     counts = (df.where(v.isNotNull())
               .groupBy(*[col(g) for g in groups], v.alias("_v"))
-              .agg(F.count(F.lit(1)).alias("_w")))
+              .agg((F.sum(col(weight)) if weight else F.count(F.lit(1))).alias("_w")))
     ranged = freeze(counts.repartitionByRange(p, *[col(g) for g in groups], col("_v"))
                     .withColumn("_pid", F.spark_partition_id()))
     piece = (ranged.groupBy("_pid", *[col(g) for g in groups])

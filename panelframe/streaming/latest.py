@@ -73,26 +73,31 @@ class MonthlyStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._log: list | None = None  # read once, then kept in step with writes
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_applied"
 
-    def log(self) -> list:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
-        except Exception:  # no batch applied yet
-            return []
+    def log(self) -> list[tuple[str, int, int]]:
+        """Applied (batch_id, seq, month) entries."""
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
+            except Exception:  # no batch applied yet
+                rows = []
+            self._log = [(r["batch_id"], r["seq"], r["month"]) for r in rows]
+        return self._log
 
     def applied(self) -> set[str]:
-        return {r["batch_id"] for r in self.log()}
+        return {b for b, _, _ in self.log()}
 
     def current(self, months=None) -> DataFrame | None:
         """The stored table (optionally only some months), or None if empty."""
         newest: dict[int, int] = {}
-        for r in self.log():
-            if months is None or r["month"] in months:
-                newest[r["month"]] = max(newest.get(r["month"], -1), r["seq"])
+        for _, seq, month in self.log():
+            if months is None or month in months:
+                newest[month] = max(newest.get(month, -1), seq)
         if not newest:
             return None
         by_seq: dict[int, list[int]] = {}
@@ -104,11 +109,13 @@ class MonthlyStore:
 
     def write(self, batch_id: str, rows: DataFrame, months: list[int]) -> None:
         """Store ``rows`` as the new content of ``months`` and log the batch."""
-        seq = max([r["seq"] for r in self.log()], default=0) + 1
+        seq = max([s for _, s, _ in self.log()], default=0) + 1
         (rows.write.mode("overwrite").partitionBy("month")
          .parquet(f"{self.root}/data/seq={seq:06d}"))
-        entries = self.spark.createDataFrame([(batch_id, seq, m) for m in months], LOG_SCHEMA)
-        entries.coalesce(1).write.mode("append").json(self.log_path)
+        entries = [(batch_id, seq, m) for m in months]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").json(
+            self.log_path)
+        self._log = self.log() + entries
 
 
 def touched_months(batch: DataFrame, date: str = "Date") -> list[int]:
