@@ -26,6 +26,16 @@ from panelframe.functions.columns import col
 from panelframe.session import freeze
 
 
+def _null_safe_on(keys):
+    """Join condition equating ``keys`` with their ``_o_`` copies, null
+    matching null (a null group key is a group of its own)."""
+    cond = None
+    for k in keys:
+        c = col(k).eqNullSafe(col(f"_o_{k}"))
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def _lerp(a: Column, b: Column, t: Column) -> Column:
     """NumPy's interpolation: a + (b - a) t, computed from b when t >= 0.5."""
     d = b - a
@@ -65,7 +75,11 @@ def exact_quantiles(df: DataFrame, groups, value: str, probs, names=None,
     ranks = (ranged
              .withColumn("_before", F.coalesce(F.sum("_w").over(
                  in_piece.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-             .join(offsets, ["_pid", *groups])
+             .join(offsets.select(*[col(c).alias(f"_o_{c}") for c in offsets.columns]),
+                   _null_safe_on(["_pid", *groups]))
+             .drop(*[f"_o_{c}" for c in ["_pid", *groups]])
+             .withColumnRenamed("_o__off", "_off").withColumnRenamed("_o__n", "_n"))
+    ranks = (ranks
              .withColumn("_start", col("_off") + col("_before"))
              .withColumn("_end", col("_start") + col("_w") - 1))
     aggs = [F.max(col("_n")).alias("n")]
