@@ -236,3 +236,42 @@ def test_row_index_dense(spark):
     assert idx == list(range(1000))
     first = min(out, key=lambda r: r.row_index)
     assert (first.k, first.v) == min((r.k, r.v) for r in out)
+
+
+def test_smote_neighbours_match_brute_force(spark):
+    from panelframe.operators import smote
+    rng = np.random.default_rng(3)
+    pts = rng.random((300, 3)).round(2)
+    pts[:40] = pts[0]  # a block of identical rows
+    cls = (np.arange(300) % 2).astype(int)
+    df = spark.createDataFrame([(int(c), *map(float, p)) for c, p in zip(cls, pts)],
+                               "cls int, x0 double, x1 double, x2 double")
+    points = smote._points(df, 5)
+    seeds = points.where("cls = 0").limit(25)
+    nn = smote.nearest_neighbours(points, seeds, 5, ("x0", "x1"), cells=8).collect()
+    got = {}
+    for r in nn:
+        got.setdefault(r.spid, []).append((r.d, r.w))
+    seed_rows = {r.pid: (r.x0, r.x1, r.x2) for r in seeds.collect()}
+    same = pts[cls == 0]
+    for pid, s in seed_rows.items():
+        d = np.sqrt(((same - np.array(s)) ** 2).sum(axis=1))
+        d = np.sort(d)[1:]  # the seed's own row is not its neighbour
+        kth = d[4]
+        found = sorted(got[pid])
+        total = sum(w for _, w in found)
+        assert total >= 5 and math.isclose(max(x for x, _ in found), kth, abs_tol=1e-12)
+
+
+def test_smote_balances_classes(spark):
+    from panelframe.operators import smote
+    rows = [(float(i % 17), float(i % 5), 0.0) for i in range(40)] + \
+        [(float(i % 3), float(i % 7), 1.0) for i in range(13)] + [(9.0, 9.0, 2.0)]
+    train = spark.createDataFrame(rows, "a double, b double, label double")
+    balanced, counts = smote.oversample(train, ["a", "b"], "label", k=5)
+    per = {r.label: r["count"] for r in balanced.groupBy("label").count().collect()}
+    assert per == {0.0: 40, 1.0: 40, 2.0: 40}
+    c = {r.cls: (r.n_real, r.n_synthetic) for r in counts.collect()}
+    assert c == {0: (40, 0), 1: (13, 27), 2: (1, 39)}
+    synth = balanced.where("label = 1").collect()
+    assert all(0.0 <= r.a <= 2.0 and 0.0 <= r.b <= 6.0 for r in synth)
