@@ -7,7 +7,7 @@ under short column names and without descriptive columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelframe.functions.columns import col, inline_rows
@@ -46,21 +46,21 @@ def drop_missing(df: DataFrame, subset) -> DataFrame:
 def latest_versions(typed: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Keep one row per (entity, region, date), null region being a value: the
     row with the greatest version timestamp.  Exact repeats collapse.  Rows
-    loaded at the same instant but different are ordered column by column in
+    loaded at the same instant but different are compared column by column in
     table order, greatest first and nulls last, so every run keeps the same one.
 
-    Planned as ``row_number() == 1`` over the key, which Spark executes with a
-    partial per-key limit before the shuffle: repeated copies of one record are
-    reduced map-side, so even a heavily repeated key never reaches one task
-    whole.
+    Planned as one grouped ``max`` of the row as a struct (version first):
+    partial aggregation keeps one row per key in each task before the shuffle,
+    so repeated copies of one record never reach one task whole.
     """
+    key = list(spec.key)
     if spec.version not in typed.columns:
-        return typed.dropDuplicates(list(spec.key))
-    ties = [col(c).desc_nulls_last() for c in typed.columns
-            if c not in spec.key and c != spec.version]
-    w = Window.partitionBy(*[col(k) for k in spec.key]).orderBy(
-        col(spec.version).desc(), *ties)
-    return typed.withColumn("_rn", F.row_number().over(w)).where(col("_rn") == 1).drop("_rn")
+        return typed.dropDuplicates(key)
+    rest = [c for c in typed.columns if c not in key and c != spec.version]
+    best = F.max(F.struct(*[col(c).alias(c) for c in [spec.version, *rest]]))
+    out = typed.groupBy(*[col(k) for k in key]).agg(best.alias("_b"))
+    return out.select(*[col(k) if k in key else col("_b").getField(k).alias(k)
+                        for k in typed.columns])
 
 
 def to_clean_layout(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
