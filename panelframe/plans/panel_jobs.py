@@ -108,15 +108,15 @@ def mark_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def describe_exact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile.describe_exact(tables.clean(spark, base_dir), SPEC.date)
+    return profile.describe_exact(tables.clean_reused(spark, base_dir), SPEC.date)
 
 
 def approx_describe(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile.approx_describe(tables.clean(spark, base_dir), SPEC.date)
+    return profile.approx_describe(tables.clean_reused(spark, base_dir), SPEC.date)
 
 
 def spending_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile.spending_summary(tables.clean(spark, base_dir), SPEC)
+    return profile.spending_summary(tables.clean_reused(spark, base_dir), SPEC)
 
 
 def spending_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,32 +132,32 @@ def dictionary_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = tables.clean(spark, base_dir)
+    clean = tables.clean_reused(spark, base_dir)
     kinds = profile.dictionary_lookup(tables.dictionary(spark, base_dir))
     return profile.level_counts(clean, profile.columns_of_kind(kinds, clean, profile.LEVEL_KINDS))
 
 
 def histogram_auto(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = tables.clean(spark, base_dir)
+    clean = tables.clean_reused(spark, base_dir)
     kinds = profile.dictionary_lookup(tables.dictionary(spark, base_dir))
     return profile.histogram(clean, profile.columns_of_kind(kinds, clean, profile.NUMBER_KINDS))
 
 
 def density_curve(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = tables.clean(spark, base_dir)
+    clean = tables.clean_reused(spark, base_dir)
     kinds = profile.dictionary_lookup(tables.dictionary(spark, base_dir))
     return profile.density_curve(clean, profile.columns_of_kind(kinds, clean, profile.NUMBER_KINDS))
 
 
 def profile_by_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = tables.clean(spark, base_dir)
+    clean = tables.clean_reused(spark, base_dir)
     return profile.profile_by_dictionary(clean, profile.dictionary_lookup(tables.dictionary(spark, base_dir)))
 
 
 # --- correlation ----------------------------------------------------------------
 
 def _corr(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = tables.clean(spark, base_dir)
+    clean = tables.clean_reused(spark, base_dir)
     return correlate.corr_matrix(clean, profile.numeric_columns(clean))
 
 
@@ -231,19 +231,19 @@ def fill_zero(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def impute_group_median(spark: SparkSession, base_dir: str) -> DataFrame:
-    return impute.impute_group_median(tables.clean(spark, base_dir), SPEC)
+    return impute.impute_group_median(tables.clean_reused(spark, base_dir), SPEC)
 
 
 def impute_group_mode(spark: SparkSession, base_dir: str) -> DataFrame:
-    return impute.impute_group_mode(tables.clean(spark, base_dir), spec=SPEC)
+    return impute.impute_group_mode(tables.clean_reused(spark, base_dir), spec=SPEC)
 
 
 def impute_global_mode(spark: SparkSession, base_dir: str) -> DataFrame:
-    return impute.impute_global_mode(tables.clean(spark, base_dir), SPEC)
+    return impute.impute_global_mode(tables.clean_reused(spark, base_dir), SPEC)
 
 
 def impute_auto(spark: SparkSession, base_dir: str) -> DataFrame:
-    return impute.impute_auto(tables.clean(spark, base_dir), SPEC)
+    return impute.impute_auto(tables.clean_reused(spark, base_dir), SPEC)
 
 
 # --- features ---------------------------------------------------------------------
@@ -258,7 +258,7 @@ def per_capita_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def country_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    prof, _ = features.country_profile(tables.clean(spark, base_dir),
+    prof, _ = features.country_profile(tables.clean_reused(spark, base_dir),
                                        tables.covariates(spark, base_dir), SPEC)
     return prof
 
@@ -268,4 +268,4 @@ def quartile_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_quantile_bins(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.approx_quantile_bins(tables.clean(spark, base_dir), SPEC)
+    return features.approx_quantile_bins(tables.clean_reused(spark, base_dir), SPEC)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelframe.operators.clean import clean_panel
+from panelframe.session import reused
 from panelframe.sources.panel import read_panel, read_table
 from panelframe.spec import DEFAULT_SPEC, PanelSpec
 
@@ -28,6 +29,11 @@ def clean(spark: SparkSession, base_dir: str, spec: PanelSpec = DEFAULT_SPEC) ->
     return clean_panel(raw_panel(spark, base_dir, spec), spec)
 
 
+def clean_reused(spark: SparkSession, base_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The clean panel kept across the passes of a multi-pass job."""
+    return reused(clean(spark, base_dir, spec))
+
+
 def covariates(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, table_path(base_dir, "country_covariates"))
 

@@ -68,3 +68,10 @@ def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     frozen = freeze(small)
     n = frozen.count()
     return F.broadcast(frozen) if n <= max_rows else frozen
+
+
+def reused(df: DataFrame) -> DataFrame:
+    """Keep ``df`` (memory, spilling to disk) for operators that read it in
+    several passes; a lost executor recomputes its blocks from lineage."""
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
