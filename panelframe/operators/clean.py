@@ -7,7 +7,7 @@ under short column names and without descriptive columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelframe.functions.columns import col, inline_rows
@@ -49,18 +49,21 @@ def latest_versions(typed: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFra
     loaded at the same instant but different are compared column by column in
     table order, greatest first and nulls last, so every run keeps the same one.
 
-    Planned as one grouped ``max`` of the row as a struct (version first):
-    partial aggregation keeps one row per key in each task before the shuffle,
-    so repeated copies of one record never reach one task whole.
+    Planned as ``row_number() == 1`` over the key.  Spark adds a partial
+    per-key limit (``WindowGroupLimit``) before the exchange, so repeated
+    copies of one record collapse in each map task and never reach one task
+    whole; the sorts compare fixed columns with generated code, which is
+    cheaper than a grouped ``max`` over the whole row as a struct (a sort
+    aggregate without code generation).
     """
     key = list(spec.key)
     if spec.version not in typed.columns:
         return typed.dropDuplicates(key)
     rest = [c for c in typed.columns if c not in key and c != spec.version]
-    best = F.max(F.struct(*[col(c).alias(c) for c in [spec.version, *rest]]))
-    out = typed.groupBy(*[col(k) for k in key]).agg(best.alias("_b"))
-    return out.select(*[col(k) if k in key else col("_b").getField(k).alias(k)
-                        for k in typed.columns])
+    order = [col(spec.version).desc_nulls_last(), *[col(c).desc_nulls_last() for c in rest]]
+    newest = Window.partitionBy(*[col(k) for k in key]).orderBy(*order)
+    return (typed.withColumn("_version_rank", F.row_number().over(newest))
+            .where(col("_version_rank") == 1).drop("_version_rank"))
 
 
 def to_clean_layout(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

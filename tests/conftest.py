@@ -22,7 +22,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="panelframe-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelframe-test-"))
     yield session
 
 
