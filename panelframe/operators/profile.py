@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from panelframe.functions.columns import col, inline_rows, nan_to_null, spending_status, value_text
 from panelframe.operators.stats import exact_quantiles, long_values
 from panelframe.spec import DEFAULT_SPEC, PanelSpec, short_name
+from panelframe.session import spread
 
 # Dictionary kinds that get level counts, and kinds that get a histogram.
 LEVEL_KINDS = ("BinaryFlag", "Binary", "Categorical", "Ordinal")
@@ -89,7 +90,7 @@ def value_counts(df: DataFrame, exclude=("Date", "ingested_at")) -> DataFrame:
     """Frequency of every value of every column (except ``exclude``), values
     compared as text; null is its own value."""
     cols = [(c, t) for c, t in df.dtypes if c not in exclude]
-    long = df.select(inline_rows(("column_name", "value"),
+    long = spread(df).select(inline_rows(("column_name", "value"),
                                  [(F.lit(c), value_text(col(c), t)) for c, t in cols]))
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 

@@ -76,3 +76,16 @@ def reused(df: DataFrame) -> DataFrame:
     several passes; a lost executor recomputes its blocks from lineage."""
     from pyspark import StorageLevel
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a narrow input at least as many partitions as the cluster has cores.
+
+    A table stored as one small file scans in as few tasks as it has row
+    groups, which leaves cores idle in a following stage that multiplies rows
+    (one row per column and value).  Such an input is dealt round-robin over
+    the cores first.  A large table already scans in far more tasks than there
+    are cores, and then nothing is added to the plan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -125,12 +125,14 @@ def touched_months(batch: DataFrame, date: str = "Date") -> list[int]:
 
 
 def apply_batch(store: MonthlyStore, batch_id: str, batch: DataFrame,
-                spec: PanelSpec = DEFAULT_SPEC) -> bool:
+                spec: PanelSpec = DEFAULT_SPEC, months: list[int] | None = None) -> bool:
     """Upsert one batch of versions into the store; returns False when the
-    batch was applied before (nothing changes)."""
+    batch was applied before (nothing changes).  ``months`` are the calendar
+    months the batch touches, when already known."""
     if batch_id in store.applied():
         return False
-    months = touched_months(batch, spec.date)
+    if months is None:
+        months = touched_months(batch, spec.date)
     if not months:
         return False
     merged = merge_latest(store.current(months), batch, spec)
@@ -148,22 +150,34 @@ def latest_table(store: MonthlyStore, spec: PanelSpec = DEFAULT_SPEC) -> DataFra
                       F.size("versions").cast("bigint").alias("version_count"))
 
 
+INITIAL_BATCH = "initial"
+
+
 def ingestion_batches(raw: DataFrame, initial_before: str = "2021-01-01",
-                      spec: PanelSpec = DEFAULT_SPEC) -> list[tuple[str, DataFrame]]:
+                      spec: PanelSpec = DEFAULT_SPEC) -> list[tuple[str, DataFrame, list[int]]]:
     """The feed split by load time: everything before ``initial_before``, then
-    one batch per calendar month of load time (the month list is read on the
-    driver; the batches are lazy filtered scans)."""
+    one batch per calendar month of load time, each with the calendar months
+    of the days it touches.
+
+    One grouped pass finds every (batch, day month) pair; the list is bounded
+    by the load months times the months of the fixed date span and is read on
+    the driver.  The batches themselves are lazy filtered scans.
+    """
     t = col(spec.version)
     cut = F.lit(initial_before).cast("timestamp_ntz")
-    months = [r[0] for r in raw.where(t >= cut).select(F.date_format(t, "yyyy-MM").alias("m"))
-              .distinct().orderBy("m").collect()]
-    out = [("initial", raw.where(t < cut))]
-    for m in months:
+    batch_of = F.when(t < cut, F.lit(INITIAL_BATCH)).otherwise(F.date_format(t, "yyyy-MM"))
+    pairs = (raw.select(batch_of.alias("b"), (col(spec.date) / 100).cast("int").alias("m"))
+             .where(col("m").isNotNull()).distinct().collect())
+    touched: dict[str, list[int]] = {}
+    for r in pairs:
+        touched.setdefault(r["b"], []).append(r["m"])
+    out = [(INITIAL_BATCH, raw.where(t < cut), sorted(touched.get(INITIAL_BATCH, [])))]
+    for m in sorted(b for b in touched if b != INITIAL_BATCH):
         y, mo = int(m[:4]), int(m[5:])
         nxt = f"{y + (mo == 12)}-{mo % 12 + 1:02d}-01"
         # Range bounds on the load time itself, so the filter reaches the scan.
         lo, hi = F.lit(f"{m}-01").cast("timestamp_ntz"), F.lit(nxt).cast("timestamp_ntz")
-        out.append((m, raw.where((t >= lo) & (t < hi))))
+        out.append((m, raw.where((t >= lo) & (t < hi)), sorted(touched[m])))
     return out
 
 
@@ -172,6 +186,6 @@ def upsert_all(spark: SparkSession, raw: DataFrame, root: str,
     """Apply every ingestion batch in order (skipping applied ones) and return
     the stored table."""
     store = MonthlyStore(spark, root)
-    for batch_id, batch in ingestion_batches(raw, spec=spec):
-        apply_batch(store, batch_id, versions_of(batch, spec), spec)
+    for batch_id, batch, months in ingestion_batches(raw, spec=spec):
+        apply_batch(store, batch_id, versions_of(batch, spec), spec, months)
     return latest_table(store, spec)

@@ -275,3 +275,27 @@ def test_smote_balances_classes(spark):
     assert c == {0: (40, 0), 1: (13, 27), 2: (1, 39)}
     synth = balanced.where("label = 1").collect()
     assert all(0.0 <= r.a <= 2.0 and 0.0 <= r.b <= 6.0 for r in synth)
+
+
+def test_tree_cut_at_each_depth_matches_a_tree_grown_to_it(spark):
+    """Scoring the deep tree cut at depth d gives the predictions of a tree
+    fitted with maxDepth=d, for every d in the sweep."""
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.feature import VectorAssembler
+    rng = np.random.default_rng(7)
+    a, b, c = rng.normal(size=(3, 400))
+    label = ((a + 0.5 * b > 0).astype(int) + (c > 0.8).astype(int))
+    rows = [(float(x), float(y), float(z), float(k)) for x, y, z, k in zip(a, b, c, label)]
+    rows += [(0.0, 0.0, 0.0, 2.0), (0.0, 0.0, 0.0, 0.0)]  # identical features, two classes
+    df = spark.createDataFrame(rows, "a double, b double, c double, label double")
+    train, test = df.where(F.col("a") < 0.6), df.where(F.col("a") >= -0.6)
+    feats = ["a", "b", "c"]
+    got = {r.experiment: r.accuracy for r in
+           models.sweep_tree_depth(train, test, feats, range(1, 7)).collect()}
+    assembler = VectorAssembler(inputCols=feats, outputCol="features")
+    for d in range(1, 7):
+        fitted = DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=d,
+                                        seed=0).fit(assembler.transform(train))
+        scored = fitted.transform(assembler.transform(test))
+        want = models.multiclass_scores(scored, "label", "prediction").first().accuracy
+        assert got[f"depth{d}"] == pytest.approx(want, abs=1e-12), d
