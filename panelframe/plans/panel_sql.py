@@ -402,7 +402,40 @@ SELECT column_name, first(Measurement_2 ORDER BY pos) AS kind,
 FROM n GROUP BY column_name"""
 
 
+# Latest version per jurisdiction-day of the raw feed, as the upsert store and
+# the stream keep it: greatest load time, then cases, then deaths (nulls
+# last); version_count counts the distinct raw rows of the key.
+_LATEST_STORE = f"""ranked AS (
+  SELECT CountryCode, RegionCode, Date, ingested_at, ConfirmedCases, ConfirmedDeaths,
+         row_number() OVER (PARTITION BY CountryCode, RegionCode, Date
+                            ORDER BY ingested_at DESC, ConfirmedCases DESC NULLS LAST,
+                                     ConfirmedDeaths DESC NULLS LAST) AS _rn
+  FROM policy_panel),
+versions AS (
+  SELECT CountryCode, RegionCode, Date, COUNT(*)::BIGINT AS version_count
+  FROM (SELECT DISTINCT * FROM policy_panel) GROUP BY CountryCode, RegionCode, Date),
+kept AS (
+  SELECT r.CountryCode, r.RegionCode, r.Date, r.ingested_at, r.ConfirmedCases,
+         r.ConfirmedDeaths, v.version_count
+  FROM ranked r JOIN versions v
+    ON r.CountryCode = v.CountryCode AND r.RegionCode IS NOT DISTINCT FROM v.RegionCode
+   AND r.Date = v.Date
+  WHERE r._rn = 1)"""
+
+LATEST_STORE_SQL = f"""WITH {_LATEST_STORE}
+SELECT * FROM kept"""
+
+# Daily totals over the kept versions, by raw day.
+STREAM_DAILY_ROLLUP_SQL = f"""WITH {_LATEST_STORE}
+SELECT Date, COALESCE(SUM(ConfirmedCases), 0)::BIGINT AS cases,
+       COALESCE(SUM(ConfirmedDeaths), 0)::BIGINT AS deaths, COUNT(*)::BIGINT AS jurisdictions
+FROM kept GROUP BY Date"""
+
+
 ORACLE = {
+    "panel_upsert_latest": LATEST_STORE_SQL,
+    "panel_stream_ingest": LATEST_STORE_SQL,
+    "stream_daily_rollup": STREAM_DAILY_ROLLUP_SQL,
     "clean_panel": CLEAN_PANEL_SQL,
     "daily_outcome_trend": DAILY_OUTCOME_TREND_SQL,
     "monthly_policy_trend": MONTHLY_POLICY_TREND_SQL,

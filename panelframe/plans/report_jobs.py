@@ -13,7 +13,7 @@ from panelframe.plans import tables
 from panelframe.session import work_path
 from panelframe.sources.csv import read_indexed_csv, sink_csv
 from panelframe.spec import DEFAULT_SPEC
-from panelframe.streaming.latest import upsert_all
+from panelframe.streaming.latest import STORE_FORMAT, upsert_all
 from panelframe.streaming.stream import stream_daily_rollup as run_daily_rollup
 from panelframe.streaming.stream import stream_latest
 
@@ -24,7 +24,7 @@ def _state_root(spark: SparkSession, name: str, base_dir: str) -> str:
     """A state folder per job and input folder, so reruns resume their own
     state and never mix inputs."""
     tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, name, tag)
+    return work_path(spark, f"{name}-format{STORE_FORMAT}", tag)
 
 
 def regression_score_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,14 +24,23 @@ from pyspark.sql import functions as F
 from panelframe.functions.columns import col
 from panelframe.spec import DEFAULT_SPEC, PanelSpec
 
+# Version of the stored layout and merge rule; part of every store's path, so
+# a store written under an earlier rule is never resumed by this one.
+STORE_FORMAT = 3
+
 STATE_SCHEMA = ("CountryCode string, RegionCode string, Date int, ingested_at timestamp_ntz, "
                 "ConfirmedCases bigint, ConfirmedDeaths bigint, versions array<bigint>, month int")
 LOG_SCHEMA = "batch_id string, seq int, month int"
 
 
 def fingerprint(df: DataFrame) -> F.Column:
-    """64-bit hash of a whole row: equal rows share it."""
-    return F.xxhash64(*[col(c) for c in df.columns])
+    """64-bit hash of a whole row: equal rows share it.
+
+    The hash skips null values, so each column's null flag is hashed beside
+    it; otherwise rows that differ only in where a null sits (null then 0
+    against 0 then null) would share a fingerprint.
+    """
+    return F.xxhash64(*[x for c in df.columns for x in (col(c), col(c).isNull())])
 
 
 def versions_of(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -44,8 +53,10 @@ def versions_of(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
 def merge_latest(current: DataFrame | None, batch: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """State rows merged with a batch of versions (``versions_of`` rows).
 
-    Per key: the row with the greatest load time (ties broken by the row
-    fingerprint, so the choice is stable) and the union of fingerprints.
+    Per key: the row with the greatest load time and the union of
+    fingerprints.  Rows loaded at the same instant are ranked by cases, then
+    deaths (greatest first, nulls last) and last by fingerprint, so the kept
+    values never depend on batch sizes or arrival order.
     """
     key = [spec.entity, spec.region, spec.date]
     incoming = batch.select(*[col(k) for k in key], col(spec.version), "ConfirmedCases",
@@ -56,7 +67,8 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, spec: PanelSpec =
         incoming = incoming.unionByName(old)
     best = F.max_by(F.struct(col(spec.version).alias("t"), col("ConfirmedCases").alias("c"),
                              col("ConfirmedDeaths").alias("d")),
-                    F.struct(col(spec.version), col("h")))
+                    F.struct(col(spec.version), col("ConfirmedCases"), col("ConfirmedDeaths"),
+                             col("h")))
     merged = incoming.groupBy(*[col(k) for k in key]).agg(
         best.alias("_b"), F.array_sort(F.collect_set("h")).alias("versions"))
     b = col("_b")

@@ -40,13 +40,13 @@ def panel_stream(spark: SparkSession, path: str, spec: PanelSpec = DEFAULT_SPEC,
 
 def stream_location(spark: SparkSession, path: str):
     """A file stream watches a folder: a table stored as one file is watched
-    through its parent folder with a file-name filter."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.isDirectory(hpath):
-        return path, None
-    return str(hpath.getParent().toString()), hpath.getName()
+    through its parent folder with a file-name filter.  The table is a single
+    file when its file list is that one path."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return path.rstrip("/")[: -len(name) - 1], name
+    return path, None
 
 
 def daily_totals_for(latest_rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -9,7 +9,8 @@ from panelframe.session import work_path
 from panelframe.sources.csv import read_indexed_csv, sink_csv
 from panelframe.sources.panel import ingest_panel, read_quarantine, read_typed
 from panelframe.spec import DEFAULT_SPEC as S
-from panelframe.streaming.latest import MonthlyStore, apply_batch, latest_table, upsert_all, versions_of
+from panelframe.streaming.latest import (MonthlyStore, apply_batch, fingerprint, latest_table,
+                                         upsert_all, versions_of)
 from panelframe.streaming.stream import stream_daily_rollup, stream_latest
 from tests.test_operators import raw_rows
 
@@ -87,3 +88,10 @@ def test_ingest_quarantines_bad_rows(spark, tmp_path):
     assert reasons[20200230] == "bad_date"
     assert "level_out_of_range:C1M" in reasons[20200102] and "bad_flag:C1M_Flag" in reasons[20200102]
     assert ok.schema[S.date].dataType.simpleString() == "date"
+
+
+def test_fingerprint_tells_apart_rows_that_differ_in_where_a_null_sits(spark):
+    df = spark.createDataFrame([(2, None, 0), (2, 0, None), (2, None, 0)], "a int, b int, c int")
+    hashes = [r.h for r in df.select(fingerprint(df).alias("h")).collect()]
+    assert hashes[0] == hashes[2]
+    assert hashes[0] != hashes[1]
