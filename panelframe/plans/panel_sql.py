@@ -402,6 +402,61 @@ SELECT column_name, first(Measurement_2 ORDER BY pos) AS kind,
 FROM n GROUP BY column_name"""
 
 
+# Pearson r of every ordered pair of numeric clean columns; corr() skips the
+# rows where either value is null, so each pair uses its complete rows.
+_CORR_PAIRS = [(i, a, j, b) for i, a in enumerate(NUMERIC) for j, b in enumerate(NUMERIC)]
+_CORR_WIDE = ", ".join(f"corr(CAST({_q(a)} AS DOUBLE), CAST({_q(b)} AS DOUBLE)) AS r_{i}_{j}"
+                       for i, a, j, b in _CORR_PAIRS if i <= j)
+CORRELATION_MATRIX_SQL = f"""WITH {CLEAN},
+wide AS (SELECT {_CORR_WIDE} FROM clean)
+{"\nUNION ALL\n".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, {i} AS pos_a, {j} AS pos_b, "
+    f"r_{min(i, j)}_{max(i, j)} AS r FROM wide" for i, a, j, b in _CORR_PAIRS)}"""
+
+# The strict lower triangle of the matrix in clean-panel column order.
+CORR_TRIANGLE_SQL = f"""WITH {CLEAN},
+wide AS (SELECT {_CORR_WIDE} FROM clean)
+{"\nUNION ALL\n".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, r_{j}_{i} AS r FROM wide"
+    for i, a, j, b in _CORR_PAIRS if i > j)}"""
+
+
+def _missing_raw(raw: str, typ: str) -> str:
+    """A raw column with NaN read as missing."""
+    return f"CASE WHEN isnan({_q(raw)}) THEN NULL ELSE {_q(raw)} END" if typ == "double" else _q(raw)
+
+
+# Raw columns that are all missing, or have no missing value and one distinct value.
+UNINFORMATIVE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{raw}' AS column_name, CASE WHEN COUNT(v) = 0 THEN 'all_missing' ELSE 'constant' END "
+    f"AS reason FROM (SELECT {_missing_raw(raw, typ)} AS v FROM policy_panel) "
+    f"HAVING COUNT(v) = 0 OR (COUNT(v) = COUNT(*) AND COUNT(DISTINCT v) = 1)"
+    for raw, typ in S.raw_columns)
+
+# Numeric gaps filled with the country's median, else the median of the column.
+_MEDIAN_COLS = ", ".join(f"median({_q(c)}) AS {_q(c)}" for c in NUMERIC)
+IMPUTE_GROUP_MEDIAN_SQL = f"""WITH {CLEAN},
+per_country AS (SELECT CountryCode, {_MEDIAN_COLS} FROM clean GROUP BY CountryCode),
+overall AS (SELECT {_MEDIAN_COLS} FROM clean)
+SELECT {", ".join(
+    f"CAST(COALESCE(c.{_q(s)}, g.{_q(s)}, o.{_q(s)}) AS DOUBLE) AS {_q(s)}" if s in NUMERIC
+    else f"c.{_q(s)}" for s, _ in CLEAN_COLS)}
+FROM clean c LEFT JOIN per_country g ON c.CountryCode = g.CountryCode CROSS JOIN overall o"""
+
+
+def _global_mode(c: str) -> str:
+    return (f"(SELECT {_q(c)} FROM clean WHERE {_q(c)} IS NOT NULL GROUP BY {_q(c)} "
+            f"ORDER BY COUNT(*) DESC, {_q(c)} ASC LIMIT 1)")
+
+
+# Every remaining gap filled with the column's most frequent value, smallest on ties.
+IMPUTE_GLOBAL_MODE_SQL = f"""WITH {CLEAN}
+SELECT {", ".join(
+    _q(s) if s in S.key else f"COALESCE({_q(s)}, {_global_mode(s)}) AS {_q(s)}"
+    for s, _ in CLEAN_COLS)}
+FROM clean"""
+
+
 # Latest version per jurisdiction-day of the raw feed, as the upsert store and
 # the stream keep it: greatest load time, then cases, then deaths (nulls
 # last); version_count counts the distinct raw rows of the key.
@@ -433,6 +488,11 @@ FROM kept GROUP BY Date"""
 
 
 ORACLE = {
+    "correlation_matrix": CORRELATION_MATRIX_SQL,
+    "corr_triangle": CORR_TRIANGLE_SQL,
+    "uninformative_columns": UNINFORMATIVE_COLUMNS_SQL,
+    "impute_group_median": IMPUTE_GROUP_MEDIAN_SQL,
+    "impute_global_mode": IMPUTE_GLOBAL_MODE_SQL,
     "panel_upsert_latest": LATEST_STORE_SQL,
     "panel_stream_ingest": LATEST_STORE_SQL,
     "stream_daily_rollup": STREAM_DAILY_ROLLUP_SQL,
