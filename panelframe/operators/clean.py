@@ -102,13 +102,21 @@ def step_flags(latest: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     return latest.withColumn("_outcomes_ok", outcomes_ok).withColumn("_complete", complete)
 
 
-def rows_removed(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+def clean_from_flags(flagged: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The clean panel from ``step_flags`` rows: the complete ones, laid out."""
+    return to_clean_layout(flagged.where(col("_complete")).drop("_outcomes_ok", "_complete"), spec)
+
+
+def rows_removed(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
+                 flagged: DataFrame | None = None) -> DataFrame:
     """Rows before and after each cleaning step, and the difference.
 
     Two passes: a column-free count of the raw rows and one aggregate over the
-    latest versions.
+    latest versions (``flagged``, the ``step_flags`` rows, when already at
+    hand).
     """
-    latest = step_flags(latest_versions(type_panel(raw, spec), spec), spec)
+    latest = flagged if flagged is not None else step_flags(
+        latest_versions(type_panel(raw, spec), spec), spec)
     counts = latest.agg(
         F.count(F.lit(1)).alias("n_latest"),
         F.count_if(col("_outcomes_ok")).alias("n_outcomes"),

@@ -11,8 +11,8 @@ from panelframe.functions.columns import col, compact_date
 from panelframe.operators import audit, clean as cleaning, correlate, features, impute, order
 from panelframe.operators import profile, rollup
 from panelframe.plans import tables
-from panelframe.session import work_path
-from panelframe.sources.panel import ingest_panel, read_typed
+from panelframe.session import reused
+from panelframe.sources.panel import ingest_panel, read_typed, type_panel
 from panelframe.spec import DEFAULT_SPEC
 
 SPEC = DEFAULT_SPEC
@@ -23,7 +23,7 @@ SPEC = DEFAULT_SPEC
 def panel_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the raw loads, store typed rows and a quarantine with reasons,
     and return the stored typed panel (raw names, Date as a date)."""
-    out = work_path(spark, "panel_ingest")
+    out = tables.job_folder(spark, "panel_ingest", base_dir)
     valid, _ = ingest_panel(tables.raw_panel(spark, base_dir), out, SPEC)
     return read_typed(spark, valid, SPEC)
 
@@ -32,9 +32,17 @@ def clean_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the clean panel and the rows removed per step beside it, and
     return the stored clean panel."""
     raw = tables.raw_panel(spark, base_dir)
-    out = work_path(spark, "clean_panel")
-    cleaning.clean_panel(raw, SPEC).write.mode("overwrite").parquet(f"{out}/panel")
-    cleaning.rows_removed(raw, SPEC).write.mode("overwrite").parquet(f"{out}/rows_removed")
+    out = tables.job_folder(spark, "clean_panel", base_dir)
+    # The latest versions with their step flags are computed once (one
+    # shuffle) and kept for both the stored panel and the step counts.
+    flagged = reused(cleaning.step_flags(
+        cleaning.latest_versions(type_panel(raw, SPEC), SPEC), SPEC))
+    try:
+        cleaning.clean_from_flags(flagged, SPEC).write.mode("overwrite").parquet(f"{out}/panel")
+        cleaning.rows_removed(raw, SPEC, flagged).write.mode("overwrite").parquet(
+            f"{out}/rows_removed")
+    finally:
+        flagged.unpersist()
     return spark.read.parquet(f"{out}/panel")
 
 
@@ -59,7 +67,7 @@ def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the audit table, store it beside the clean panel, return it."""
     raw = tables.raw_panel(spark, base_dir)
     table = audit.cleaning_audit(raw, cleaning.clean_panel(raw, SPEC), SPEC)
-    out = work_path(spark, "clean_panel", "audit")
+    out = f"{tables.job_folder(spark, 'clean_panel', base_dir)}/audit"
     table.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelframe.functions.columns import col
 from panelframe.operators import order, reports
 from panelframe.plans import tables
-from panelframe.session import work_path
 from panelframe.sources.csv import read_indexed_csv, sink_csv
 from panelframe.spec import DEFAULT_SPEC
 from panelframe.streaming.latest import STORE_FORMAT, upsert_all
@@ -23,8 +20,7 @@ SPEC = DEFAULT_SPEC
 def _state_root(spark: SparkSession, name: str, base_dir: str) -> str:
     """A state folder per job and input folder, so reruns resume their own
     state and never mix inputs."""
-    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, f"{name}-format{STORE_FORMAT}", tag)
+    return tables.job_folder(spark, f"{name}-format{STORE_FORMAT}", base_dir)
 
 
 def regression_score_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ folder as an argument.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelframe.operators.clean import clean_panel
-from panelframe.session import reused
+from panelframe.session import reused, work_path
 from panelframe.sources.panel import read_panel, read_table
 from panelframe.spec import DEFAULT_SPEC, PanelSpec
 
@@ -20,6 +22,14 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def job_folder(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder a job stores its tables in below the shared work folder: one
+    per job and input folder, so runs over different inputs never overwrite
+    each other and a rerun over the same input resumes or replaces its own."""
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, name, tag)
+
+
 def raw_panel(spark: SparkSession, base_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     return read_panel(spark, table_path(base_dir, "policy_panel"), spec)
 
