@@ -50,7 +50,9 @@ def exact_quantiles(df: DataFrame, groups, value: str, probs, names=None,
     ``names``, default ``q0, q1, ...``).  Groups with no non-null value are
     absent.  ``partitions`` sets the range partitioning (default: the
     session's shuffle partitions).  ``weight`` names a column of row counts
-    when ``df`` is already aggregated to (groups, value, count) rows.
+    when ``df`` is already aggregated to one (groups, value, count) row per
+    distinct double value; the counts are then used as they are, without
+    another shuffle.
     """
     groups = list(groups)
     probs = list(probs)
@@ -58,9 +60,12 @@ def exact_quantiles(df: DataFrame, groups, value: str, probs, names=None,
     spark = df.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = col(value).cast("double")
-    counts = (df.where(v.isNotNull())
-              .groupBy(*[col(g) for g in groups], v.alias("_v"))
-              .agg((F.sum(col(weight)) if weight else F.count(F.lit(1))).alias("_w")))
+    present = df.where(v.isNotNull())
+    if weight:
+        counts = present.select(*[col(g) for g in groups], v.alias("_v"), col(weight).alias("_w"))
+    else:
+        counts = (present.groupBy(*[col(g) for g in groups], v.alias("_v"))
+                  .agg(F.count(F.lit(1)).alias("_w")))
     ranged = freeze(counts.repartitionByRange(p, *[col(g) for g in groups], col("_v"))
                     .withColumn("_pid", F.spark_partition_id()))
     piece = (ranged.groupBy("_pid", *[col(g) for g in groups])
