@@ -26,7 +26,7 @@ from panelframe.spec import DEFAULT_SPEC, PanelSpec
 
 # Version of the stored layout and merge rule; part of every store's path, so
 # a store written under an earlier rule is never resumed by this one.
-STORE_FORMAT = 3
+STORE_FORMAT = 4
 
 STATE_SCHEMA = ("CountryCode string, RegionCode string, Date int, ingested_at timestamp_ntz, "
                 "ConfirmedCases bigint, ConfirmedDeaths bigint, versions array<bigint>, month int")

@@ -1,9 +1,12 @@
 """Structured Streaming over the panel feed.
 
-The feed is read as a file stream.  Exact repeats are dropped with streaming
-deduplication on (key, row fingerprint) -- no watermark, since a revision may
-arrive however late -- and each micro-batch is upserted into the month-
-partitioned latest table of :mod:`panelframe.streaming.latest` from
+The feed is read as a file stream.  Exact repeats are dropped in two places:
+repeats that arrive within ``REPEAT_WINDOW`` of each other by streaming
+deduplication on (key, row fingerprint), watermarked on the arrival time
+rather than the load time, so no revision is ever dropped as late and the
+state holds only that window of arrivals; repeats further apart by the store,
+which keeps every key's fingerprints.  Each micro-batch is upserted into the
+month-partitioned latest table of :mod:`panelframe.streaming.latest` from
 ``foreachBatch``.  The upsert is idempotent and keyed by the micro-batch id,
 so a restart from the checkpoint that replays a batch neither loses nor
 doubles anything.  The daily rollup recomputes the totals of the months a
@@ -23,6 +26,9 @@ from panelframe.streaming.latest import (MonthlyStore, apply_batch, latest_table
 
 DAILY_SCHEMA = "Date int, cases bigint, deaths bigint, jurisdictions bigint, month int"
 
+# How long the streaming deduplication remembers a version after it arrived.
+REPEAT_WINDOW = "1 hour"
+
 
 def panel_stream(spark: SparkSession, path: str, spec: PanelSpec = DEFAULT_SPEC,
                  files_per_trigger: int | None = None) -> DataFrame:
@@ -34,8 +40,11 @@ def panel_stream(spark: SparkSession, path: str, spec: PanelSpec = DEFAULT_SPEC,
     folder, pattern = stream_location(spark, path)
     if pattern is not None:
         reader = reader.option("pathGlobFilter", pattern)
-    versions = versions_of(reader.parquet(folder), spec)
-    return versions.dropDuplicates([spec.entity, spec.region, spec.date, "h"])
+    versions = (versions_of(reader.parquet(folder), spec)
+                .withColumn("_arrived", F.current_timestamp())
+                .withWatermark("_arrived", REPEAT_WINDOW))
+    return (versions.dropDuplicatesWithinWatermark([spec.entity, spec.region, spec.date, "h"])
+            .drop("_arrived"))
 
 
 def stream_location(spark: SparkSession, path: str):
