@@ -402,6 +402,30 @@ SELECT column_name, first(Measurement_2 ORDER BY pos) AS kind,
 FROM n GROUP BY column_name"""
 
 
+def _level_text(c: str, t: str) -> str:
+    """A clean value as a level: text kept, numbers without decimals, missing
+    as 'Missing' (text) or -1 (numbers)."""
+    if t == "string":
+        return f"COALESCE({_q(c)}, 'Missing')"
+    if t == "double":
+        return (f"COALESCE(CASE WHEN {_q(c)} = floor({_q(c)}) THEN CAST(CAST({_q(c)} AS BIGINT) AS "
+                f"VARCHAR) ELSE CAST({_q(c)} AS VARCHAR) END, '-1')")
+    return f"COALESCE(CAST({_q(c)} AS VARCHAR), '-1')"
+
+
+# Rows per level of every clean column (keys included) the dictionary marks as
+# a flag, binary, categorical or ordinal measure.
+LEVEL_COUNTS_SQL = f"""WITH {CLEAN},
+kinds AS ({DICTIONARY_LOOKUP_SQL}),
+levels AS ({"\n  UNION ALL\n  ".join(
+    f"SELECT '{c}' AS column_name, {_level_text(c, t)} AS level FROM clean"
+    for c, t in CLEAN_COLS)})
+SELECT l.column_name, l.level, COUNT(*)::BIGINT AS n
+FROM levels l JOIN kinds k ON l.column_name = k.column_name
+WHERE k.kind IN ('BinaryFlag', 'Binary', 'Categorical', 'Ordinal')
+GROUP BY l.column_name, l.level"""
+
+
 # Pearson r of every ordered pair of numeric clean columns; corr() skips the
 # rows where either value is null, so each pair uses its complete rows.
 _CORR_PAIRS = [(i, a, j, b) for i, a in enumerate(NUMERIC) for j, b in enumerate(NUMERIC)]
@@ -488,6 +512,7 @@ FROM kept GROUP BY Date"""
 
 
 ORACLE = {
+    "level_counts": LEVEL_COUNTS_SQL,
     "correlation_matrix": CORRELATION_MATRIX_SQL,
     "corr_triangle": CORR_TRIANGLE_SQL,
     "uninformative_columns": UNINFORMATIVE_COLUMNS_SQL,
