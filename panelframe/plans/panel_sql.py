@@ -445,6 +445,16 @@ wide AS (SELECT {_CORR_WIDE} FROM clean)
     for i, a, j, b in _CORR_PAIRS if i > j)}"""
 
 
+# Unordered pairs of different columns with abs(r) >= 0.4, names in code-point
+# order, with a printable label.
+STRONG_PAIRS_SQL = f"""WITH {CLEAN},
+wide AS (SELECT {_CORR_WIDE} FROM clean),
+pairs AS ({"\n  UNION ALL\n  ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, r_{min(i, j)}_{max(i, j)} AS r FROM wide"
+    for i, a, j, b in _CORR_PAIRS if a.encode() < b.encode())})
+SELECT col_a, col_b, r, printf('%s ~ %s: r = %.2f', col_a, col_b, r) AS label
+FROM pairs WHERE abs(r) >= 0.4 AND NOT isnan(r)"""
+
 def _missing_raw(raw: str, typ: str) -> str:
     """A raw column with NaN read as missing."""
     return f"CASE WHEN isnan({_q(raw)}) THEN NULL ELSE {_q(raw)} END" if typ == "double" else _q(raw)
@@ -512,6 +522,7 @@ FROM kept GROUP BY Date"""
 
 
 ORACLE = {
+    "strong_pairs": STRONG_PAIRS_SQL,
     "level_counts": LEVEL_COUNTS_SQL,
     "correlation_matrix": CORRELATION_MATRIX_SQL,
     "corr_triangle": CORR_TRIANGLE_SQL,
