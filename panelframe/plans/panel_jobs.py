@@ -11,7 +11,7 @@ from panelframe.functions.columns import col, compact_date
 from panelframe.operators import audit, clean as cleaning, correlate, features, impute, order
 from panelframe.operators import profile, rollup
 from panelframe.plans import tables
-from panelframe.session import reused
+from panelframe.session import reused, spread
 from panelframe.sources.panel import ingest_panel, read_typed, type_panel
 from panelframe.spec import DEFAULT_SPEC
 
@@ -87,7 +87,10 @@ def uninformative_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile.value_counts(tables.raw_panel(spark, base_dir), exclude=(SPEC.date, SPEC.version))
+    # One row per column and value: a raw table stored in few files is spread
+    # over the cores first.
+    return profile.value_counts(spread(tables.raw_panel(spark, base_dir)),
+                                exclude=(SPEC.date, SPEC.version))
 
 
 def date_range(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -79,7 +79,9 @@ def reused(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a narrow input at least as many partitions as the cluster has cores.
+    """Give a table read from files at least as many partitions as the cluster
+    has cores (meant for a plain scan: counting the partitions of a plan with
+    a shuffle would run that shuffle).
 
     A table stored as one small file scans in as few tasks as it has row
     groups, which leaves cores idle in a following stage that multiplies rows
