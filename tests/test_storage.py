@@ -95,3 +95,12 @@ def test_fingerprint_tells_apart_rows_that_differ_in_where_a_null_sits(spark):
     hashes = [r.h for r in df.select(fingerprint(df).alias("h")).collect()]
     assert hashes[0] == hashes[2]
     assert hashes[0] != hashes[1]
+
+
+def test_stream_location_of_a_folder_and_of_a_single_file(spark, tmp_path):
+    from panelframe.streaming.stream import stream_location
+    folder = str(tmp_path / "table.parquet")
+    spark.range(3).coalesce(1).write.parquet(folder)
+    assert stream_location(spark, folder) == (folder, None)
+    part = next(p for p in (tmp_path / "table.parquet").iterdir() if p.name.endswith(".parquet"))
+    assert stream_location(spark, str(part)) == (folder, part.name)
