@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelframe.llm import bpe
+from panelframe.llm import bpe, seed_extend, suffix_index
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +23,16 @@ def tokenize_documents(spark: SparkSession, folder: str, tokenizers: str | None
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its byte strings that occur elsewhere too."""
+    docs = suffix_index.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                       "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its word sequences that occur elsewhere too."""
+    docs = seed_extend.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
