@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelframe.llm.memory import Memory
+
 #: How the vocabulary's training cut texts before it merged bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -36,20 +38,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class _Memory(dict):
-    """A dict that computes missing values and forgets everything once full."""
-
-    def __init__(self, compute, size: int = REMEMBERED):
-        super().__init__()
-        self.compute, self.size = compute, size
-
-    def __missing__(self, key):
-        if len(self) >= self.size:
-            self.clear()
-        value = self[key] = self.compute(key)
-        return value
-
-
 class Encoder:
     """Encodes texts by one vocabulary; ids are packed as 32-bit integers."""
 
@@ -60,9 +48,9 @@ class Encoder:
         # text may be cut there first and whole cuts be remembered.
         self.cuts = regex.compile(r"(?= \S)")
         self.loose_space = regex.compile(r" (?:\s|$)")
-        self.by_piece = _Memory(self._merge)
-        self.by_cut = _Memory(self._encode_cut)
-        self.after_space = _Memory(lambda word: self._encode_cut(" " + word))
+        self.by_piece = Memory(self._merge, REMEMBERED)
+        self.by_cut = Memory(self._encode_cut, REMEMBERED)
+        self.after_space = Memory(lambda word: self._encode_cut(" " + word), REMEMBERED)
 
     def encode(self, text: str) -> bytes:
         if self.loose_space.search(text):

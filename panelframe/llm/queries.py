@@ -7,12 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelframe.llm import bpe, seed_extend, suffix_index
+from panelframe.llm import (bpe, chat, contamination, language, line_rules, near_copies, quality_model, seed_extend, suffix_index,
+                            url_rules)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
+#: Sites that are always or never wanted; of several that fit, the longest decides.
+SITES = [url_rules.site_rule(*rule) for rule in (
+    ("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))]
+
 
 def tokenize_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
@@ -36,3 +41,62 @@ def remove_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its word sequences that occur elsewhere too."""
     docs = seed_extend.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, linked from 85 % of all shingles in common."""
+    docs = near_copies.groups(_table(spark, folder, "documents").select("doc_id", "text"), percent=85)
+    return docs.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and line counts of every document and whether it is good enough to keep."""
+    docs = line_rules.judge(_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    return docs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                       "n_boilerplate_words")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or with other numbers, names or units."""
+    return contamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def conversation_digests(messages: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) and read them back from the result:
+    digests of all turns and of the texts that are learned."""
+    chats = chat.format_conversations(messages.withColumn("parts", chat.text_part(F.col("text"))))
+    turns = chat.read_turns(F.col("formatted"))
+    learned = F.transform(F.filter("pieces", lambda piece: piece["learned"]), lambda piece: chat.plain(piece["text"]))
+    chats = chats.select("conv_id", "formatted", turns.alias("turns"), F.array_join(learned, "").alias("learned"))
+    both = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return chats.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(both, "").cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def _held_out(folds: int, fold: int):
+    """Whether a document is kept from learning, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a fifth of them is held out from learning."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", _held_out(5, 0).alias("held_out"))
+    network = language.learn(docs.where(~F.col("held_out")))
+    return language.identify(docs, network).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, and the site rule that decided."""
+    pages = url_rules.judge(_table(spark, folder, "pages").select("page_id", "url"), SITES)
+    return pages.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, learned from labels; a third of the documents is held out from learning."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", _held_out(3, 1).alias("held_out"))
+    labelled = docs.where(~F.col("held_out")).join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    return quality_model.rate(docs, quality_model.learn(labelled)).select("doc_id", "held_out", "score", "predicted")

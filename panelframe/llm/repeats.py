@@ -137,6 +137,17 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.withColumn(KEY, F.xxhash64(id_col, text_col))
 
 
+def _join_counts(rows: DataFrame, counts: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join rows with counts by key.
+
+    The join's key is the turned first key.  So the counts are shuffled again,
+    after their aggregation, and adaptive execution can split a key with very
+    many rows, which it cannot if the join runs in the stage of the aggregation.
+    """
+    turned = F.bitwise_not(keys[0]).alias("turned")
+    return rows.select("*", turned).join(counts.select("*", turned).drop(keys[0]), ["turned", *keys[1:]], how).drop("turned")
+
+
 def repeated_spans(docs: DataFrame, text_col: str, units: Units, window: int, gram: int,
                    matcher: Callable[[pd.DataFrame], pd.DataFrame], crowd: int = CROWD) -> DataFrame:
     """Ranges of units covered by repeated windows: (KEY, SPANS array<struct<lo, hi>>).
@@ -150,9 +161,9 @@ def repeated_spans(docs: DataFrame, text_col: str, units: Units, window: int, gr
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts: list[tuple[np.ndarray, ...]] = []
-            for key, text in zip(batch.column(0).to_numpy(), batch.column(1).to_pylist()):
-                if text:
-                    for found in stretches(units.hashes(text), window, gram):
+            for key, text in zip(batch.column(0).to_numpy(), batch.column(1)):
+                if text.is_valid:
+                    for found in stretches(units.hashes(text.as_py()), window, gram):
                         parts.append((np.full(len(found[0]), key), *found))
             if parts:
                 key, anchor, content, first, count, at = map(np.concatenate, zip(*parts))
@@ -165,13 +176,13 @@ def repeated_spans(docs: DataFrame, text_col: str, units: Units, window: int, gr
     anchors = (found.groupBy("anchor")
                .agg(F.count("*").alias("all_copies"), F.min("content").alias("a"), F.max("content").alias("b"))
                .where("all_copies > 1").select("anchor", "all_copies", F.expr("a = b").alias("alike")))
-    shared = freeze(found.join(anchors, "anchor"))
+    shared = freeze(_join_counts(found, anchors, ["anchor"], "inner"))
 
     mixed = shared.where("not alike")
     contents = mixed.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.max("all_copies").alias("all_copies"),
         F.min(F.struct("key", "first", "windows", "at")).alias("one"))
-    copied = mixed.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
+    copied = _join_counts(mixed, contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
     whole = shared.where("alike").unionByName(copied).select(
         "key", F.col("first").alias("lo"), (F.col("first") + F.col("windows") + window - 1).alias("hi"))
 
