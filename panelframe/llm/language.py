@@ -44,9 +44,9 @@ class Network(NamedTuple):
 def _answers(filters: np.ndarray, data: np.ndarray) -> np.ndarray:
     """A filter's answer at each place of windows: (..., places, FILTERS)."""
     places = data.shape[-1] - len(filters) + 1
-    out = filters[0][data[..., :places]]
+    out = np.take(filters[0], data[..., :places], axis=0)
     for i in range(1, len(filters)):
-        out += filters[i][data[..., i:i + places]]
+        out += np.take(filters[i], data[..., i:i + places], axis=0)
     return out
 
 

@@ -131,6 +131,13 @@ def stretches(hashes: np.ndarray, window: int, gram: int) -> Iterator[tuple[np.n
         yield grams[at], content, first + begin, count, at - first
 
 
+def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that what is made of a batch stays small too."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)
+
+
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` with a key of id and text, which also tells apart rows whose id is
     null or repeated; rows that are equal in both get equal results."""
@@ -159,7 +166,7 @@ def repeated_spans(docs: DataFrame, text_col: str, units: Units, window: int, gr
     texts = docs.select(KEY, F.col(text_col).cast("binary").alias("text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             parts: list[tuple[np.ndarray, ...]] = []
             for key, text in zip(batch.column(0).to_numpy(), batch.column(1)):
                 if text.is_valid:
@@ -205,7 +212,7 @@ def _fetch(key_at: int, text_at: int, units: Units, window: int):
     """Cut the wanted stretches out of their texts."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for key, text, wanted in zip(batch.column(key_at).to_pylist(), batch.column(text_at).to_pylist(),
                                          batch.column(batch.num_columns - 1).to_pylist()):
@@ -254,7 +261,7 @@ def _match_crowds(pieces: DataFrame, units: Units, window: int) -> DataFrame:
     """Repeated windows of anchors with very many stretches, by counting window hashes."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             rows = batch.to_pandas()
             if rows.empty:
                 continue
