@@ -22,11 +22,14 @@ def nan_to_null(c: Column) -> Column:
 def compact_date(c: Column, strict: bool = True) -> Column:
     """Day stored as the integer YYYYMMDD, as a date.
 
-    ``strict`` raises on a day that does not exist (ANSI parsing); otherwise
-    such a day becomes null, for validation.
+    ``strict`` raises on anything that is not a calendar day written in eight
+    digits; otherwise it becomes null, for validation.
     """
-    text = F.lpad(c.cast("string"), 8, "0")
-    return F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
+    day = F.when(c.between(10000101, 99991231), F.try_to_date(c.cast("string"), "yyyyMMdd"))
+    if not strict:
+        return day
+    wrong = F.raise_error(F.concat(F.lit("not a day: "), c.cast("string"))).cast("date")
+    return F.when(c.isNotNull(), F.coalesce(day, wrong))
 
 
 def spending_status(c: Column) -> Column:
@@ -64,24 +67,23 @@ def escape_underscores(c: Column) -> Column:
 
 def double_text(c: Column) -> Column:
     """A double as text in plain shortest form: ``0.5``, ``28597087.28``,
-    ``3.0``, ``-0.0``; ``NaN`` for NaN.  Very large or very small magnitudes
-    keep Spark's exponent form."""
+    ``3.0``, ``-0.0``, ``0.00012``; ``NaN`` for NaN.  From 1e20 on Spark's
+    exponent form stays.
+
+    Spark writes the shortest digits that give the number back, with an
+    exponent if it is below 0.001 or from 10 million on; here the exponent is
+    turned into the place of the decimal point.
+    """
     java = c.cast("string")
-    mag = F.abs(c)
-    integral = (c == F.floor(c)) & (mag < F.lit(1e15))
-    as_int = F.concat(F.when(F.signum(c) < 0, F.lit("-")).otherwise(F.lit("")),
-                      F.abs(c).cast("decimal(20,0)").cast("string"), F.lit(".0"))
-    # Shortest digits via decimal (Spark builds decimals from the shortest
-    # decimal form of the double), trailing zeros dropped.
-    dec = F.regexp_replace(F.regexp_replace(
-        c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    return (F.when(c.isNull(), F.lit(None).cast("string"))
-            .when(F.isnan(c), F.lit("NaN"))
-            .when(java == F.lit("-0.0"), F.lit("-0.0"))
-            .when(integral, as_int)
-            .when((mag >= 1e-3) & (mag < 1e7), java)
-            .when(mag < 1e20, F.coalesce(dec, java))
-            .otherwise(java))
+    sign = F.regexp_extract(java, "^-", 0)
+    digits = F.concat(F.regexp_extract(java, r"^-?(\d+)\.", 1),
+                      F.regexp_replace(F.regexp_extract(java, r"\.(\d+)", 1), "^0$", ""))
+    power = F.regexp_extract(java, r"E(-?\d+)$", 1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return (F.when(power.isNull() | (F.abs(c) >= 1e20), java).when(power < 0, small).otherwise(large))
 
 
 def value_text(c: Column, data_type: str) -> Column:

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelframe.functions.columns import col
-from panelframe.operators.clean import (STEP_LATEST, STEP_OUTCOMES, STEP_VACCINATION,
+from panelframe.operators.clean import (STEP_LATEST, STEP_OUTCOMES, STEP_VACCINATION, clean_from_flags,
                                         latest_versions, rows_removed, step_flags)
 from panelframe.operators.profile import null_counts
 from panelframe.sources.panel import type_panel
 from panelframe.spec import DEFAULT_SPEC, PanelSpec
 
 
-def survival_by(raw: DataFrame, keys, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per key group: raw rows and rows left after each cleaning step."""
-    latest = step_flags(latest_versions(type_panel(raw, spec), spec), spec)
+def survival_by(raw: DataFrame, keys, spec: PanelSpec = DEFAULT_SPEC, flagged: DataFrame | None = None) -> DataFrame:
+    """Per key group: raw rows and rows left after each cleaning step
+    (``flagged``: the ``step_flags`` rows, when already at hand)."""
+    latest = flagged if flagged is not None else step_flags(latest_versions(type_panel(raw, spec), spec), spec)
     after = latest.groupBy(*[col(k) for k in keys]).agg(
         F.count(F.lit(1)).alias("n_latest"),
         F.count_if(col("_outcomes_ok")).alias("n_outcomes"),
@@ -58,13 +59,15 @@ def distinct_keys(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     return counts.select(col(spec.entity), (col("n_complete") > 0).alias("in_clean"))
 
 
-def cleaning_audit(raw: DataFrame, clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+def cleaning_audit(raw: DataFrame, flagged: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """(check, item, value): removed rows per step, lost countries with their
     raw row counts, missing values per column before (raw names) and after
-    (short names), and the shapes of both tables."""
-    removed = rows_removed(raw, spec).select(
+    (short names), and the shapes of both tables.  ``flagged`` holds the
+    ``step_flags`` rows, read several times."""
+    clean = clean_from_flags(flagged, spec)
+    removed = rows_removed(raw, spec, flagged).select(
         F.lit("rows_removed").alias("check"), col("step").alias("item"), col("removed").alias("value"))
-    by_country = survival_by(raw, [spec.entity], spec)
+    by_country = survival_by(raw, [spec.entity], spec, flagged)
     lost = by_country.where(col("n_complete") == 0).select(
         F.lit("lost_country").alias("check"), col(spec.entity).alias("item"),
         col("n_raw").alias("value"))

@@ -45,22 +45,21 @@ def drop_missing(df: DataFrame, subset) -> DataFrame:
 
 def latest_versions(typed: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Keep one row per (entity, region, date), null region being a value: the
-    row with the greatest version timestamp.  Exact repeats collapse.  Rows
-    loaded at the same instant but different are compared column by column in
-    table order, greatest first and nulls last, so every run keeps the same one.
+    row with the greatest version timestamp.  Exact repeats collapse.  Of
+    different rows loaded at the same instant, the one with the greatest
+    outcomes and vaccination measures stays, nulls last, so all queries agree
+    on which days are complete; rows equal in those too are interchangeable.
 
     Planned as ``row_number() == 1`` over the key.  Spark adds a partial
     per-key limit (``WindowGroupLimit``) before the exchange, so repeated
     copies of one record collapse in each map task and never reach one task
-    whole; the sorts compare fixed columns with generated code, which is
-    cheaper than a grouped ``max`` over the whole row as a struct (a sort
-    aggregate without code generation).
+    whole.  The order names few columns, so a query's scan and shuffle hold
+    only these and the ones that it reads.
     """
     key = list(spec.key)
     if spec.version not in typed.columns:
         return typed.dropDuplicates(key)
-    rest = [c for c in typed.columns if c not in key and c != spec.version]
-    order = [col(spec.version).desc_nulls_last(), *[col(c).desc_nulls_last() for c in rest]]
+    order = [col(c).desc_nulls_last() for c in (spec.version, *spec.outcomes, *spec.vaccination)]
     newest = Window.partitionBy(*[col(k) for k in key]).orderBy(*order)
     return (typed.withColumn("_version_rank", F.row_number().over(newest))
             .where(col("_version_rank") == 1).drop("_version_rank"))
@@ -68,8 +67,7 @@ def latest_versions(typed: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFra
 
 def to_clean_layout(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Short names, descriptive columns and the version stamp dropped."""
-    keep = [c for c in df.columns if c not in spec.descriptive]
-    return shorten_names(df.select(*[col(c) for c in keep]))
+    return shorten_names(drop_columns(df, [c for c in spec.descriptive if c in df.columns]))
 
 
 def complete_rows(latest: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

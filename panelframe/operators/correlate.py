@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelframe.functions.columns import col
+from panelframe.session import freeze
 
 _STATS_SCHEMA = ("a int, b int, n double, s double, q double, mn double, mx double, p double")
 
@@ -79,9 +80,10 @@ def corr_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     means = [float("nan") if means_row[f"m{i}"] is None else means_row[f"m{i}"]
              for i in range(len(columns))]
     parts = values.mapInPandas(_partition_moments(means), _STATS_SCHEMA)
-    stats = parts.groupBy("a", "b").agg(
+    # One row per column pair, read several times below.
+    stats = freeze(parts.groupBy("a", "b").agg(
         F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("q").alias("q"),
-        F.min("mn").alias("mn"), F.max("mx").alias("mx"), F.sum("p").alias("p"))
+        F.min("mn").alias("mn"), F.max("mx").alias("mx"), F.sum("p").alias("p")))
     x, y = stats.alias("x"), stats.alias("y")
     # Upper triangle with the diagonal; y holds b's sums over the same rows.
     pairs = (x.where(F.col("x.a") <= F.col("x.b"))

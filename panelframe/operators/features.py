@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelframe.functions.columns import col, count_edges_at_or_below, quartile_label
+from panelframe.functions.columns import col, count_edges_at_or_below, nan_to_null, quartile_label
 from panelframe.operators.stats import small_quantiles
 from panelframe.session import freeze, sized_broadcast
 from panelframe.spec import COVARIATES, DEFAULT_SPEC, INDEX_LABELS, PanelSpec
@@ -64,7 +64,7 @@ def country_profile(clean: DataFrame, covariates: DataFrame, spec: PanelSpec = D
         F.avg(col("ConfirmedDeaths").cast("double")).alias("_mean_deaths"),
         F.sum(col("ConfirmedCases")).alias("ConfirmedCases"),
         F.sum(col("ConfirmedDeaths")).alias("ConfirmedDeaths"))
-    cov = covariates.select(col(e), *[col(c).cast("double").alias(c) for c in COVARIATES])
+    cov = covariates.select(col(e), *[nan_to_null(col(c).cast("double")).alias(c) for c in COVARIATES])
     complete = cov.dropna(how="any", subset=list(COVARIATES))
     joined = per_country.join(complete, e, "inner")
     lost = per_country.select(e).join(complete.select(e), e, "left_anti")
@@ -91,6 +91,17 @@ def country_profile(clean: DataFrame, covariates: DataFrame, spec: PanelSpec = D
     return out.select(*[col(c) for c in cols]), lost
 
 
+def lost_countries(clean: DataFrame, covariates: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Countries of the panel without a complete set of covariates: whether they
+    have any, which are missing (NaN counts as missing) and their clean rows."""
+    known = covariates.select(col(spec.entity), F.lit(True).alias("in_covariates"),
+                              *[nan_to_null(col(c).cast("double")).alias(c) for c in COVARIATES])
+    missing = F.array_compact(F.array(*[F.when(col(c).isNull(), F.lit(c)) for c in COVARIATES]))
+    return (clean.groupBy(col(spec.entity)).agg(F.count("*").alias("clean_rows")).join(known, spec.entity, "left")
+            .select(spec.entity, F.coalesce("in_covariates", F.lit(False)).alias("in_covariates"),
+                    missing.alias("missing"), "clean_rows").where(F.size("missing") > 0))
+
+
 def category_column(index: str) -> str:
     """Bin column of an index: ``StringencyIndex_Average`` -> ``StringencyIndex_Category``."""
     base = index[: -len("_Average")] if index.endswith("_Average") else index

@@ -312,7 +312,8 @@ def histogram(clean: DataFrame, columns: list[str], layout=None) -> DataFrame:
                         F.explode(F.sequence(F.lit(0), col("bins") - 1)).alias("bin"))
             .select("column_name", "bin",
                     (col("lo0") + col("bin") * col("width")).alias("lo"),
-                    F.when(col("bin") == col("bins") - 1, col("top"))
+                    # The last bin is as wide as the others and holds the maximum, rounding aside.
+                    F.when(col("bin") == col("bins") - 1, F.greatest("top", col("lo0") + col("bins") * col("width")))
                     .otherwise(col("lo0") + (col("bin") + 1) * col("width")).alias("hi")))
     return (grid.join(counts, ["column_name", "bin"], "left")
             .select("column_name", col("bin").cast("int"), "lo", "hi",
@@ -381,7 +382,3 @@ def profile_by_dictionary(clean: DataFrame, kinds: DataFrame) -> DataFrame:
     return (lc.unionByName(hist).unionByName(dens)
             .withColumn("kind", kind_map[col("column_name")])
             .select("column_name", "kind", "chart", "label", "x", "x_hi", "value"))
-
-
-def raw_to_short(names) -> dict[str, str]:
-    return {n: short_name(n) for n in names}

@@ -10,7 +10,7 @@ into columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelframe.functions.columns import col, escape_underscores, replace_first
@@ -85,6 +85,20 @@ def classification_report(cells: DataFrame, prefix: str = "cls_scores", row_pos:
     return report.select("run_id", "Experiment", *names), rejected
 
 
+def rejected_headers(cells: DataFrame) -> DataFrame:
+    """The headers that the two reports leave out, per run and file."""
+    by_report = {"regression": regression_report(cells)[1], "classification": classification_report(cells)[1]}
+    regression, classification = (rows.distinct().withColumn("report", F.lit(name)) for name, rows in by_report.items())
+    return regression.unionByName(classification)
+
+
+def nth_record(cells: DataFrame, n: int) -> DataFrame:
+    """The cells of each file's ``n``-th record (from 1), whatever its ``row_pos``;
+    files with fewer records give none."""
+    order = F.dense_rank().over(Window.partitionBy("run_id").orderBy("row_pos"))
+    return cells.withColumn("_record", order).where(col("_record") == n).drop("_record")
+
+
 def append_rows(dictionary: DataFrame, extra: DataFrame) -> DataFrame:
     """Dictionary rows in file order, then ``extra`` rows (only the
     dictionary's columns), numbered by ``position`` from 0.
@@ -100,7 +114,6 @@ def append_rows(dictionary: DataFrame, extra: DataFrame) -> DataFrame:
                           for c in cols],
                         F.lit(1).alias("_part"), F.lit("").alias("_f"),
                         col("_order").cast("bigint").alias("_i"))
-    from pyspark.sql import Window
     w = Window.orderBy("_part", "_f", "_i")
     return (base.unionByName(more)
             .select((F.row_number().over(w) - 1).cast("int").alias("position"),

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelframe.functions.columns import col, compact_date
-from panelframe.operators import audit, clean as cleaning, correlate, features, impute, order
+from panelframe.operators import audit, clean as cleaning, correlate, features, history, impute, order
 from panelframe.operators import profile, rollup
 from panelframe.plans import tables
-from panelframe.session import reused, spread
-from panelframe.sources.panel import ingest_panel, read_typed, type_panel
-from panelframe.spec import DEFAULT_SPEC
+from panelframe.session import kept
+from panelframe.sources.panel import ingest_panel, read_panel, rejected_rows, type_panel, union_all
+from panelframe.spec import DEFAULT_SPEC, TOP_LEVEL, short_name
 
 SPEC = DEFAULT_SPEC
 
@@ -25,7 +25,7 @@ def panel_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     and return the stored typed panel (raw names, Date as a date)."""
     out = tables.job_folder(spark, "panel_ingest", base_dir)
     valid, _ = ingest_panel(tables.raw_panel(spark, base_dir), out, SPEC)
-    return read_typed(spark, valid, SPEC)
+    return spark.read.parquet(valid)
 
 
 def clean_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,14 +35,11 @@ def clean_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     out = tables.job_folder(spark, "clean_panel", base_dir)
     # The latest versions with their step flags are computed once (one
     # shuffle) and kept for both the stored panel and the step counts.
-    flagged = reused(cleaning.step_flags(
-        cleaning.latest_versions(type_panel(raw, SPEC), SPEC), SPEC))
-    try:
+    with kept() as keep:
+        flagged = keep(cleaning.step_flags(cleaning.latest_versions(type_panel(raw, SPEC), SPEC), SPEC))
         cleaning.clean_from_flags(flagged, SPEC).write.mode("overwrite").parquet(f"{out}/panel")
         cleaning.rows_removed(raw, SPEC, flagged).write.mode("overwrite").parquet(
             f"{out}/rows_removed")
-    finally:
-        flagged.unpersist()
     return spark.read.parquet(f"{out}/panel")
 
 
@@ -66,9 +63,10 @@ def lost_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the audit table, store it beside the clean panel, return it."""
     raw = tables.raw_panel(spark, base_dir)
-    table = audit.cleaning_audit(raw, cleaning.clean_panel(raw, SPEC), SPEC)
     out = f"{tables.job_folder(spark, 'clean_panel', base_dir)}/audit"
-    table.write.mode("overwrite").parquet(out)
+    with kept() as keep:
+        flagged = keep(cleaning.step_flags(cleaning.latest_versions(type_panel(raw, SPEC), SPEC), SPEC))
+        audit.cleaning_audit(raw, flagged, SPEC).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -87,10 +85,7 @@ def uninformative_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    # One row per column and value: a raw table stored in few files is spread
-    # over the cores first.
-    return profile.value_counts(spread(tables.raw_panel(spark, base_dir)),
-                                exclude=(SPEC.date, SPEC.version))
+    return profile.value_counts(tables.raw_panel(spark, base_dir), exclude=(SPEC.date, SPEC.version))
 
 
 def date_range(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,15 +114,15 @@ def mark_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def describe_exact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile.describe_exact(tables.clean_reused(spark, base_dir), SPEC.date)
+    return tables.over_clean(spark, base_dir, lambda clean: profile.describe_exact(clean, SPEC.date))
 
 
 def approx_describe(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile.approx_describe(tables.clean_reused(spark, base_dir), SPEC.date)
+    return tables.over_clean(spark, base_dir, lambda clean: profile.approx_describe(clean, SPEC.date))
 
 
 def spending_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile.spending_summary(tables.clean_reused(spark, base_dir), SPEC)
+    return tables.over_clean(spark, base_dir, lambda clean: profile.spending_summary(clean, SPEC))
 
 
 def spending_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,33 +138,32 @@ def dictionary_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = tables.clean_reused(spark, base_dir)
     kinds = profile.dictionary_lookup(tables.dictionary(spark, base_dir))
-    return profile.level_counts(clean, profile.columns_of_kind(kinds, clean, profile.LEVEL_KINDS))
+    return tables.over_clean(spark, base_dir, lambda clean: profile.level_counts(
+        clean, profile.columns_of_kind(kinds, clean, profile.LEVEL_KINDS)))
 
 
 def histogram_auto(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = tables.clean_reused(spark, base_dir)
     kinds = profile.dictionary_lookup(tables.dictionary(spark, base_dir))
-    return profile.histogram(clean, profile.columns_of_kind(kinds, clean, profile.NUMBER_KINDS))
+    return tables.over_clean(spark, base_dir, lambda clean: profile.histogram(
+        clean, profile.columns_of_kind(kinds, clean, profile.NUMBER_KINDS)))
 
 
 def density_curve(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = tables.clean_reused(spark, base_dir)
     kinds = profile.dictionary_lookup(tables.dictionary(spark, base_dir))
-    return profile.density_curve(clean, profile.columns_of_kind(kinds, clean, profile.NUMBER_KINDS))
+    return tables.over_clean(spark, base_dir, lambda clean: profile.density_curve(
+        clean, profile.columns_of_kind(kinds, clean, profile.NUMBER_KINDS)))
 
 
 def profile_by_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = tables.clean_reused(spark, base_dir)
-    return profile.profile_by_dictionary(clean, profile.dictionary_lookup(tables.dictionary(spark, base_dir)))
+    kinds = profile.dictionary_lookup(tables.dictionary(spark, base_dir))
+    return tables.over_clean(spark, base_dir, lambda clean: profile.profile_by_dictionary(clean, kinds))
 
 
 # --- correlation ----------------------------------------------------------------
 
 def _corr(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = tables.clean_reused(spark, base_dir)
-    return correlate.corr_matrix(clean, profile.numeric_columns(clean))
+    return tables.over_clean(spark, base_dir, lambda clean: correlate.corr_matrix(clean, profile.numeric_columns(clean)))
 
 
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -242,19 +236,19 @@ def fill_zero(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def impute_group_median(spark: SparkSession, base_dir: str) -> DataFrame:
-    return impute.impute_group_median(tables.clean_reused(spark, base_dir), SPEC)
+    return tables.over_clean(spark, base_dir, lambda clean: impute.impute_group_median(clean, SPEC))
 
 
 def impute_group_mode(spark: SparkSession, base_dir: str) -> DataFrame:
-    return impute.impute_group_mode(tables.clean_reused(spark, base_dir), spec=SPEC)
+    return tables.over_clean(spark, base_dir, lambda clean: impute.impute_group_mode(clean, spec=SPEC))
 
 
 def impute_global_mode(spark: SparkSession, base_dir: str) -> DataFrame:
-    return impute.impute_global_mode(tables.clean_reused(spark, base_dir), SPEC)
+    return tables.over_clean(spark, base_dir, lambda clean: impute.impute_global_mode(clean, SPEC))
 
 
 def impute_auto(spark: SparkSession, base_dir: str) -> DataFrame:
-    return impute.impute_auto(tables.clean_reused(spark, base_dir), SPEC)
+    return tables.over_clean(spark, base_dir, lambda clean: impute.impute_auto(clean, SPEC))
 
 
 # --- features ---------------------------------------------------------------------
@@ -269,8 +263,9 @@ def per_capita_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def country_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    prof, _ = features.country_profile(tables.clean_reused(spark, base_dir),
-                                       tables.covariates(spark, base_dir), SPEC)
+    """One row per country; the countries left out are stored beside it."""
+    prof, lost = features.country_profile(tables.clean(spark, base_dir), tables.covariates(spark, base_dir), SPEC)
+    lost.write.mode("overwrite").parquet(f"{tables.job_folder(spark, 'country_profile', base_dir)}/lost_countries")
     return prof
 
 
@@ -279,4 +274,67 @@ def quartile_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_quantile_bins(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.approx_quantile_bins(tables.clean_reused(spark, base_dir), SPEC)
+    return tables.over_clean(spark, base_dir, lambda clean: features.approx_quantile_bins(clean, SPEC))
+
+
+def profile_lost_countries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Countries that the profile leaves out, with the covariates they lack."""
+    return features.lost_countries(tables.clean(spark, base_dir), tables.covariates(spark, base_dir), SPEC)
+
+
+# --- all loads, and changes over time ---------------------------------------------
+
+def panel_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows of the feed and of later loads that validation rejects."""
+    loads = [read_panel(spark, tables.table_path(base_dir, name), SPEC) for name in ("policy_panel", "panel_backfill")]
+    return rejected_rows(union_all(loads), SPEC)
+
+
+def country_totals_universe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals for every country of the raw feed, zeros for those without clean rows."""
+    return rollup.country_totals_long(tables.clean(spark, base_dir), SPEC,
+                                      universe=tables.raw_panel(spark, base_dir).select(SPEC.entity))
+
+
+def continent_mortality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly mortality rate of each continent, the mean over its countries."""
+    return rollup.continent_trend(per_capita_rate(spark, base_dir), tables.shapes(spark, base_dir), SPEC)
+
+
+def daily_new_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.daily_new_outcomes(tables.raw_panel(spark, base_dir), SPEC)
+
+
+def _policies(wanted=TOP_LEVEL) -> dict[str, str]:
+    return {raw: short_name(raw) for raw in SPEC.raw_names if short_name(raw) in wanted}
+
+
+def policy_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.policy_spells(tables.raw_panel(spark, base_dir), _policies(), SPEC)
+
+
+def policy_event_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How weekly new cases change after a containment policy was tightened or eased."""
+    return history.policy_event_study(tables.raw_panel(spark, base_dir), _policies(SPEC.families["containment"]), spec=SPEC)
+
+
+def panel_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the year 2022 added to the panel or revised."""
+    return history.snapshot_diff(tables.raw_panel(spark, base_dir), "2022-01-01", "2023-01-01", SPEC)
+
+
+STUDY_TABLES = {
+    "clean_panel": clean_panel, "daily_outcome_trend": daily_outcome_trend, "monthly_policy_trend": monthly_policy_trend,
+    "country_totals": country_totals, "country_map_values": country_map_values, "country_profile": country_profile,
+    "correlation_matrix": correlation_matrix}
+
+
+def study_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and store the study's main tables and list them as stored."""
+    out = tables.job_folder(spark, "study", base_dir)
+    listed = []
+    for name, job in STUDY_TABLES.items():
+        job(spark, base_dir).write.mode("overwrite").parquet(f"{out}/{name}")
+        stored = spark.read.parquet(f"{out}/{name}")
+        listed.append((name, stored.count(), len(stored.columns)))
+    return spark.createDataFrame(listed, "table_name string, row_count bigint, column_count int")

@@ -32,8 +32,7 @@ def _typed_select() -> str:
 
 def _clean_ctes() -> str:
     keep = ", ".join(f"{_q(raw)} AS {_q(short)}" for raw, short, _ in S.clean_columns)
-    ties = ", ".join(f"{_q(raw)} DESC NULLS LAST" for raw, _ in S.raw_columns
-                     if raw not in S.key and raw != S.version)
+    ties = ", ".join(f"{_q(raw)} DESC NULLS LAST" for raw in (*S.outcomes, *S.vaccination))
     return f"""typed AS (SELECT {_typed_select()} FROM policy_panel),
 latest AS (
   SELECT * FROM (

@@ -9,6 +9,7 @@ from panelframe.functions.columns import col
 from panelframe.operators import order, reports
 from panelframe.plans import tables
 from panelframe.sources.csv import read_indexed_csv, sink_csv
+from panelframe.sources.panel import read_table, union_all
 from panelframe.spec import DEFAULT_SPEC
 from panelframe.streaming.latest import STORE_FORMAT, upsert_all
 from panelframe.streaming.stream import stream_daily_rollup as run_daily_rollup
@@ -23,14 +24,31 @@ def _state_root(spark: SparkSession, name: str, base_dir: str) -> str:
     return tables.job_folder(spark, f"{name}-format{STORE_FORMAT}", base_dir)
 
 
-def regression_score_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    report, _ = reports.regression_report(tables.score_cells(spark, base_dir))
+def _with_rejected(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
+    """A report; the headers it rejects are stored beside it."""
+    report, rejected = build(tables.score_cells(spark, base_dir))
+    rejected.write.mode("overwrite").parquet(f"{tables.job_folder(spark, name, base_dir)}/rejected_headers")
     return report
 
 
+def regression_score_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _with_rejected(spark, base_dir, "regression_score_report", reports.regression_report)
+
+
 def classification_score_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    report, _ = reports.classification_report(tables.score_cells(spark, base_dir))
-    return report
+    return _with_rejected(spark, base_dir, "classification_score_report", reports.classification_report)
+
+
+def score_rejected_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headers of all stored score files that no report uses."""
+    both = [tables.score_cells(spark, base_dir), read_table(spark, tables.table_path(base_dir, "score_backfill"))]
+    return reports.rejected_headers(union_all(both)).select("run_id", "source_file", "header", "report")
+
+
+def nth_row(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The third record of every score file, which holds its scores."""
+    return reports.nth_record(tables.score_cells(spark, base_dir), 3).select(
+        "run_id", "source_file", col("row_pos").cast("int"), "header", "value")
 
 
 def append_rows(spark: SparkSession, base_dir: str) -> DataFrame:

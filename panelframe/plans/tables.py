@@ -9,11 +9,12 @@ folder as an argument.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelframe.operators.clean import clean_panel
-from panelframe.session import reused, work_path
+from panelframe.session import freeze, kept, work_path
 from panelframe.sources.panel import read_panel, read_table
 from panelframe.spec import DEFAULT_SPEC, PanelSpec
 
@@ -39,9 +40,15 @@ def clean(spark: SparkSession, base_dir: str, spec: PanelSpec = DEFAULT_SPEC) ->
     return clean_panel(raw_panel(spark, base_dir, spec), spec)
 
 
-def clean_reused(spark: SparkSession, base_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The clean panel kept across the passes of a multi-pass job."""
-    return reused(clean(spark, base_dir, spec))
+def over_clean(spark: SparkSession, base_dir: str, job: Callable[[DataFrame], DataFrame],
+               spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The result of a job that reads the clean panel in several passes.
+
+    The panel is kept while the job runs and released after it, so no later job
+    answers from an old copy.
+    """
+    with kept() as keep:
+        return freeze(job(keep(clean(spark, base_dir, spec))))
 
 
 def covariates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a computed lookup table may have and still be
-# broadcast to every task; above it the join is a shuffle join and adaptive
-# execution splits skewed partitions.
-BROADCAST_MAX_ROWS = 200_000
+# Largest size of a computed lookup table that is still broadcast to every task;
+# above it the join is a shuffle join and adaptive execution splits skewed keys.
+BROADCAST_MAX_BYTES = 16 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -59,35 +60,37 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Return ``small`` with a broadcast hint if it has at most ``max_rows`` rows.
+def sized_broadcast(small: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Return ``small`` with a broadcast hint if its values take at most ``max_bytes``.
 
     The table is frozen first, so measuring its size does not recompute the
     plan behind it.  Above the bound no hint is given: the planner uses a
     shuffle join and adaptive execution handles skewed keys.
     """
     frozen = freeze(small)
-    n = frozen.count()
-    return F.broadcast(frozen) if n <= max_rows else frozen
+    width = F.lit(0)
+    for name, kind in frozen.dtypes:
+        width = width + (F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0)) if kind in ("string", "binary") else F.lit(8))
+    size = frozen.agg(F.sum(width.cast("long"))).first()[0] or 0
+    return F.broadcast(frozen) if size <= max_bytes else frozen
 
 
-def reused(df: DataFrame) -> DataFrame:
-    """Keep ``df`` (memory, spilling to disk) for operators that read it in
-    several passes; a lost executor recomputes its blocks from lineage."""
-    from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+@contextmanager
+def kept():
+    """Keeps tables that a job reads in several passes, and releases them after it.
 
+    Gives a function that keeps a DataFrame in memory, spilling to disk; a lost
+    executor recomputes its blocks from lineage.  What the job returns has to be
+    materialised inside the block.
+    """
+    held: list[DataFrame] = []
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a table read from files at least as many partitions as the cluster
-    has cores (meant for a plain scan: counting the partitions of a plan with
-    a shuffle would run that shuffle).
+    def keep(df: DataFrame) -> DataFrame:
+        held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
 
-    A table stored as one small file scans in as few tasks as it has row
-    groups, which leaves cores idle in a following stage that multiplies rows
-    (one row per column and value).  Such an input is dealt round-robin over
-    the cores first.  A large table already scans in far more tasks than there
-    are cores, and then nothing is added to the plan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        yield keep
+    finally:
+        for df in held:
+            df.unpersist()

@@ -46,78 +46,54 @@ def rejection_reason(spec: PanelSpec = DEFAULT_SPEC) -> Column:
     ordinals lie in their level range, flags are 0 or 1, MajorityVaccinated is
     NV or V and PopulationVaccinated lies in 0-100.  Nulls never fail.
     """
-    checks: list[tuple[Column, str]] = []
+    # A comparison with null is null, which coalesce turns into "passes".
+    return F.concat_ws(";", *[F.when(F.coalesce(failed, F.lit(False)), F.lit(reason))
+                              for _, failed, reason in panel_checks(spec)])
+
+
+def panel_checks(spec: PanelSpec = DEFAULT_SPEC) -> list[tuple[str, Column, str]]:
+    """Every check of a raw row in table order: column, whether it fails, reason."""
+    checks: dict[str, tuple[Column, str]] = {}
     d = col(spec.date)
-    checks.append((d.isNotNull() & compact_date(d, strict=False).isNull(), "bad_date"))
+    checks[spec.date] = (d.isNotNull() & compact_date(d, strict=False).isNull(), "bad_date")
     cc = col(spec.entity)
-    checks.append((cc.isNotNull() & ~cc.rlike("^[A-Z]{3}$"), "bad_country_code"))
+    checks[spec.entity] = (cc.isNotNull() & ~cc.rlike(r"^[A-Z]{3}\z"), "bad_country_code")
     for raw, _ in spec.raw_columns:
         s = short_name(raw)
         c = col(raw)
         if s in spec.top_level:
-            checks.append(((c < 0) | (c > spec.top_level[s]), f"level_out_of_range:{s}"))
+            checks[raw] = ((c < 0) | (c > spec.top_level[s]), f"level_out_of_range:{s}")
         elif s.endswith("_Flag"):
-            checks.append((~c.isin(0, 1), f"bad_flag:{s}"))
+            checks[raw] = (~c.isin(0, 1), f"bad_flag:{s}")
     mv = col("MajorityVaccinated")
-    checks.append((~mv.isin(*MAJORITY_VACCINATED_VALUES), "bad_majority_vaccinated"))
+    checks["MajorityVaccinated"] = (~mv.isin(*MAJORITY_VACCINATED_VALUES), "bad_majority_vaccinated")
     pv = nan_to_null(col("PopulationVaccinated"))
-    checks.append(((pv < 0) | (pv > 100), "population_vaccinated_out_of_range"))
-    # A comparison with null is null, which coalesce turns into "passes".
-    parts = [F.when(F.coalesce(cond, F.lit(False)), F.lit(reason)) for cond, reason in checks]
-    return F.concat_ws(";", *parts)
+    checks["PopulationVaccinated"] = ((pv < 0) | (pv > 100), "population_vaccinated_out_of_range")
+    return [(raw, *checks[raw]) for raw in spec.raw_names if raw in checks]
+
+
+def rejected_rows(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The raw rows that fail validation, unchanged, with ``reasons``: the names
+    of the columns at fault in table order."""
+    at_fault = F.array_compact(F.array(*[F.when(F.coalesce(failed, F.lit(False)), F.lit(column))
+                                         for column, failed, _ in panel_checks(spec)]))
+    return raw.withColumn("reasons", at_fault).where(F.size("reasons") > 0)
 
 
 def ingest_panel(raw: DataFrame, out_path: str, spec: PanelSpec = DEFAULT_SPEC) -> tuple[str, str]:
-    """Validate the raw loads and store them in one pass.
-
-    Rows are written once, partitioned by ``status`` (``valid`` or
-    ``rejected``): the typed panel is ``<out_path>/status=valid`` and the
-    quarantine ``<out_path>/status=rejected`` (input columns plus ``reason``).
-    The write overwrites the whole folder through Spark's commit protocol, so
-    a rerun after a stop leaves the same table and never doubles rows.
-    Returns the two paths.
+    """Validate the raw loads and store both parts.
+
+    The typed panel is ``<out_path>/valid``; the quarantine, the rejected input
+    rows as they came with a ``reason``, is ``<out_path>/rejected``.  Each write
+    overwrites its folder through Spark's commit protocol, so a rerun after a
+    stop leaves the same tables and never doubles rows.  Returns the two paths.
     """
-    reason = rejection_reason(spec)
-    out_cols = []
-    for f in raw.schema.fields:
-        c = col(f.name)
-        if f.name == spec.date:
-            # Valid rows carry the typed day; rejected rows keep the raw int in
-            # ``raw_date`` and a null Date.
-            c = compact_date(c, strict=False)
-        elif f.dataType.simpleString() == "double":
-            c = F.when(reason == "", nan_to_null(c)).otherwise(c)
-        out_cols.append(c.alias(f.name))
-    staged = raw.select(
-        *out_cols,
-        col(spec.date).alias("raw_date"),
-        F.when(reason != "", reason).alias("reason"),
-        F.when(reason == "", F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
-    )
-    (staged.write.mode("overwrite").partitionBy("status").parquet(out_path))
-    return f"{out_path}/status=valid", f"{out_path}/status=rejected"
-
-
-def read_typed(spark: SparkSession, valid_path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The stored typed panel, under its raw column names."""
-    names = spec.raw_names
-    try:
-        df = spark.read.parquet(valid_path)
-    except Exception:  # an empty result writes no partition folder
-        schema = spec.raw_schema
-        df = spark.createDataFrame([], schema).withColumn(spec.date, F.lit(None).cast("date"))
-        return df.select(*names)
-    return df.select(*[col(n) for n in names])
-
-
-def read_quarantine(spark: SparkSession, rejected_path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The stored quarantine: raw columns (Date as the raw integer) and reason."""
-    try:
-        df = spark.read.parquet(rejected_path)
-    except Exception:
-        return None
-    cols = [col("raw_date").alias(n) if n == spec.date else col(n) for n in spec.raw_names]
-    return df.select(*cols, col("reason"))
+    judged = raw.withColumn("reason", rejection_reason(spec))
+    valid, rejected = f"{out_path}/valid", f"{out_path}/rejected"
+    passed = judged.where(col("reason") == "").drop("reason")
+    type_panel(passed, spec, strict=False).write.mode("overwrite").parquet(valid)
+    judged.where(col("reason") != "").write.mode("overwrite").parquet(rejected)
+    return valid, rejected
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -219,12 +219,6 @@ class PanelSpec:
     def ordinals(self) -> list[str]:
         return [s for s in self.clean_names if s in self.top_level]
 
-    def family_of(self, column: str) -> str | None:
-        for fam, members in self.families.items():
-            if column in members:
-                return fam
-        return None
-
     @property
     def order(self) -> tuple[str, str, str]:
         """Panel order: entity, then region with null first, then date."""

@@ -6,18 +6,24 @@ the greatest load time, and the set of row fingerprints seen for the key, so
 it after a stop) changes nothing.  Merging is one aggregation per batch:
 copies of a row collapse map-side before the shuffle.
 
+The log also holds each batch's number of rows and a digest of them.  A batch
+that has grown since it was applied, such as a load month that is not over, has
+another digest and is merged again; its old rows change nothing.
+
 Storage: the table is partitioned by calendar month of the day.  A batch
 rewrites only the months it touches, into a new numbered folder, and then
 records (batch id, folder, months) in an applied-batches log.  The current
 table is, for each month, the newest folder that wrote it.  A stop before
 the log entry leaves the old folders in force and the batch unapplied; the
-rerun writes the same folder again.
+rerun writes the same folder again.  Only a log that does not exist counts as
+empty: any other fault while reading it stops the run.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +32,11 @@ from panelframe.spec import DEFAULT_SPEC, PanelSpec
 
 # Version of the stored layout and merge rule; part of every store's path, so
 # a store written under an earlier rule is never resumed by this one.
-STORE_FORMAT = 4
+STORE_FORMAT = 5
 
 STATE_SCHEMA = ("CountryCode string, RegionCode string, Date int, ingested_at timestamp_ntz, "
                 "ConfirmedCases bigint, ConfirmedDeaths bigint, versions array<bigint>, month int")
-LOG_SCHEMA = "batch_id string, seq int, month int"
+LOG_SCHEMA = "batch_id string, seq int, month int, content string"
 
 
 def fingerprint(df: DataFrame) -> F.Column:
@@ -91,23 +97,27 @@ class MonthlyStore:
     def log_path(self) -> str:
         return f"{self.root}/_applied"
 
-    def log(self) -> list[tuple[str, int, int]]:
-        """Applied (batch_id, seq, month) entries."""
+    def log(self) -> list[tuple[str, int, int, str]]:
+        """Applied (batch_id, seq, month, content) entries."""
         if self._log is None:
             try:
-                rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
-            except Exception:  # no batch applied yet
-                rows = []
-            self._log = [(r["batch_id"], r["seq"], r["month"]) for r in rows]
+                rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                self._log = []  # no batch applied yet
+            else:
+                self._log = [tuple(r) for r in rows.collect()]
         return self._log
 
-    def applied(self) -> set[str]:
-        return {b for b, _, _ in self.log()}
+    def applied(self) -> dict[str, str]:
+        """The content that each applied batch had last."""
+        return {b: content for b, _, _, content in sorted(self.log(), key=lambda entry: entry[1])}
 
     def current(self, months=None) -> DataFrame | None:
         """The stored table (optionally only some months), or None if empty."""
         newest: dict[int, int] = {}
-        for _, seq, month in self.log():
+        for _, seq, month, _ in self.log():
             if months is None or month in months:
                 newest[month] = max(newest.get(month, -1), seq)
         if not newest:
@@ -119,12 +129,13 @@ class MonthlyStore:
                  .where(col("month").isin(ms)) for s, ms in sorted(by_seq.items())]
         return reduce(lambda a, b: a.unionByName(b), parts)
 
-    def write(self, batch_id: str, rows: DataFrame, months: list[int]) -> None:
+    def write(self, batch_id: str, rows: DataFrame, months: list[int], content: str = "") -> None:
         """Store ``rows`` as the new content of ``months`` and log the batch."""
-        seq = max([s for _, s, _ in self.log()], default=0) + 1
-        (rows.write.mode("overwrite").partitionBy("month")
+        seq = max([entry[1] for entry in self.log()], default=0) + 1
+        # Few files for each month, however many tasks merged it.
+        (rows.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
          .parquet(f"{self.root}/data/seq={seq:06d}"))
-        entries = [(batch_id, seq, m) for m in months]
+        entries = [(batch_id, seq, m, content) for m in months]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").json(
             self.log_path)
         self._log = self.log() + entries
@@ -136,19 +147,19 @@ def touched_months(batch: DataFrame, date: str = "Date") -> list[int]:
     return sorted(r[0] for r in batch.select((col(date) / 100).cast("int")).distinct().collect())
 
 
-def apply_batch(store: MonthlyStore, batch_id: str, batch: DataFrame,
-                spec: PanelSpec = DEFAULT_SPEC, months: list[int] | None = None) -> bool:
-    """Upsert one batch of versions into the store; returns False when the
-    batch was applied before (nothing changes).  ``months`` are the calendar
-    months the batch touches, when already known."""
-    if batch_id in store.applied():
+def apply_batch(store: MonthlyStore, batch_id: str, batch: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
+                months: list[int] | None = None, content: str = "") -> bool:
+    """Upsert one batch of versions into the store; returns False when it was
+    applied before with the same ``content`` (nothing changes).  ``months`` are
+    the calendar months the batch touches, when already known."""
+    if store.applied().get(batch_id) == content:
         return False
     if months is None:
         months = touched_months(batch, spec.date)
     if not months:
         return False
     merged = merge_latest(store.current(months), batch, spec)
-    store.write(batch_id, merged, months)
+    store.write(batch_id, merged, months, content)
     return True
 
 
@@ -162,42 +173,43 @@ def latest_table(store: MonthlyStore, spec: PanelSpec = DEFAULT_SPEC) -> DataFra
                       F.size("versions").cast("bigint").alias("version_count"))
 
 
-INITIAL_BATCH = "initial"
+INITIAL_BATCH = "0000-initial"
 
 
-def ingestion_batches(raw: DataFrame, initial_before: str = "2021-01-01",
-                      spec: PanelSpec = DEFAULT_SPEC) -> list[tuple[str, DataFrame, list[int]]]:
-    """The feed split by load time: everything before ``initial_before``, then
-    one batch per calendar month of load time, each with the calendar months
-    of the days it touches.
+def stage_batches(raw: DataFrame, path: str, initial_before: str = "2021-01-01",
+                  spec: PanelSpec = DEFAULT_SPEC) -> dict[str, tuple[list[int], str]]:
+    """Store the feed's versions at ``path``, split by load time: everything
+    before ``initial_before``, then one batch per calendar month of load time.
 
-    One grouped pass finds every (batch, day month) pair; the list is bounded
-    by the load months times the months of the fixed date span and is read on
-    the driver.  The batches themselves are lazy filtered scans.
+    Returns for each batch, in order, the calendar months of its days and a
+    digest of its content.  The raw feed is read once, and the list is bounded by
+    the load months times the months of the date span.
     """
     t = col(spec.version)
-    cut = F.lit(initial_before).cast("timestamp_ntz")
-    batch_of = F.when(t < cut, F.lit(INITIAL_BATCH)).otherwise(F.date_format(t, "yyyy-MM"))
-    pairs = (raw.select(batch_of.alias("b"), (col(spec.date) / 100).cast("int").alias("m"))
-             .where(col("m").isNotNull()).distinct().collect())
-    touched: dict[str, list[int]] = {}
-    for r in pairs:
-        touched.setdefault(r["b"], []).append(r["m"])
-    out = [(INITIAL_BATCH, raw.where(t < cut), sorted(touched.get(INITIAL_BATCH, [])))]
-    for m in sorted(b for b in touched if b != INITIAL_BATCH):
-        y, mo = int(m[:4]), int(m[5:])
-        nxt = f"{y + (mo == 12)}-{mo % 12 + 1:02d}-01"
-        # Range bounds on the load time itself, so the filter reaches the scan.
-        lo, hi = F.lit(f"{m}-01").cast("timestamp_ntz"), F.lit(nxt).cast("timestamp_ntz")
-        out.append((m, raw.where((t >= lo) & (t < hi)), sorted(touched[m])))
-    return out
+    batch = F.when(t < F.lit(initial_before).cast("timestamp_ntz"), F.lit(INITIAL_BATCH)).otherwise(F.date_format(t, "yyyy-MM"))
+    (versions_of(raw, spec).where(col(spec.date).isNotNull()).withColumn("batch", batch).hint("rebalance", "batch")
+     .write.mode("overwrite").partitionBy("batch").parquet(path))
+    found = (raw.sparkSession.read.schema(STAGED_SCHEMA).parquet(path)
+             .groupBy("batch", (col(spec.date) / 100).cast("int").alias("m"))
+             .agg(F.count("*").alias("n"), F.sum(F.pmod("h", F.lit(2**31 - 1))).alias("s")).collect())
+    batches: dict[str, tuple[list[int], str]] = {}
+    for name in sorted({r["batch"] for r in found}):
+        parts = [r for r in found if r["batch"] == name]
+        batches[name] = (sorted(r["m"] for r in parts), f"{sum(r['n'] for r in parts)}-{sum(r['s'] for r in parts)}")
+    return batches
+
+
+STAGED_SCHEMA = ("CountryCode string, RegionCode string, Date int, ingested_at timestamp_ntz, "
+                 "ConfirmedCases bigint, ConfirmedDeaths bigint, h bigint, batch string")
 
 
 def upsert_all(spark: SparkSession, raw: DataFrame, root: str,
                spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Apply every ingestion batch in order (skipping applied ones) and return
-    the stored table."""
+    """Apply every load batch in order, skipping those applied with the same
+    content, and return the stored table."""
     store = MonthlyStore(spark, root)
-    for batch_id, batch, months in ingestion_batches(raw, spec=spec):
-        apply_batch(store, batch_id, versions_of(batch, spec), spec, months)
+    staged = f"{store.root}/incoming"
+    for batch_id, (months, content) in stage_batches(raw, staged, spec=spec).items():
+        batch = spark.read.schema(STAGED_SCHEMA).parquet(staged).where(col("batch") == batch_id)
+        apply_batch(store, batch_id, batch, spec, months, content)
     return latest_table(store, spec)

@@ -3,11 +3,12 @@
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelframe.session import work_path
 from panelframe.sources.csv import read_indexed_csv, sink_csv
-from panelframe.sources.panel import ingest_panel, read_quarantine, read_typed
+from panelframe.sources.panel import ingest_panel, rejected_rows
 from panelframe.spec import DEFAULT_SPEC as S
 from panelframe.streaming.latest import (MonthlyStore, apply_batch, fingerprint, latest_table,
                                          upsert_all, versions_of)
@@ -47,6 +48,28 @@ def test_upsert_is_idempotent(spark):
     assert _latest(latest_table(store)) == EXPECTED
 
 
+def test_upsert_merges_a_load_month_that_grew(spark):
+    t = dt.datetime
+    march = [dict(CountryCode="AAA", Date=20210301, ConfirmedCases=1, ingested_at=t(2021, 3, 2))]
+    later = [dict(CountryCode="AAA", Date=20210301, ConfirmedCases=5, ingested_at=t(2021, 3, 20)),
+             dict(CountryCode="BBB", Date=20210302, ConfirmedCases=7, ingested_at=t(2021, 3, 21))]
+    root = work_path(spark, "test-grow", uuid.uuid4().hex)
+    assert _latest(upsert_all(spark, raw_rows(spark, march), root)) == [("AAA", None, 20210301, 1, 1)]
+    grown = _latest(upsert_all(spark, raw_rows(spark, march + later), root))
+    assert grown == [("AAA", None, 20210301, 5, 2), ("BBB", None, 20210302, 7, 1)]
+    once = work_path(spark, "test-grow", uuid.uuid4().hex)
+    assert grown == _latest(upsert_all(spark, raw_rows(spark, march + later), once))
+
+
+def test_unreadable_log_is_an_error(spark, tmp_path):
+    store = MonthlyStore(spark, str(tmp_path))
+    assert store.log() == []
+    (tmp_path / "_applied").mkdir()
+    (tmp_path / "_applied" / "part-0.json.gz").write_bytes(b"made up, not a gzip file")
+    with pytest.raises(Exception):
+        MonthlyStore(spark, str(tmp_path)).log()
+
+
 def test_stream_restart_gives_same_result(spark, tmp_path):
     folder = tmp_path / "feed"
     _rows(spark).write.parquet(str(folder))
@@ -76,16 +99,20 @@ def test_ingest_quarantines_bad_rows(spark, tmp_path):
         dict(CountryCode="AAA", Date=20200101, C1M_School_closing=3),
         dict(CountryCode="AAA", Date=20200230),
         dict(CountryCode="aaa", Date=20200101),
+        dict(CountryCode="AAA\n", Date=202001019),
         dict(CountryCode="AAA", Date=20200102, C1M_School_closing=4, C1M_Flag=2),
         dict(CountryCode="AAA", Date=20200103, PopulationVaccinated=float("nan")),
     ])
     valid, rejected = ingest_panel(raw, str(tmp_path / "ingest"))
-    ok = read_typed(spark, valid)
-    bad = read_quarantine(spark, rejected)
-    assert ok.count() + bad.count() == 5
+    ok, bad = spark.read.parquet(valid), spark.read.parquet(rejected)
+    assert ok.count() == 2 and bad.count() == 4
+    assert bad.drop("reason").schema.simpleString() == raw.schema.simpleString()
     assert ok.where(F.col("PopulationVaccinated").isNotNull()).count() == 0
     reasons = {r.Date: r.reason for r in bad.collect()}
     assert reasons[20200230] == "bad_date"
+    assert reasons[202001019] == "bad_country_code;bad_date"
+    faults = {r.Date: r.reasons for r in rejected_rows(raw).collect()}
+    assert faults[202001019] == ["CountryCode", "Date"] and faults[20200102] == ["C1M_School_closing", "C1M_Flag"]
     assert "level_out_of_range:C1M" in reasons[20200102] and "bad_flag:C1M_Flag" in reasons[20200102]
     assert ok.schema[S.date].dataType.simpleString() == "date"
 
