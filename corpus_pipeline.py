@@ -20,28 +20,39 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelframe.llm import bpe, contamination, language, near_copies, suffix_index
 from panelframe.session import fresh_work_path
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Ids and texts, with the other columns out of the operators' way."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]).alias("_rest"))
+
+
+def _unpacked(docs: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The documents' own columns, some of them changed."""
+    own = {c: F.col(c) if c in ("doc_id", "text") else F.col(f"_rest.`{c}`") for c in columns}
+    return docs.select(*[changed.get(c, value).alias(c) for c, value in own.items()])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told; a missing language is filled in."""
-    found = language.identify(docs, language.learn(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language.identify(_packed(docs), language.learn(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    return _unpacked(found, docs.columns, lang=F.coalesce("_rest.lang", "lang_pred"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return near_copies.groups(docs).where("kept").select(docs.columns)
+    return _unpacked(near_copies.groups(_packed(docs)).where("kept"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut strings that occur more than once out of the texts."""
-    cut = suffix_index.remove_repeats(docs).withColumn("text", suffix_index.clean_text())
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = suffix_index.remove_repeats(_packed(docs)).withColumn("text", suffix_index.clean_text())
+    return _unpacked(cut, docs.columns, n_chars=F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

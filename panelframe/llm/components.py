@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelframe.llm.joins import join_counts
 from panelframe.session import freeze
 
 
@@ -21,9 +22,9 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-        large = both.where("v > u").join(low, "u").select(F.col("low").alias("u"), "v").distinct()
+        large = join_counts(both.where("v > u"), low, ["u"]).select(F.col("low").alias("u"), "v").distinct()
         low = large.groupBy("v").agg(F.min("u").alias("low"))
-        small = large.join(low, "v").where("u != low").select(F.col("low").alias("u"), F.col("u").alias("v"))
+        small = join_counts(large, low, ["v"]).where("u != low").select(F.col("low").alias("u"), F.col("u").alias("v"))
         links = freeze(small.unionByName(low.select(F.col("low").alias("u"), "v")).distinct())
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before:

@@ -8,10 +8,10 @@ and joined: all windows of a benchmark item, and every ``STRIDE``-th of a
 document, which is enough to meet any shared passage of ``WINDOW + STRIDE - 1``
 words.
 
-A document is reported for an item if the windows met cover enough of the item
-and the slots are consistent: each value in the item stands for one value in the
-document throughout.  Copies pass trivially; unrelated texts that share a phrase
-do not cover an item.
+A document is reported for an item if the windows met cover enough of the item, or
+a long passage of it, and the slots are consistent: each value in the item stands
+for one value in the document throughout.  Copies pass trivially; unrelated texts
+that share a phrase do not cover an item.
 
 Null and empty texts match nothing, nor do items shorter than a window.  Repeated
 benchmark rows count once; repeated documents are each reported.  Documents'
@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 #: Template words of a window, step between a document's windows, literal words that a window needs.
 WINDOW, STRIDE, LITERALS = 8, 4, 5
-#: Percentage of an item that must be met.
-COVERAGE = 50
+#: Percentage of an item that must be met, or windows of it, which make a passage of 24 words.
+COVERAGE, PASSAGE = 50, 5
 
 #: Units of measure that may follow a number.
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb lbs oz ml l s sec secs min mins h hr hrs seconds minutes hours days weeks "
@@ -79,9 +79,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     values = F.transform(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda pair: pair)
     leaks = met.groupBy("key", "id", "item", "item_words").agg(
         F.count_distinct("item_at").alias("n"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
-    # Each window met stands for STRIDE places of the item.
-    share = F.least(F.lit(100), (100 * STRIDE * F.col("n") / (F.col("item_words") - WINDOW + 1)).cast("int"))
+    # Each window met stands for STRIDE places of the item.  One alone may be a common phrase, unless a copy has no second.
+    places = F.col("item_words") - WINDOW + 1
+    share = F.least(F.lit(100), (100 * STRIDE * F.col("n") / places).cast("int"))
+    enough = (F.col("n") >= F.least(F.lit(2), F.floor(places / STRIDE))) & ((share >= coverage) | (F.col("n") >= PASSAGE))
     one_each = F.size(F.array_distinct(F.transform("values", lambda pair: pair["a"]))) == F.size("values")
-    return (leaks.withColumn("coverage", share).where((F.col("coverage") >= coverage) & one_each)
+    return (leaks.withColumn("coverage", share).where(enough & one_each)
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage",
                     F.forall("values", lambda pair: pair["a"].eqNullSafe(pair["b"])).alias("same_values")))

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelframe.llm.joins import join_counts
 from panelframe.llm.repeats import KEY, keyed
 
 #: A text has at least so many words, and at most this percentage in repeated three-word windows.
@@ -84,7 +85,7 @@ def boilerplate_words(docs: DataFrame, host_col: str, text_col: str, share: floa
         F.count_distinct("text_id").alias("texts"))
     common = (lines.select("host", "line", "text_id").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
               .where(F.col("n") > least).join(texts, "host").where(F.col("n") > share * F.col("texts")))
-    return (lines.join(common.select("host", "line"), ["host", "line"], "left_semi")
+    return (join_counts(lines, common.select("host", "line"), ["line", "host"], "left_semi")
             .select(KEY, "place", "words").distinct()  # a repeated row brings its lines twice
             .groupBy(KEY).agg(F.sum("words").alias("n_boilerplate_words")))
 

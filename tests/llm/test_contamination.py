@@ -19,14 +19,15 @@ MIXED = QUESTION.replace("40 km", "65 km").replace("meets Anna", "meets Bernd")
 
 
 def test_leaks(spark):
-    items = [words(30) for _ in range(5)] + [QUESTION, None, "", "too short"]
+    long = words(200)
+    items = [words(30) for _ in range(5)] + [QUESTION, None, "", "too short", long]
     docs = [(i, f"{words(40)} {item} {words(50)}") for i, item in enumerate(items[:6])]
     docs += [(10, f"{words(25)}. {CHANGED}. {words(9)}"), (11, MIXED), (12, items[0].upper().replace(" ", ", ")), (13, None), (14, ""),
-             (15, words(500)), (16, " ".join(items[1].split()[:10]) + words(80)), (17, items[2]), (17, items[2])]
+             (15, words(500)), (18, words(20) + " " + " ".join(long.split()[60:100])), (16, " ".join(items[1].split()[:10]) + words(80)), (17, items[2]), (17, items[2])]
     found = contamination.find_leaks(
         spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, hash string"),
         spark.createDataFrame(list(enumerate(items)) + [(0, items[0])], "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(6)} | {(10, 5), (12, 0), (17, 2)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(6)} | {(10, 5), (12, 0), (17, 2), (18, 9)}
     assert {r.doc_id for r in found if not r.same_values} == {10}
 
 
