@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelframe.llm.memory import Memory
+from panelframe.llm.memory import Memory, small_batches
 
 #: How the vocabulary's training cut texts before it merged bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -103,6 +103,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out: st
     ``ranks`` is sent to each executor once; its size is the vocabulary's and
     does not depend on the data.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("array<int>")

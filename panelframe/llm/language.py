@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelframe.llm.memory import small_batches
+
 #: Labelled texts to learn from, for each language.
 DOCS_PER_LANGUAGE = 1000
 #: Bytes of a window, widths of the filters, and filters of each width.
@@ -137,6 +139,7 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
 
 def identify(docs: DataFrame, network: Network | None, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of that language."""
+    small_batches(docs.sparkSession)
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def guess(texts: pa.Array, has_letter: pa.Array) -> pa.Array:

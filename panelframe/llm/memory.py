@@ -1,4 +1,21 @@
-"""What a worker remembers while it maps over rows."""
+"""The memory of Python workers: what they are sent at once, and what they remember."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+#: Rows and bytes that a worker gets at once.
+BATCH_ROWS, BATCH_BYTES = 1000, "4m"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session send rows to Python workers in small batches.
+
+    Spark sends 10,000 rows at once by default.  With whole texts these are held
+    several times, in the executor's buffers and in each worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 class Memory(dict):

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from panelframe.llm import repeats
 from panelframe.llm.components import components
-from panelframe.llm.memory import Memory
+from panelframe.llm.memory import Memory, small_batches
 from panelframe.session import freeze
 
 #: Consecutive words of a shingle.
@@ -165,6 +165,7 @@ def groups(docs: DataFrame, percent: int = round(100 * SIMILARITY), id_col: str
            text_col: str = "text") -> DataFrame:
     """Add ``n_shingles``, ``component_id`` (the smallest id of the group) and
     ``kept`` (whether this document stands for its group)."""
+    small_batches(docs.sparkSession)
     added = ("n_shingles", "component_id", "kept")
     docs = repeats.keyed(docs.drop(*added), id_col, text_col)
     sketch = F.arrow_udf(_sketch, "struct<n_shingles: long, set_id: long, signature: binary>")

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelframe.llm.memory import Memory
+from panelframe.llm.memory import Memory, small_batches
 
 #: Labelled texts to learn from, for each class.
 TEXTS_PER_CLASS = 3000
@@ -136,6 +136,7 @@ def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "quality
 
 def rate(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """Add ``score``, how likely a text is good, and ``predicted`` (1 from 0.5 on)."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is fixed
 
     @F.arrow_udf("double")

@@ -35,6 +35,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelframe.llm.joins import join_counts
+from panelframe.llm.memory import small_batches
 from panelframe.session import freeze
 
 #: Stretches of one anchor, copies included, that one task matches at most.
@@ -131,30 +133,12 @@ def stretches(hashes: np.ndarray, window: int, gram: int) -> Iterator[tuple[np.n
         yield grams[at], content, first + begin, count, at - first
 
 
-def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows in small batches, so that what is made of a batch stays small too."""
-    for batch in batches:
-        for begin in range(0, batch.num_rows, rows):
-            yield batch.slice(begin, rows)
-
-
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` with a key of id and text, which also tells apart rows whose id is
     null or repeated; rows that are equal in both get equal results."""
     return docs.withColumn(KEY, F.xxhash64(id_col, text_col))
 
 
-def _join_counts(rows: DataFrame, counts: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join rows with counts by key.
-
-    The join's key is the turned first key.  So the counts are shuffled again,
-    after their aggregation, and adaptive execution can split a key with very
-    many rows, which it cannot if the join runs in the stage of the aggregation.
-    """
-    turned = F.bitwise_not(keys[0]).alias("turned")
-    return rows.select("*", turned).join(counts.select("*", turned).drop(keys[0]), ["turned", *keys[1:]], how).drop("turned")
-
-
 def repeated_spans(docs: DataFrame, text_col: str, units: Units, window: int, gram: int,
                    matcher: Callable[[pd.DataFrame], pd.DataFrame], crowd: int = CROWD) -> DataFrame:
     """Ranges of units covered by repeated windows: (KEY, SPANS array<struct<lo, hi>>).
@@ -163,10 +147,11 @@ def repeated_spans(docs: DataFrame, text_col: str, units: Units, window: int, gr
     anchor together (``anchor, at, windows, copies, piece``), and returns the
     ranges of windows (``row, lo, hi``) that another stretch of the anchor has.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(KEY, F.col(text_col).cast("binary").alias("text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small(batches):
+        for batch in batches:
             parts: list[tuple[np.ndarray, ...]] = []
             for key, text in zip(batch.column(0).to_numpy(), batch.column(1)):
                 if text.is_valid:
@@ -183,13 +168,13 @@ def repeated_spans(docs: DataFrame, text_col: str, units: Units, window: int, gr
     anchors = (found.groupBy("anchor")
                .agg(F.count("*").alias("all_copies"), F.min("content").alias("a"), F.max("content").alias("b"))
                .where("all_copies > 1").select("anchor", "all_copies", F.expr("a = b").alias("alike")))
-    shared = freeze(_join_counts(found, anchors, ["anchor"], "inner"))
+    shared = freeze(join_counts(found, anchors, ["anchor"]))
 
     mixed = shared.where("not alike")
     contents = mixed.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.max("all_copies").alias("all_copies"),
         F.min(F.struct("key", "first", "windows", "at")).alias("one"))
-    copied = _join_counts(mixed, contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
+    copied = join_counts(mixed, contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
     whole = shared.where("alike").unionByName(copied).select(
         "key", F.col("first").alias("lo"), (F.col("first") + F.col("windows") + window - 1).alias("hi"))
 
@@ -212,7 +197,7 @@ def _fetch(key_at: int, text_at: int, units: Units, window: int):
     """Cut the wanted stretches out of their texts."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small(batches):
+        for batch in batches:
             rows = []
             for key, text, wanted in zip(batch.column(key_at).to_pylist(), batch.column(text_at).to_pylist(),
                                          batch.column(batch.num_columns - 1).to_pylist()):
@@ -261,7 +246,7 @@ def _match_crowds(pieces: DataFrame, units: Units, window: int) -> DataFrame:
     """Repeated windows of anchors with very many stretches, by counting window hashes."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small(batches):
+        for batch in batches:
             rows = batch.to_pandas()
             if rows.empty:
                 continue
