@@ -21,10 +21,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelframe.llm.memory import small_batches
+from panelframe.llm.sampling import sample_texts
 
 #: Labelled texts to learn from, for each language.
 DOCS_PER_LANGUAGE = 1000
@@ -119,8 +120,7 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     """Train on the labelled texts with the smallest hashes of each language; None without any."""
     usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = usable.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).drop("n")
+    sample = sample_texts(usable.withColumnRenamed("lang", "label"), per_language).withColumnRenamed("label", "lang")
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"text": [], "lang": []}), *batches]).sort_values(["lang", "text"])

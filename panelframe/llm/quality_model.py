@@ -26,10 +26,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelframe.llm.memory import Memory, small_batches
+from panelframe.llm.sampling import sample_texts
 
 #: Labelled texts to learn from, for each class.
 TEXTS_PER_CLASS = 3000
@@ -114,8 +115,7 @@ def _rate_text(model: Model, text: str | None) -> float:
 def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", per_class: int = TEXTS_PER_CLASS) -> Model:
     """Train on the labelled texts with the smallest hashes of each class."""
     usable = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    order = Window.partitionBy("label").orderBy(F.xxhash64("text"))
-    sample = usable.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_class).drop("n")
+    sample = sample_texts(usable, per_class)
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"text": [], "label": []}), *batches]).sort_values(["label", "text"])

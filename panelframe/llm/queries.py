@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelframe.llm import (bpe, chat, contamination, language, line_rules, near_copies, quality_model, seed_extend, suffix_index,
                             url_rules)
+from panelframe.llm.sampling import sample_labels
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,5 +99,6 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How good every document is, learned from labels; a third of the documents is held out from learning."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", _held_out(3, 1).alias("held_out"))
-    labelled = docs.where(~F.col("held_out")).join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    labels = _table(spark, folder, "labels").select("doc_id", "quality").where(~_held_out(3, 1))
+    labelled = docs.join(sample_labels(labels, "doc_id", "quality", quality_model.TEXTS_PER_CLASS), "doc_id")
     return quality_model.rate(docs, quality_model.learn(labelled)).select("doc_id", "held_out", "score", "predicted")
