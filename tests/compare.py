@@ -3,9 +3,10 @@
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
-TABLES = ("policy_panel", "country_covariates", "world_shapes", "score_cells", "policy_dictionary")
+TABLES = ("policy_panel", "country_covariates", "world_shapes", "score_cells", "score_backfill", "policy_dictionary")
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
@@ -18,6 +19,8 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -34,7 +37,7 @@ def _norm(v):
 def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
     out = []
     for rec in df[list(columns)].itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, bytes)) and pd.isna(x)) else x)
+        out.append(tuple(_norm(None if (not isinstance(x, (list, bytes, np.ndarray)) and pd.isna(x)) else x)
                          for x in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 

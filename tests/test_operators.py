@@ -238,29 +238,34 @@ def test_row_index_dense(spark):
     assert (first.k, first.v) == min((r.k, r.v) for r in out)
 
 
-def test_smote_neighbours_match_brute_force(spark):
+def test_nearest_match_brute_force(spark, monkeypatch):
+    from panelframe.operators import neighbours
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 20)
+    x = np.random.default_rng(3).random((400, 3)).round(2)
+    x[:60], x[60:90, 1:] = x[0], 0.5  # a block of equal points, and a line of points
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "id long, x array<double>")
+    rows = neighbours.nearest(df, 6).collect()
+    assert len(rows) == len(np.unique(x, axis=0))
+    for r in rows:
+        d = np.sqrt(((x - np.array(r.x)) ** 2).sum(axis=1))
+        assert np.allclose([n.distance for n in r.near], np.sort(d)[:6])
+        assert all(math.isclose(d[n.id], n.distance, abs_tol=1e-12) for n in r.near) and len({n.id for n in r.near}) == 6
+
+
+def test_synthetic_rows_lie_between_near_rows(spark):
     from panelframe.operators import smote
-    rng = np.random.default_rng(3)
-    pts = rng.random((300, 3)).round(2)
-    pts[:40] = pts[0]  # a block of identical rows
-    cls = (np.arange(300) % 2).astype(int)
-    df = spark.createDataFrame([(int(c), *map(float, p)) for c, p in zip(cls, pts)],
-                               "cls int, x0 double, x1 double, x2 double")
-    points = smote._points(df, 5)
-    seeds = points.where("cls = 0").limit(25)
-    nn = smote.nearest_neighbours(points, seeds, 5, ("x0", "x1"), cells=8).collect()
-    got = {}
-    for r in nn:
-        got.setdefault(r.spid, []).append((r.d, r.w))
-    seed_rows = {r.pid: (r.x0, r.x1, r.x2) for r in seeds.collect()}
-    same = pts[cls == 0]
-    for pid, s in seed_rows.items():
-        d = np.sqrt(((same - np.array(s)) ** 2).sum(axis=1))
-        d = np.sort(d)[1:]  # the seed's own row is not its neighbour
-        kth = d[4]
-        found = sorted(got[pid])
-        total = sum(w for _, w in found)
-        assert total >= 5 and math.isclose(max(x for x, _ in found), kth, abs_tol=1e-12)
+    rng = np.random.default_rng(4)
+    x = np.vstack([rng.random((90, 2)), rng.random((40, 2)).round(1)])
+    train = spark.createDataFrame([(i, *map(float, p), float(i >= 90)) for i, p in enumerate(x)], "name long, a double, b double, label double")
+    synthetic, _ = smote.synthetic_rows(train, ["a", "b"], keep=("name",))
+    rows = synthetic.collect()
+    scaled = (x - x.min(axis=0)) / (x.max(axis=0) - x.min(axis=0))
+    assert sorted(r.number for r in rows) == list(range(50))
+    for r in rows:
+        d = np.sqrt(((scaled[90:] - scaled[r.parent.name]) ** 2).sum(axis=1))
+        other = np.delete(d, r.parent.name - 90)
+        assert r.parent.name != r.neighbour.name and math.isclose(d[r.neighbour.name - 90], r.distance, abs_tol=1e-12)
+        assert r.closer == (other < r.distance - 1e-12).sum() <= 4 and 0 <= r.weight <= 1
 
 
 def test_smote_balances_classes(spark):
