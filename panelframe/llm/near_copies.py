@@ -8,6 +8,12 @@ element on.  Documents next to each other in an order share the longest prefix,
 so comparing each with its nearest neighbours looks deep where many documents
 are alike and less deep where few are.
 
+An original with very many copies is near few of them in any order, and the copies
+may be alike only to it.  So documents that share their first elements with more
+than the nearest neighbours make a region, and regions that links do not connect
+are searched whole: first the best-linked document of each group is compared with
+all others, then whatever is still apart.
+
 Documents with equal sets are taken together first.  Neighbours whose signatures
 agree well are confirmed on the full sets of shingles, and linked if the sets
 share enough.  A group is all documents that links connect.
@@ -30,8 +36,9 @@ from pyspark.sql import functions as F
 
 from panelframe.llm import repeats
 from panelframe.llm.components import components
+from panelframe.llm.joins import join_counts
 from panelframe.llm.memory import Memory, small_batches
-from panelframe.session import freeze
+from panelframe.session import freeze, sized_broadcast
 
 #: Consecutive words of a shingle.
 WORDS = 5
@@ -39,8 +46,10 @@ WORDS = 5
 SIMILARITY = 0.8
 #: Elements of a signature, orders in the forest, and elements that neighbours share at least.
 ELEMENTS, TREES, DEPTH = 64, 16, 3
-#: Neighbours that a document is compared with in each order.
+#: Neighbours that a document is compared with in each order, before regions with more are searched.
 NEIGHBOURS = 8
+#: Bytes of a label that name its region: the order's number and the first elements.
+HEAD = 1 + 2 * DEPTH
 
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -102,11 +111,11 @@ def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(agree: int):
-    """Pairs of near rows in an order that share its first elements and agree in enough of all."""
-    head = 1 + 2 * DEPTH
+    """Pairs of near rows in an order that share its first elements and agree in enough of all,
+    and the regions that have more rows than are compared here or may go on in another partition."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels, nodes = np.empty((0, head + ELEMENTS - DEPTH), np.uint8), np.empty(0, np.int64)
+        labels, nodes = np.empty((0, HEAD + ELEMENTS - DEPTH), np.uint8), np.empty(0, np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -116,18 +125,49 @@ def _neighbours(agree: int):
             found = []
             for step in range(1, NEIGHBOURS + 1):
                 b = np.arange(max(step, old), len(labels))
-                b = b[(labels[b, :head] == labels[b - step, :head]).all(axis=1)]
-                same = DEPTH + (labels[b, head:] == labels[b - step, head:]).sum(axis=1)
-                b, same = b[same >= agree], same[same >= agree]
-                found.append((nodes[b - step], nodes[b], same))
-            a, b, same = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(same)], ["u", "v", "same"])
-            labels, nodes = labels[-NEIGHBOURS:], nodes[-NEIGHBOURS:]
+                b = b[(labels[b, :HEAD] == labels[b - step, :HEAD]).all(axis=1)]
+                b = b[_agreement(labels[b], labels[b - step]) >= agree]
+                found.append((nodes[b - step], nodes[b]))
+            a, b = map(np.concatenate, zip(*found))
+            far = np.arange(max(NEIGHBOURS + 1, old), len(labels))
+            far = far[(labels[far, :HEAD] == labels[far - NEIGHBOURS - 1, :HEAD]).all(axis=1)]
+            yield _found(np.minimum(a, b), np.maximum(a, b), labels[far if old else np.append(far, 0)])
+            labels, nodes = labels[-NEIGHBOURS - 1:], nodes[-NEIGHBOURS - 1:]
+        if len(labels):
+            yield _found(nodes[:0], nodes[:0], labels[-1:])
 
     return pairs
 
 
+def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Elements in which labels of one region agree."""
+    return DEPTH + (a[:, HEAD:] == b[:, HEAD:]).sum(axis=1)
+
+
+def _found(u: np.ndarray, v: np.ndarray, crowded: np.ndarray) -> pa.RecordBatch:
+    """Rows of pairs, then rows of regions."""
+    heads = np.zeros((len(crowded), 8), np.uint8)
+    heads[:, 8 - HEAD:] = crowded[:, :HEAD]
+    regions = np.unique(heads.view(">i8")[:, 0].astype(np.int64))
+    no_pair, no_region = pa.nulls(len(regions), pa.int64()), pa.nulls(len(u), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [pa.concat_arrays([pa.array(u), no_pair]), pa.concat_arrays([pa.array(v), no_pair]),
+         pa.concat_arrays([no_region, pa.array(regions)])], ["u", "v", "region"])
+
+
+def _alike(agree: int):
+    """Pairs whose labels agree in enough elements."""
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+                        for c in ("label", "asked_label"))
+                yield batch.select(["u", "v"]).filter(pa.array(_agreement(a, b) >= agree))
+
+    return alike
+
+
 def _confirm(percent: int):
     """Pairs whose full sets have at least ``percent`` of their shingles in common."""
 
@@ -144,21 +184,57 @@ def _confirm(percent: int):
     return confirm
 
 
-def links(docs: DataFrame, sketches: DataFrame, percent: int, text_col: str = "text") -> DataFrame:
-    """Confirmed links between documents of different sets: (u, v), as keys of rows.
+def _best_linked(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The document with most links of each group in a region."""
+    linked = found.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count("*").alias("n"))
+    best = join_counts(members, linked, ["node"]).groupBy("region", "root").agg(F.max(F.struct("n", "node", "label")).alias("best"))
+    return best.select("region", "root", "best.node", "best.label", F.lit(None).cast("long").alias("most"))
+
+
+def _outside(members: DataFrame, found: DataFrame) -> DataFrame:
+    """All documents outside the largest group of their region, which is ``most``."""
+    sizes = members.groupBy("region", "root").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("region").agg(F.max(F.struct("n", "root")).alias("largest")).select("region", F.col("largest.root").alias("most"))
+    return join_counts(members, largest, ["region"]).where("root != most").select("region", "root", "node", "label", "most")
+
+
+def linked(docs: DataFrame, sketches: DataFrame, percent: int, text_col: str = "text") -> DataFrame:
+    """Documents of different sets that confirmed links connect: (node, root), as keys of rows.
 
     ``docs`` comes from :func:`repeats.keyed`; ``sketches`` has a row (node,
     signature) for each set, named by the key of one document.
     """
     share = percent / 100
     agree = int(ELEMENTS * share - 4.2 * (ELEMENTS * share * (1 - share)) ** 0.5)
-    near = (sketches.select("node", "signature").mapInArrow(_orders, "label binary, node long")
-            .repartitionByRange("label", "node").sortWithinPartitions("label", "node")
-            .mapInArrow(_neighbours(agree), "u long, v long, same long"))
-    near = freeze(near.groupBy("u", "v").agg(F.max("same").alias("same")))
     texts = docs.select(repeats.KEY, F.col(text_col).alias("text"))
-    return (near.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
-            .mapInArrow(_confirm(percent), "u long, v long"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return freeze(pairs.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
+                      .mapInArrow(_confirm(percent), "u long, v long"))
+
+    orders = sketches.select("node", "signature").mapInArrow(_orders, "label binary, node long")
+    near = freeze(orders.repartitionByRange("label", "node").sortWithinPartitions("label", "node")
+                  .mapInArrow(_neighbours(agree), "u long, v long, region long").distinct())
+    found = confirmed(near.where("region is null").select("u", "v"))
+    roots = components(found)
+
+    region = F.conv(F.hex(F.substring("label", 1, HEAD)), 16, 10).cast("long")
+    crowded = sized_broadcast(near.where("region is not null").select("region"))
+    crowded = freeze(orders.withColumn("region", region).join(crowded, "region"))
+    for choose in (_best_linked, _outside):
+        members = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        apart = members.groupBy("region").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("region")
+        members = freeze(join_counts(members, apart, ["region"]))
+        if members.isEmpty():
+            break
+        asked = choose(members, found).toDF("region", "asked_root", "asked", "asked_label", "most")
+        pairs = (join_counts(members, asked, ["region"])
+                 .where("root != asked_root and (most is null or root = most or asked < node)")
+                 .select(F.least("node", "asked").alias("u"), F.greatest("node", "asked").alias("v"), "label", "asked_label")
+                 .mapInArrow(_alike(agree), "u long, v long").distinct())
+        found = confirmed(freeze(pairs))
+        roots = components(roots.toDF("u", "v").unionByName(found))
+    return roots
 
 
 def groups(docs: DataFrame, percent: int = round(100 * SIMILARITY), id_col: str = "doc_id",
@@ -173,7 +249,7 @@ def groups(docs: DataFrame, percent: int = round(100 * SIMILARITY), id_col: str
                       .select(repeats.KEY, "id", "s.*"))
     sets = freeze(sketches.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("id").alias("id"), F.min(repeats.KEY).alias("node"), F.first("signature").alias("signature")))
-    roots = components(links(docs, sets, percent, text_col))
+    roots = linked(docs, sets, percent, text_col)
     sets = sets.drop("signature").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = sets.groupBy("root").agg(F.min("id").alias("component_id"))
     member = (sketches.join(sets.join(smallest, "root").select("set_id", "component_id"), "set_id", "left")

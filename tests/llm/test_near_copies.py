@@ -53,6 +53,23 @@ def test_groups(spark):
         assert all(rows[i].kept == (i == expected[i]) for i in range(len(texts)))
 
 
+def test_original_with_many_copies(spark):
+    # Made-up copies, each edited in its own places: near the original, but not near each other.
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    base = [word() for _ in range(300)]
+    texts = [" ".join(base)]
+    for _ in range(1000):
+        copy = list(base)
+        for at in rng.sample(range(5, 295, 10), 4):
+            copy[at + rng.randrange(5)] = word()
+        texts.append(" ".join(copy))
+    rows = near_copies.groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 87).collect()
+    expected = brute(texts, 87)
+    assert expected == [0] * len(texts)
+    assert [r.component_id for r in sorted(rows)] == expected
+
+
 def test_null_and_repeated_ids(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (9, None)], "doc_id long, text string")
     rows = near_copies.groups(docs).collect()
