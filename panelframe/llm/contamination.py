@@ -13,6 +13,11 @@ a long passage of it, and the slots are consistent: each value in the item stand
 for one value in the document throughout.  Copies pass trivially; unrelated texts
 that share a phrase do not cover an item.
 
+A document may hold an item several times with different values, and an item may
+repeat its own template.  So this is judged for each occurrence: for windows at the
+same distance from their places in the item, for those at about the same distance
+(words were put in or left out), and for all windows together.
+
 Null and empty texts match nothing, nor do items shorter than a window.  Repeated
 benchmark rows count once; repeated documents are each reported.  Documents'
 other columns are not read.
@@ -69,7 +74,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                item_col: str = "item_id", item_text_col: str = "text", coverage: int = COVERAGE) -> DataFrame:
     """Documents that hold benchmark items: (id, item, ``coverage`` in percent, ``same_values``).
 
-    ``same_values`` is false if the item's numbers, names or units were changed.
+    ``same_values`` is false if the item's numbers, names or units were changed wherever it occurs.
     """
     items = _windows(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).distinct(), 1)
     items = items.where(F.coalesce(F.size("slots"), F.lit(0)) <= WINDOW - LITERALS).select(
@@ -77,13 +82,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     met = _windows(texts.withColumn("key", F.xxhash64("id", "text")), STRIDE).join(items, "hash")
     values = F.transform(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda pair: pair)
-    leaks = met.groupBy("key", "id", "item", "item_words").agg(
+    shift = (F.col("at") - F.col("item_at")) / F.col("item_words")
+    occurrence = lambda kind, place: F.struct(F.lit(kind).alias("kind"), place.cast("long").alias("place"))
+    met = met.withColumn("occurrence", F.explode(F.array(
+        occurrence(0, F.col("at") - F.col("item_at")), occurrence(1, F.floor(shift)), occurrence(2, F.floor(shift + 0.5)),
+        occurrence(3, F.lit(0)))))
+    leaks = met.groupBy("key", "id", "item", "item_words", "occurrence").agg(
         F.count_distinct("item_at").alias("n"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
     # Each window met stands for STRIDE places of the item.  One alone may be a common phrase, unless a copy has no second.
     places = F.col("item_words") - WINDOW + 1
     share = F.least(F.lit(100), (100 * STRIDE * F.col("n") / places).cast("int"))
     enough = (F.col("n") >= F.least(F.lit(2), F.floor(places / STRIDE))) & ((share >= coverage) | (F.col("n") >= PASSAGE))
     one_each = F.size(F.array_distinct(F.transform("values", lambda pair: pair["a"]))) == F.size("values")
+    same = F.forall("values", lambda pair: pair["a"].eqNullSafe(pair["b"]))
     return (leaks.withColumn("coverage", share).where(enough & one_each)
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage",
-                    F.forall("values", lambda pair: pair["a"].eqNullSafe(pair["b"])).alias("same_values")))
+            .groupBy("key", "id", "item").agg(F.max("coverage").alias("coverage"), F.max(same).alias("same_values"))
+            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage", "same_values"))

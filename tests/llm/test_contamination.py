@@ -31,6 +31,20 @@ def test_leaks(spark):
     assert {r.doc_id for r in found if not r.same_values} == {10}
 
 
+def found_in(spark, item, texts):
+    """The texts, by their places in the list, in which an item is found."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id for r in contamination.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+
+
+def test_each_occurrence_counts(spark):
+    # Made-up exercises: one question with several values, and one whose sentences are alike.
+    worksheets = [f"{words(n)} {QUESTION} {words(5)} {CHANGED} {words(9)}" for n in range(20, 24)]
+    assert found_in(spark, QUESTION, worksheets) == {0, 1, 2, 3}
+    parallel = "Today Tom buys a red pen for 5 dollars in the shop and then Ann buys a red pen for 7 dollars in the shop"
+    assert found_in(spark, parallel, [f"{words(n)} {parallel} {words(9)}" for n in range(20, 24)]) == {0, 1, 2, 3}
+
+
 def test_empty_tables(spark):
     none, one = (spark.createDataFrame(rows, "doc_id long, item_id long, text string") for rows in ([], [(1, 1, QUESTION)]))
     assert contamination.find_leaks(none, one).collect() == [] == contamination.find_leaks(one, none).collect()
