@@ -8,6 +8,10 @@ and joined: all windows of a benchmark item, and every ``STRIDE``-th of a
 document, which is enough to meet any shared passage of ``WINDOW + STRIDE - 1``
 words.
 
+Windows with few literal words fit many texts.  They are joined on the values of
+their slots as well, so they meet copies only, and the item's other windows alone
+can be covered enough too.
+
 A document is reported for an item if the windows met cover enough of the item, or
 a long passage of it, and the slots are consistent: each value in the item stands
 for one value in the document throughout.  Copies pass trivially; unrelated texts
@@ -31,7 +35,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Template words of a window, step between a document's windows, literal words that a window needs.
+#: Template words of a window, step between a document's windows, literal words that a window needs to match with other values.
 WINDOW, STRIDE, LITERALS = 8, 4, 5
 #: Percentage of an item that must be met, or windows of it, which make a passage of 24 words.
 COVERAGE, PASSAGE = 50, 5
@@ -56,10 +60,11 @@ def _words(text: Column) -> Column:
 
 
 def _windows(texts: DataFrame, step: int) -> DataFrame:
-    """The windows of ``text``, each with its place, its template's hash, the values
-    of its slots and the number of words in the text; other columns are kept."""
+    """The windows of ``text``, each with its place, its hash, the values of its slots,
+    whether these are open to change, and the number of words in the text; other columns are kept."""
     rest = [c for c in texts.columns if c != "text"]
     is_slot = lambda word: word < _AFTER
+    open_slots = F.coalesce(F.size("slots"), F.lit(0)) <= WINDOW - LITERALS
     words = (texts.withColumn("_words", _words(F.col("text"))).where(F.size("_words") >= WINDOW)
              .withColumn("_template", F.transform("_words", lambda word: F.xxhash64(
                  F.when(is_slot(word), F.substring(word, 1, 1)).otherwise(word))))
@@ -67,7 +72,9 @@ def _windows(texts: DataFrame, step: int) -> DataFrame:
     window = F.transform(F.sequence(F.lit(0), F.size("_words") - WINDOW, F.lit(step)), lambda i: F.struct(
         i.alias("at"), F.xxhash64(F.slice("_template", i + 1, F.lit(WINDOW))).alias("hash"),
         F.when(F.col("_filled"), F.filter(F.slice("_words", i + 1, F.lit(WINDOW)), is_slot)).alias("slots")))
-    return words.select(*rest, F.size("_words").alias("words"), F.explode(window).alias("w")).select(*rest, "words", "w.*")
+    return words.select(*rest, F.size("_words").alias("words"), F.explode(window).alias("w")).select(
+        *rest, "words", "w.*").withColumn("open", open_slots).withColumn(
+        "hash", F.when(F.col("open"), F.col("hash")).otherwise(F.xxhash64("hash", "slots")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -77,8 +84,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     ``same_values`` is false if the item's numbers, names or units were changed wherever it occurs.
     """
     items = _windows(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).distinct(), 1)
-    items = items.where(F.coalesce(F.size("slots"), F.lit(0)) <= WINDOW - LITERALS).select(
-        "item", F.col("words").alias("item_words"), F.col("at").alias("item_at"), "hash", F.col("slots").alias("item_slots"))
+    n_open = items.where("open").groupBy("item", "words").agg(F.count_distinct("at").alias("n_open"))
+    items = items.join(n_open, ["item", "words"], "left").select(
+        "item", F.col("words").alias("item_words"), F.coalesce("n_open", F.lit(0)).alias("n_open"), F.col("at").alias("item_at"),
+        "hash", F.col("slots").alias("item_slots"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     met = _windows(texts.withColumn("key", F.xxhash64("id", "text")), STRIDE).join(items, "hash")
     values = F.transform(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda pair: pair)
@@ -87,11 +96,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     met = met.withColumn("occurrence", F.explode(F.array(
         occurrence(0, F.col("at") - F.col("item_at")), occurrence(1, F.floor(shift)), occurrence(2, F.floor(shift + 0.5)),
         occurrence(3, F.lit(0)))))
-    leaks = met.groupBy("key", "id", "item", "item_words", "occurrence").agg(
-        F.count_distinct("item_at").alias("n"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
+    leaks = met.groupBy("key", "id", "item", "item_words", "n_open", "occurrence").agg(
+        F.count_distinct("item_at").alias("n"), F.count_distinct(F.when(F.col("open"), F.col("item_at"))).alias("met_open"),
+        F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
     # Each window met stands for STRIDE places of the item.  One alone may be a common phrase, unless a copy has no second.
     places = F.col("item_words") - WINDOW + 1
-    share = F.least(F.lit(100), (100 * STRIDE * F.col("n") / places).cast("int"))
+    part = lambda met, of: F.coalesce((100 * STRIDE * F.col(met) / F.nullif(of, F.lit(0))).cast("int"), F.lit(0))
+    share = F.least(F.lit(100), F.greatest(part("n", places), part("met_open", F.col("n_open"))))
     enough = (F.col("n") >= F.least(F.lit(2), F.floor(places / STRIDE))) & ((share >= coverage) | (F.col("n") >= PASSAGE))
     one_each = F.size(F.array_distinct(F.transform("values", lambda pair: pair["a"]))) == F.size("values")
     same = F.forall("values", lambda pair: pair["a"].eqNullSafe(pair["b"]))

@@ -45,6 +45,11 @@ def test_each_occurrence_counts(spark):
     assert found_in(spark, parallel, [f"{words(n)} {parallel} {words(9)}" for n in range(20, 24)]) == {0, 1, 2, 3}
 
 
+def test_many_values(spark):
+    for item in ("Compute 12 + 7 - 45 + 3 - 28 + 91 and then divide by 4.", "Sort 31 4 15 92 65 35 89 79 32 38 46 26"):
+        assert found_in(spark, item, [f"{words(n)} {item} {words(9)}" for n in range(20, 24)] + [words(99)]) == {0, 1, 2, 3}, item
+
+
 def test_empty_tables(spark):
     none, one = (spark.createDataFrame(rows, "doc_id long, item_id long, text string") for rows in ([], [(1, 1, QUESTION)]))
     assert contamination.find_leaks(none, one).collect() == [] == contamination.find_leaks(one, none).collect()
