@@ -6,7 +6,7 @@ inside a sentence) and units after a number become typed placeholders, the rest
 is lower-cased and stripped of punctuation.  Windows of template words are hashed
 and joined: all windows of a benchmark item, and every ``STRIDE``-th of a
 document, which is enough to meet any shared passage of ``WINDOW + STRIDE - 1``
-words.
+words.  An item with fewer words is one window, looked for at every place.
 
 Windows with few literal words fit many texts.  They are joined on the values of
 their slots as well, so they meet copies only, and the item's other windows alone
@@ -22,7 +22,7 @@ repeat its own template.  So this is judged for each occurrence: for windows at
 same distance from their places in the item, for those at about the same distance
 (words were put in or left out), and for all windows together.
 
-Null and empty texts match nothing, nor do items shorter than a window.  Repeated
+Null and empty texts match nothing.  Repeated
 benchmark rows count once; repeated documents are each reported.  Documents'
 other columns are not read.
 
@@ -56,25 +56,33 @@ def _words(text: Column) -> Column:
     text = F.regexp_replace(text, r"\p{N}(?<![\p{L}\p{N}\x04].)", f"{_NUMBER}$0")
     text = F.lower(F.regexp_replace(text, r"\p{Lu}(?=\p{Ll})(?<=[\p{Ll},;] .)", f"{_NAME}$0"))
     text = F.regexp_replace(text, rf"(\x01[\p{{N}}\x04]+) ?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {_UNIT}$2")
-    return F.split(text, r"[^\p{L}\p{N}\x01-\x04]+")
+    return F.array_remove(F.split(text, r"[^\p{L}\p{N}\x01-\x04]+"), "")
 
 
-def _windows(texts: DataFrame, step: int) -> DataFrame:
+def _windows(texts: DataFrame, *cuts: tuple[Column, Column, int]) -> DataFrame:
     """The windows of ``text``, each with its place, its hash, the values of its slots,
-    whether these are open to change, and the number of words in the text; other columns are kept."""
+    whether these are open to change, and the number of words in the text; other columns are kept.
+
+    A cut has the length of items that are one window (0 for others), the words of
+    a window and the step between windows.
+    """
     rest = [c for c in texts.columns if c != "text"]
     is_slot = lambda word: word < _AFTER
-    open_slots = F.coalesce(F.size("slots"), F.lit(0)) <= WINDOW - LITERALS
-    words = (texts.withColumn("_words", _words(F.col("text"))).where(F.size("_words") >= WINDOW)
+    words = (texts.withColumn("_words", _words(F.col("text"))).where(F.size("_words") > 0)
              .withColumn("_template", F.transform("_words", lambda word: F.xxhash64(
                  F.when(is_slot(word), F.substring(word, 1, 1)).otherwise(word))))
              .withColumn("_filled", F.exists("_words", is_slot)))
-    window = F.transform(F.sequence(F.lit(0), F.size("_words") - WINDOW, F.lit(step)), lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.slice("_template", i + 1, F.lit(WINDOW))).alias("hash"),
-        F.when(F.col("_filled"), F.filter(F.slice("_words", i + 1, F.lit(WINDOW)), is_slot)).alias("slots")))
-    return words.select(*rest, F.size("_words").alias("words"), F.explode(window).alias("w")).select(
-        *rest, "words", "w.*").withColumn("open", open_slots).withColumn(
-        "hash", F.when(F.col("open"), F.col("hash")).otherwise(F.xxhash64("hash", "slots")))
+
+    def windows(whole: Column, width: Column, step: int) -> Column:
+        places = F.sequence(F.lit(0), F.greatest(F.size("_words") - width, F.lit(0)), F.lit(step))
+        return F.when(F.size("_words") >= width, F.transform(places, lambda i: F.struct(
+            i.alias("at"), whole.alias("whole"), width.alias("width"), F.xxhash64(F.slice("_template", i + 1, width)).alias("hash"),
+            F.when(F.col("_filled"), F.filter(F.slice("_words", i + 1, width), is_slot)).alias("slots")))).otherwise(F.array())
+
+    found = words.select(*rest, F.size("_words").alias("words"), F.explode(F.concat(*(windows(*cut) for cut in cuts))).alias("w"))
+    return (found.select(*rest, "words", "w.*")
+            .withColumn("open", F.coalesce(F.size("slots"), F.lit(0)) <= F.col("width") - LITERALS).drop("width")
+            .withColumn("hash", F.when(F.col("open"), F.col("hash")).otherwise(F.xxhash64("hash", "slots"))))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -83,13 +91,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     ``same_values`` is false if the item's numbers, names or units were changed wherever it occurs.
     """
-    items = _windows(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).distinct(), 1)
+    size = F.size("_words")
+    short = size < WINDOW + STRIDE - 1
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).distinct()
+    # Inside a sentence, the capital that an item begins with makes its first word a name.
+    items = items.withColumn("text", F.explode(F.array("text", F.concat(F.lit("; "), "text"))))
+    items = _windows(items, (F.when(short, size).otherwise(0), F.when(short, size).otherwise(WINDOW), 1)).distinct()
+    lengths = [row.whole for row in items.where("whole > 0").select("whole").distinct().collect()]
     n_open = items.where("open").groupBy("item", "words").agg(F.count_distinct("at").alias("n_open"))
     items = items.join(n_open, ["item", "words"], "left").select(
         "item", F.col("words").alias("item_words"), F.coalesce("n_open", F.lit(0)).alias("n_open"), F.col("at").alias("item_at"),
-        "hash", F.col("slots").alias("item_slots"))
+        "hash", "whole", F.col("slots").alias("item_slots"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    met = _windows(texts.withColumn("key", F.xxhash64("id", "text")), STRIDE).join(items, "hash")
+    cuts = [(0, WINDOW, STRIDE), *((n, n, 1) for n in sorted(lengths))]
+    met = _windows(texts.withColumn("key", F.xxhash64("id", "text")), *((F.lit(n), F.lit(width), step) for n, width, step in cuts))
+    met = met.join(items, ["hash", "whole"])
     values = F.transform(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda pair: pair)
     shift = (F.col("at") - F.col("item_at")) / F.col("item_words")
     occurrence = lambda kind, place: F.struct(F.lit(kind).alias("kind"), place.cast("long").alias("place"))
@@ -100,7 +116,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         F.count_distinct("item_at").alias("n"), F.count_distinct(F.when(F.col("open"), F.col("item_at"))).alias("met_open"),
         F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
     # Each window met stands for STRIDE places of the item.  One alone may be a common phrase, unless a copy has no second.
-    places = F.col("item_words") - WINDOW + 1
+    places = F.greatest(F.col("item_words") - WINDOW + 1, F.lit(1))
     part = lambda met, of: F.coalesce((100 * STRIDE * F.col(met) / F.nullif(of, F.lit(0))).cast("int"), F.lit(0))
     share = F.least(F.lit(100), F.greatest(part("n", places), part("met_open", F.col("n_open"))))
     enough = (F.col("n") >= F.least(F.lit(2), F.floor(places / STRIDE))) & ((share >= coverage) | (F.col("n") >= PASSAGE))

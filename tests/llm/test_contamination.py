@@ -50,6 +50,15 @@ def test_many_values(spark):
         assert found_in(spark, item, [f"{words(n)} {item} {words(9)}" for n in range(20, 24)] + [words(99)]) == {0, 1, 2, 3}, item
 
 
+def test_short_items(spark):
+    items = [words(n) + "." for n in (3, 7, 8, 9, 10, 11, 14)] + ["What is 3 plus 4?"]
+    docs = [(10 * i + n, f"{words(20 + n)} {item} {words(9)}") for i, item in enumerate(items) for n in range(4)]
+    docs += [(100, "So what is 5 plus 6? " + words(20)), (101, items[0])]
+    found = contamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(10 * i + n, i) for i in range(len(items)) for n in range(4)} | {(101, 0)}
+
+
 def test_empty_tables(spark):
     none, one = (spark.createDataFrame(rows, "doc_id long, item_id long, text string") for rows in ([], [(1, 1, QUESTION)]))
     assert contamination.find_leaks(none, one).collect() == [] == contamination.find_leaks(one, none).collect()
