@@ -46,7 +46,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return _unpacked(near_copies.groups(_packed(docs)).where("kept"), docs.columns)
+    return _unpacked(near_copies.representatives(_packed(docs)), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

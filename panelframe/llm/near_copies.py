@@ -20,7 +20,8 @@ share enough.  A group is all documents that links connect.
 
 A document of fewer than five words is one shingle, all its words.  Null and
 empty texts have none and are linked with nothing.  Rows that repeat an id are
-one document to :func:`groups`: they get the same group.  Added columns replace
+one document to :func:`groups`: they get the same group, and the same ``kept`` if
+their texts are equal too; :func:`representatives` leaves one row of them.  Added columns replace
 columns of the same names.
 """
 
@@ -232,27 +233,44 @@ def linked(docs: DataFrame, sketches: DataFrame, percent: int, text_col: str = "
                  .where("root != asked_root and (most is null or root = most or asked < node)")
                  .select(F.least("node", "asked").alias("u"), F.greatest("node", "asked").alias("v"), "label", "asked_label")
                  .mapInArrow(_alike(agree), "u long, v long").distinct())
-        found = confirmed(freeze(pairs))
-        roots = components(roots.toDF("u", "v").unionByName(found))
+        pairs = freeze(pairs)
+        if pairs.isEmpty():
+            continue
+        found = confirmed(pairs)
+        if not found.isEmpty():
+            roots = components(roots.toDF("u", "v").unionByName(found))
     return roots
 
 
-def groups(docs: DataFrame, percent: int = round(100 * SIMILARITY), id_col: str = "doc_id",
-           text_col: str = "text") -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` (the smallest id of the group) and
-    ``kept`` (whether this document stands for its group)."""
+def _members(docs: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """The group of each key: (KEY, n_shingles, component_id, kept).  ``docs`` comes from :func:`repeats.keyed`."""
     small_batches(docs.sparkSession)
-    added = ("n_shingles", "component_id", "kept")
-    docs = repeats.keyed(docs.drop(*added), id_col, text_col)
     sketch = F.arrow_udf(_sketch, "struct<n_shingles: long, set_id: long, signature: binary>")
     sketches = freeze(docs.select(repeats.KEY, F.col(id_col).alias("id"), sketch(text_col).alias("s"))
                       .select(repeats.KEY, "id", "s.*"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", F.col(repeats.KEY).alias("key")))
     sets = freeze(sketches.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("id").alias("id"), F.min(repeats.KEY).alias("node"), F.first("signature").alias("signature")))
+        first.alias("first"), F.min(repeats.KEY).alias("node"), F.first("signature").alias("signature")))
     roots = linked(docs, sets, percent, text_col)
     sets = sets.drop("signature").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = sets.groupBy("root").agg(F.min("id").alias("component_id"))
-    member = (sketches.join(sets.join(smallest, "root").select("set_id", "component_id"), "set_id", "left")
-              .select(repeats.KEY, "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-              .dropDuplicates([repeats.KEY]))
-    return docs.join(member, repeats.KEY).drop(repeats.KEY).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
+    smallest = sets.groupBy("root").agg(F.min("first").alias("smallest"))
+    return (sketches.join(sets.join(smallest, "root").select("set_id", "smallest"), "set_id", "left")
+            .select(repeats.KEY, "n_shingles", F.coalesce("smallest.id", "id").alias("component_id"),
+                    F.coalesce(F.col("smallest.key") == F.col(repeats.KEY), F.lit(True)).alias("kept"))
+            .dropDuplicates([repeats.KEY]))
+
+
+def groups(docs: DataFrame, percent: int = round(100 * SIMILARITY), id_col: str = "doc_id",
+           text_col: str = "text") -> DataFrame:
+    """Add ``n_shingles``, ``component_id`` (the smallest id of the group) and
+    ``kept`` (whether this document stands for its group)."""
+    docs = repeats.keyed(docs.drop("n_shingles", "component_id", "kept"), id_col, text_col)
+    return docs.join(_members(docs, percent, id_col, text_col), repeats.KEY).drop(repeats.KEY)
+
+
+def representatives(docs: DataFrame, percent: int = round(100 * SIMILARITY), id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
+    """One row of each group, also if ids are null or rows are repeated."""
+    docs = repeats.keyed(docs, id_col, text_col)
+    kept = _members(docs, percent, id_col, text_col).where("kept").select(repeats.KEY)
+    return docs.dropDuplicates([repeats.KEY]).join(kept, repeats.KEY, "left_semi").drop(repeats.KEY)

@@ -20,6 +20,8 @@ def test_stages(spark, tmp_path):
         40: None, 41: "", 42: "12 + 30 = 42", 50: copied, 51: copied, 52: copied + " end", 60: f"{prose(60)} {passage} {prose(60)}",
         61: f"{prose(80)} {passage} {prose(50)}", 70: f"{prose(50)} {item} {prose(50)}", 80: "word " * 30000}
     rows = [(i, text, None if i == 3 else "xx", "s", len(text or ""), "mine", None) for i, text in texts.items()]
+    unnamed = prose(100)
+    rows += [rows[5], rows[5], *[(None, unnamed, "xx", "s", len(unnamed), "mine", None)] * 3]
     spark.createDataFrame(rows, COLUMNS).repartition(4).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
 
@@ -34,6 +36,7 @@ def test_stages(spark, tmp_path):
     assert set(texts) - set(seen["language"]) == {40, 41, 42} and seen["language"][3].lang == "xx"
     assert set(seen["language"]) - set(seen["near copies"]) == {51, 52}
     cut = seen["repeated passages"]
+    assert docs.where("doc_id = 5").count() == 1 and [r.text for r in docs.where("doc_id is null").collect()] == [unnamed]
     assert passage[50:-50] not in cut[60].text + cut[61].text and cut[60].n_chars == len(cut[60].text) < len(texts[60])
     assert set(cut) - set(seen["benchmark leaks"]) == {70}
 
