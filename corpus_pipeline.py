@@ -39,8 +39,8 @@ def _unpacked(docs: DataFrame, columns: list[str], **changed: Column) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told; a missing language is filled in."""
-    found = language.identify(_packed(docs), language.learn(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    """Drop documents without a letter; a missing language is filled in, as unknown if no document has one."""
+    found = language.identify(_packed(docs), language.learn(docs)).where(F.col("text").rlike(r"\p{L}"))
     return _unpacked(found, docs.columns, lang=F.coalesce("_rest.lang", "lang_pred"))
 
 

@@ -44,6 +44,12 @@ def test_stages(spark, tmp_path):
     assert set(tokens) == set(seen["benchmark leaks"]) and min(tokens[i] for i in range(30)) > 60
 
 
+def test_no_language_given(spark, tmp_path):
+    rows = [(i, text, None, "s", 1, "mine", None) for i, text in enumerate(["some words", "été", "1 + 2", "", None])]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path)).collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(0, "und"), (1, "und")}
+
+
 def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], COLUMNS)
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
