@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelframe.llm import (bpe, chat, contamination, language, line_rules, near_copies, quality_model, seed_extend, suffix_index,
-                            url_rules)
+from panelframe.llm import (alignment, bpe, chat, contamination, language, line_rules, manifest, near_copies, packing, quality_model, seed_extend,
+                            suffix_index, url_rules)
 from panelframe.llm.sampling import sample_labels
 
 
@@ -102,3 +102,36 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").select("doc_id", "quality").where(~_held_out(3, 1))
     labelled = docs.join(sample_labels(labels, "doc_id", "quality", quality_model.TEXTS_PER_CLASS), "doc_id")
     return quality_model.rate(docs, quality_model.learn(labelled)).select("doc_id", "held_out", "score", "predicted")
+
+
+def _tokenizer(name: str, folder: str | None) -> bytes:
+    """The content of a tokenizer's file."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """Prove documents by a Merkle manifest and check what was received of them.
+
+    ``docs`` has the columns of documents and ``received``, the text that arrived.
+    """
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "lang", manifest.digest(*values, F.col("text")).alias("leaf"), manifest.digest(*values, F.col("received")).alias("arrived"))
+    proven = manifest.prove(leaves, "leaf").withColumn("folded_root", manifest.fold(F.col("arrived"), F.col("path")))
+    return proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    docs = alignment.align(_table(spark, folder, "documents").select("doc_id", "text"), _tokenizer("byte_bpe_50k.json", tokenizers),
+                           _tokenizer("piece_bpe_32k.model", tokenizers))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    docs = alignment.score(docs.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"))
+    return docs.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The pieces of all documents in token sequences of one length, with a checksum of their ids."""
+    pieces = packing.pack(_table(spark, folder, "documents").select("doc_id", "text"), _tokenizer("byte_bpe_50k.json", tokenizers))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
