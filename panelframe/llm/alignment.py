@@ -57,15 +57,13 @@ class Aligner:
         self.size_a, self.size_b = self.a.size.tolist(), self.b.size.tolist()
         blank = b.encode("a ")[-1:]
 
-        def faithful(word: str) -> list[int]:
-            """1 if one of the tokenizers changes the word."""
-            data = word.encode()
-            return [] if self.a.gives(a.encode(word), data) and self.b.gives(second(word), data) else [1]
+        def both(word: str) -> tuple[list[int], list[int], list[int]]:
+            """The word's ids by both tokenizers, and 1 if one of them changes the word."""
+            data, first = word.encode(), a.encode(word)
+            second = b.encode(word[1:]) if len(word) > 1 else blank * len(word)
+            return first, second, [] if self.a.gives(first, data) and self.b.gives(second, data) else [1]
 
-        def second(word: str) -> list[int]:
-            return b.encode(word[1:]) if len(word) > 1 else blank * len(word)
-
-        self.encoder = WordEncoder(a.encode, second, faithful)
+        self.encoder = WordEncoder(both, 3)
         self._forget()
 
     def _forget(self) -> None:
@@ -75,19 +73,19 @@ class Aligner:
         """The groups of a window, written as ``a1,a2|b1;a3|b2``, and its links, each as one number."""
         split, *ids = array("i", window)
         a, b = ids[:split], ids[split:]
-        written, links, i, j, ahead = [], [], 0, 0, 0
-        first_i = first_j = 0
-        while i < len(a):
-            ahead += self.size_a[a[i]]
-            i += 1
+        groups, links, left, right, ahead, others = [], [], "", "", 0, iter(b)
+        for token in a:
+            left += f",{token}"
+            ahead += self.size_a[token]
             while ahead > 0:
-                ahead -= self.size_b[b[j]]
-                j += 1
+                other = next(others)
+                right += f",{other}"
+                ahead -= self.size_b[other]
             if not ahead:
-                written.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-                links.append(a[i - 1] << 32 | b[j - 1])
-                first_i, first_j = i, j
-        return ";".join(written), links
+                groups.append(f"{left[1:]}|{right[1:]}")
+                links.append(token << 32 | other)
+                left = right = ""
+        return ";".join(groups), links
 
     def __call__(self, texts: pa.Array) -> tuple[list[int], list[int], list[str], list[np.ndarray]]:
         """For each text: tokens of both tokenizers, its groups and its links."""

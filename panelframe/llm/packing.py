@@ -181,5 +181,5 @@ def _coder(tokenizer: bytes) -> tuple[vocabularies.Vocabulary, WordEncoder]:
     if hash(tokenizer) not in _coders:
         _coders.clear()
         vocabulary = vocabularies.byte_level(tokenizer, special=True)
-        _coders[hash(tokenizer)] = vocabulary, WordEncoder(vocabulary.encode)
+        _coders[hash(tokenizer)] = vocabulary, WordEncoder(lambda word: (vocabulary.encode(word),))
     return _coders[hash(tokenizer)]

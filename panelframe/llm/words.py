@@ -68,26 +68,26 @@ def _word(key: str) -> str:
 
 
 class WordEncoder:
-    """Encodes texts by one or more tokenizers, given as functions from a word to its ids."""
+    """Encodes texts; ``encode`` gives one or more lists of ids for a word, ``lists`` of them."""
 
-    def __init__(self, *encoders: Callable[[str], Sequence[int]]):
-        self.encoders = encoders
+    def __init__(self, encode: Callable[[str], tuple[Sequence[int], ...]], lists: int = 1):
+        self.encode, self.lists = encode, lists
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers, self.characters, self.ids = Numbers(), 0, [Lists() for _ in self.encoders]
+        self.numbers, self.characters, self.ids = Numbers(), 0, [Lists() for _ in range(self.lists)]
 
     def _learn(self, keys: list[str]) -> np.ndarray:
         at, new = self.numbers(keys)
         if new:
             words = list(map(_word, new))
             self.characters += sum(map(len, words))
-            for ids, encode in zip(self.ids, self.encoders):
-                ids.extend(list(map(encode, words)))
+            for ids, found in zip(self.ids, zip(*map(self.encode, words))):
+                ids.extend(found)
         return at
 
     def __call__(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each tokenizer, the ids of all texts in one array and the number of ids of each text.
+        """For each list, the ids of all texts in one array and the number of ids of each text.
 
         Null texts have none.
         """
