@@ -19,14 +19,19 @@ def small_batches(spark: SparkSession) -> None:
 
 
 class Memory(dict):
-    """A dict that computes missing values and forgets everything once it holds ``size``."""
+    """A dict that computes missing values and forgets everything once its keys weigh ``size``.
 
-    def __init__(self, compute, size: int):
+    Each key weighs 1, or what ``weigh`` says.
+    """
+
+    def __init__(self, compute, size: int, weigh=lambda key: 1):
         super().__init__()
-        self.compute, self.size = compute, size
+        self.compute, self.size, self.weigh, self.held = compute, size, weigh, 0
 
     def __missing__(self, key):
-        if len(self) >= self.size:
+        if self.held >= self.size:
             self.clear()
+            self.held = 0
+        self.held += self.weigh(key)
         value = self[key] = self.compute(key)
         return value

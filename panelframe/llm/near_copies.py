@@ -4,15 +4,16 @@ A document is the set of its distinct shingles, five consecutive words in lower
 case.  Its signature holds the smallest values of many hash functions over the
 set; two signatures agree in about the share of shingles that two sets have in
 common.  The forest sorts all signatures several times, each time from another
-element on.  Documents next to each other in an order share the longest prefix,
-so comparing each with its nearest neighbours looks deep where many documents
-are alike and less deep where few are.
+element on.  Documents next to each other in an order share the longest prefix and
+are compared.
 
-An original with very many copies is near few of them in any order, and the copies
-may be alike only to it.  So documents that share their first elements with more
-than the nearest neighbours make a region, and regions that links do not connect
-are searched whole: first the best-linked document of each group is compared with
-all others, then whatever is still apart.
+Documents that share their first elements make a region.  An original with very many
+copies may be next to few of them, and the copies may be alike only to it.  So all
+documents of a region are compared with its centre, the one that the others agree with
+most.  Then the region is split: documents that leave the centre's prefix at the same
+element with the same value make a deeper region with a centre of its own.  So the
+depth adapts to how crowded a region is, and a document meets as many centres as it
+leaves prefixes, however many documents a region has.
 
 Documents with equal sets are taken together first.  Neighbours whose signatures
 agree well are confirmed on the full sets of shingles, and linked if the sets
@@ -31,13 +32,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelframe.llm import repeats
 from panelframe.llm.components import components
-from panelframe.llm.joins import join_counts
 from panelframe.llm.memory import Memory, small_batches
 from panelframe.session import freeze, sized_broadcast
 
@@ -47,8 +48,10 @@ WORDS = 5
 SIMILARITY = 0.8
 #: Elements of a signature, orders in the forest, and elements that neighbours share at least.
 ELEMENTS, TREES, DEPTH = 64, 16, 3
-#: Neighbours that a document is compared with in each order, before regions with more are searched.
-NEIGHBOURS = 8
+#: Rows of an order that are searched at once, unless a region ends before.
+BLOCK = 1 << 16
+#: Characters of texts whose shingles a worker remembers.
+REMEMBERED = 4_000_000
 #: Bytes of a label that name its region: the order's number and the first elements.
 HEAD = 1 + 2 * DEPTH
 
@@ -111,49 +114,82 @@ def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              .cast(pa.binary()), pa.array(np.tile(batch.column("node").to_numpy(), TREES))], ["label", "node"])
 
 
-def _neighbours(agree: int):
-    """Pairs of near rows in an order that share its first elements and agree in enough of all,
-    and the regions that have more rows than are compared here or may go on in another partition."""
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels, nodes = np.empty((0, HEAD + ELEMENTS - DEPTH), np.uint8), np.empty(0, np.int64)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            new = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-            old = len(labels)
-            labels, nodes = np.concatenate([labels, new]), np.concatenate([nodes, batch.column(1).to_numpy()])
-            found = []
-            for step in range(1, NEIGHBOURS + 1):
-                b = np.arange(max(step, old), len(labels))
-                b = b[(labels[b, :HEAD] == labels[b - step, :HEAD]).all(axis=1)]
-                b = b[_agreement(labels[b], labels[b - step]) >= agree]
-                found.append((nodes[b - step], nodes[b]))
-            a, b = map(np.concatenate, zip(*found))
-            far = np.arange(max(NEIGHBOURS + 1, old), len(labels))
-            far = far[(labels[far, :HEAD] == labels[far - NEIGHBOURS - 1, :HEAD]).all(axis=1)]
-            yield _found(np.minimum(a, b), np.maximum(a, b), labels[far if old else np.append(far, 0)])
-            labels, nodes = labels[-NEIGHBOURS - 1:], nodes[-NEIGHBOURS - 1:]
-        if len(labels):
-            yield _found(nodes[:0], nodes[:0], labels[-1:])
-
-    return pairs
-
-
 def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Elements in which labels of one region agree."""
     return DEPTH + (a[:, HEAD:] == b[:, HEAD:]).sum(axis=1)
 
 
-def _found(u: np.ndarray, v: np.ndarray, crowded: np.ndarray) -> pa.RecordBatch:
-    """Rows of pairs, then rows of regions."""
-    heads = np.zeros((len(crowded), 8), np.uint8)
-    heads[:, 8 - HEAD:] = crowded[:, :HEAD]
-    regions = np.unique(heads.view(">i8")[:, 0].astype(np.int64))
-    no_pair, no_region = pa.nulls(len(regions), pa.int64()), pa.nulls(len(u), pa.int64())
+def _centre(labels: np.ndarray) -> int:
+    """The row whose elements the others have most."""
+    at = labels[:, HEAD:] + np.arange(0, 256 * (ELEMENTS - DEPTH), 256)
+    return int(np.bincount(at.ravel())[at].sum(axis=1).argmax())
+
+
+def _regions(labels: np.ndarray) -> np.ndarray:
+    """Where the regions of sorted labels begin, and the end."""
+    return np.concatenate([[0], np.flatnonzero((labels[1:, :HEAD] != labels[:-1, :HEAD]).any(axis=1)) + 1, [len(labels)]])
+
+
+def _search(labels: np.ndarray, agree: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that agree in enough elements, among neighbours and between rows and centres.  ``labels`` are sorted."""
+    bounds = _regions(labels)
+    after = np.setdiff1d(np.arange(len(labels)), bounds)
+    found = [(after - 1, after)]
+    crowded = np.diff(bounds) > 2
+    regions = list(zip(bounds[:-1][crowded].tolist(), bounds[1:][crowded].tolist()))
+    while regions:
+        begin, end = regions.pop()
+        part = labels[begin:end]
+        centre = _centre(part)
+        found.append((np.full(len(part) - 1, begin + centre), np.delete(np.arange(begin, end), centre)))
+        # Where each row leaves the centre's prefix, and with which value; rows equal to the centre never do.
+        same = np.column_stack([part == part[centre], np.zeros(len(part), bool)])
+        left = same.argmin(axis=1)
+        value = np.column_stack([part, part[:, :1]])[np.arange(len(part)), left]
+        cuts = np.concatenate([[0], np.flatnonzero((left[1:] != left[:-1]) | (value[1:] != value[:-1])) + 1, [len(part)]])
+        deeper = (np.diff(cuts) > 2) & (left[cuts[:-1]] < part.shape[1])
+        regions += zip((begin + cuts[:-1][deeper]).tolist(), (begin + cuts[1:][deeper]).tolist())
+    u, v = map(np.concatenate, zip(*found))
+    close = np.concatenate([_agreement(labels[u[i:i + BLOCK]], labels[v[i:i + BLOCK]]) >= agree for i in range(0, len(u) + 1, BLOCK)])
+    return u[close], v[close]
+
+
+def _candidates(agree: int):
+    """Pairs (u, v) of an order's rows, and centres (u, label) of regions that may go on elsewhere."""
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels, nodes, held, size = [], [], 0, BLOCK
+        for batch in batches:
+            if batch.num_rows:
+                labels.append(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(batch.num_rows, -1))
+                nodes.append(batch.column(1).to_numpy())
+                held += batch.num_rows
+            if held >= size:
+                whole, ids = np.concatenate(labels), np.concatenate(nodes)
+                done = int(_regions(whole)[-2]) or held  # the last region may go on, but one that fills a block is cut
+                yield _found(whole[:done], ids[:done], agree)
+                labels, nodes, held = [whole[done:]], [ids[done:]], held - done
+                size = held + BLOCK
+        if held:
+            yield _found(np.concatenate(labels), np.concatenate(nodes), agree)
+
+    return candidates
+
+
+def _found(labels: np.ndarray, nodes: np.ndarray, agree: int) -> pa.RecordBatch:
+    u, v = (nodes[rows] for rows in _search(labels, agree))
+    bounds = _regions(labels)
+    centres = [a + _centre(labels[a:b]) for a, b in {(bounds[0], bounds[1]), (bounds[-2], bounds[-1])}]
     return pa.RecordBatch.from_arrays(
-        [pa.concat_arrays([pa.array(u), no_pair]), pa.concat_arrays([pa.array(v), no_pair]),
-         pa.concat_arrays([no_region, pa.array(regions)])], ["u", "v", "region"])
+        [pa.array(np.concatenate([np.minimum(u, v), nodes[centres]])),
+         pa.concat_arrays([pa.array(np.maximum(u, v)), pa.nulls(len(centres), pa.int64())]),
+         pa.concat_arrays([pa.nulls(len(u), pa.binary()), pa.array([labels[i].tobytes() for i in centres], pa.binary())])], ["u", "v", "label"])
+
+
+def _choose(centres: pd.DataFrame) -> pd.DataFrame:
+    """The centre of the centres that parts of one region have."""
+    labels = np.frombuffer(b"".join(centres["label"]), np.uint8).reshape(len(centres), -1)
+    return centres.iloc[[_centre(labels)]]
 
 
 def _alike(agree: int):
@@ -173,7 +209,7 @@ def _confirm(percent: int):
     """Pairs whose full sets have at least ``percent`` of their shingles in common."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = Memory(shingles, 2000)
+        sets = Memory(shingles, REMEMBERED, len)
         for batch in batches:
             linked = []
             for a, b in zip(batch.column("text_u").to_pylist(), batch.column("text_v").to_pylist()):
@@ -185,20 +221,6 @@ def _confirm(percent: int):
     return confirm
 
 
-def _best_linked(members: DataFrame, found: DataFrame) -> DataFrame:
-    """The document with most links of each group in a region."""
-    linked = found.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count("*").alias("n"))
-    best = join_counts(members, linked, ["node"]).groupBy("region", "root").agg(F.max(F.struct("n", "node", "label")).alias("best"))
-    return best.select("region", "root", "best.node", "best.label", F.lit(None).cast("long").alias("most"))
-
-
-def _outside(members: DataFrame, found: DataFrame) -> DataFrame:
-    """All documents outside the largest group of their region, which is ``most``."""
-    sizes = members.groupBy("region", "root").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("region").agg(F.max(F.struct("n", "root")).alias("largest")).select("region", F.col("largest.root").alias("most"))
-    return join_counts(members, largest, ["region"]).where("root != most").select("region", "root", "node", "label", "most")
-
-
 def linked(docs: DataFrame, sketches: DataFrame, percent: int, text_col: str = "text") -> DataFrame:
     """Documents of different sets that confirmed links connect: (node, root), as keys of rows.
 
@@ -209,37 +231,20 @@ def linked(docs: DataFrame, sketches: DataFrame, percent: int, text_col: str = "
     agree = int(ELEMENTS * share - 4.2 * (ELEMENTS * share * (1 - share)) ** 0.5)
     texts = docs.select(repeats.KEY, F.col(text_col).alias("text"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return freeze(pairs.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
-                      .mapInArrow(_confirm(percent), "u long, v long"))
-
     orders = sketches.select("node", "signature").mapInArrow(_orders, "label binary, node long")
     near = freeze(orders.repartitionByRange("label", "node").sortWithinPartitions("label", "node")
-                  .mapInArrow(_neighbours(agree), "u long, v long, region long").distinct())
-    found = confirmed(near.where("region is null").select("u", "v"))
-    roots = components(found)
-
-    region = F.conv(F.hex(F.substring("label", 1, HEAD)), 16, 10).cast("long")
-    crowded = sized_broadcast(near.where("region is not null").select("region"))
-    crowded = freeze(orders.withColumn("region", region).join(crowded, "region"))
-    for choose in (_best_linked, _outside):
-        members = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        apart = members.groupBy("region").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("region")
-        members = freeze(join_counts(members, apart, ["region"]))
-        if members.isEmpty():
-            break
-        asked = choose(members, found).toDF("region", "asked_root", "asked", "asked_label", "most")
-        pairs = (join_counts(members, asked, ["region"])
-                 .where("root != asked_root and (most is null or root = most or asked < node)")
-                 .select(F.least("node", "asked").alias("u"), F.greatest("node", "asked").alias("v"), "label", "asked_label")
-                 .mapInArrow(_alike(agree), "u long, v long").distinct())
-        pairs = freeze(pairs)
-        if pairs.isEmpty():
-            continue
-        found = confirmed(pairs)
-        if not found.isEmpty():
-            roots = components(roots.toDF("u", "v").unionByName(found))
-    return roots
+                  .mapInArrow(_candidates(agree), "u long, v long, label binary"))
+    # Regions that are spread over several tasks or blocks are compared with one centre as well.
+    region = F.substring("label", 1, HEAD)
+    centres = near.where("v is null").select(region.alias("region"), F.col("u").alias("centre"), "label").distinct()
+    spread = centres.groupBy("region").agg(F.count("*").alias("n")).where("n > 1").select("region")
+    chosen = centres.join(spread, "region").groupBy("region").applyInPandas(_choose, "region binary, centre long, label binary")
+    far = (orders.withColumn("region", region).join(sized_broadcast(chosen.withColumnRenamed("label", "asked_label")), "region")
+           .where("node != centre").select(F.least("node", "centre").alias("u"), F.greatest("node", "centre").alias("v"), "label", "asked_label")
+           .mapInArrow(_alike(agree), "u long, v long"))
+    pairs = near.where("v is not null").select("u", "v").unionByName(far).distinct()
+    return components(pairs.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
+                      .mapInArrow(_confirm(percent), "u long, v long"))
 
 
 def _members(docs: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from panelframe.llm import near_copies
 from panelframe.llm.components import components
 
@@ -84,3 +87,30 @@ def test_components(spark):
     path = [(i, i + 1) for i in range(0, 40)] + [(50, 51), (51, 50), (60, 60)]
     rows = components(spark.createDataFrame(path, "u long, v long")).collect()
     assert {r.node: r.root for r in rows} == {**{i: 0 for i in range(41)}, 50: 50, 51: 50}
+
+
+def test_one_region_over_many_blocks(spark, monkeypatch):
+    # The same kind of copies, with a block smaller than their region.
+    monkeypatch.setattr(near_copies, "BLOCK", 50)
+    signatures = np.random.default_rng(1).integers(0, 2**16, (1, near_copies.ELEMENTS), dtype=np.uint16).repeat(400, axis=0)
+    rng = np.random.default_rng(2)
+    for row in signatures[1:]:
+        row[rng.choice(near_copies.ELEMENTS, 9, replace=False)] = rng.integers(0, 2**16, 9)
+    batch = pa.RecordBatch.from_arrays([pa.array([s.tobytes() for s in signatures]), pa.array(np.arange(400))], ["signature", "node"])
+    labels = pa.Table.from_batches(near_copies._orders([batch])).sort_by("label").to_batches(max_chunksize=20)
+    rows = pa.Table.from_batches(near_copies._candidates(50)(labels)).to_pylist()
+    compared = {(r["u"], r["v"]) for r in rows if r["v"] is not None}
+    assert len(compared) < 400 * 40
+    centres = [r["u"] for r in rows if r["v"] is None]
+    assert len(centres) > 16 and 0 in centres
+
+
+def test_candidates_grow_with_the_documents():
+    # Made-up signatures that agree in about half of their elements: crowded regions without a near copy.
+    rng, found = np.random.default_rng(3), []
+    for size in (400, 800, 1600):
+        signatures = np.where(rng.random((size, near_copies.ELEMENTS)) < 0.72, np.uint16(7), rng.integers(0, 2**16, (size, near_copies.ELEMENTS), dtype=np.uint16))
+        batch = pa.RecordBatch.from_arrays([pa.array([s.tobytes() for s in signatures]), pa.array(np.arange(size))], ["signature", "node"])
+        labels = pa.Table.from_batches(near_copies._orders([batch])).sort_by("label").to_batches()
+        found.append(sum(r.num_rows for r in near_copies._candidates(0)(labels)))
+    assert found[2] < 5 * found[0] and found[2] < 1600 * 16 * 8
