@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelframe.functions.columns import col, inline_rows, nan_to_null, spending_status, value_text
+from panelframe.functions.columns import col, double_text, inline_rows, nan_to_null, spending_status, value_text
 from panelframe.operators.stats import exact_quantiles, long_values
 from panelframe.spec import DEFAULT_SPEC, PanelSpec, short_name
 
@@ -26,6 +26,8 @@ NUMBER_KINDS = ("USD", "Number", "Numeric", "Numerical")
 MAX_BINS = 10_000
 # Points of a density curve.
 DENSITY_POINTS = 200
+# Bandwidths from a value to the furthest point that it adds to; there its share is below 1e-17.
+DENSITY_REACH = 9.0
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
@@ -87,11 +89,27 @@ def uninformative_columns(df: DataFrame) -> DataFrame:
 
 def value_counts(df: DataFrame, exclude=("Date", "ingested_at")) -> DataFrame:
     """Frequency of every value of every column (except ``exclude``), values
-    compared as text; null is its own value."""
-    cols = [(c, t) for c, t in df.dtypes if c not in exclude]
-    long = df.select(inline_rows(("column_name", "value"),
-                                 [(F.lit(c), value_text(col(c), t)) for c, t in cols]))
-    return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    compared as text; null is its own value.
+
+    Numbers are counted as numbers, and only each distinct one is written as
+    text.  Equal doubles have equal text, except that -0.0 is apart from 0.0.
+    """
+    whole, number, text = (F.lit(None).cast(t) for t in ("bigint", "double", "string"))
+    rows = []
+    for c, t in df.dtypes:
+        if c in exclude:
+            continue
+        if t in ("tinyint", "smallint", "int", "bigint"):
+            rows.append((F.lit(c), col(c).cast("bigint"), number, F.lit(False), text))
+        elif t == "double":
+            below_zero = F.coalesce((col(c) == 0) & (F.atan2(col(c), F.lit(-1.0)) < 0), F.lit(False))
+            rows.append((F.lit(c), whole, col(c), below_zero, text))
+        else:
+            rows.append((F.lit(c), whole, number, F.lit(False), value_text(col(c), t)))
+    names = ("column_name", "whole", "number", "below_zero", "text")
+    counts = df.select(inline_rows(names, rows)).groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
+    written = F.when(col("below_zero"), "-0.0").otherwise(double_text(col("number")))
+    return counts.select("column_name", F.coalesce(col("text"), col("whole").cast("string"), written).alias("value"), "n")
 
 
 def date_range(typed: DataFrame, entity: str = "CountryCode", date: str = "Date") -> DataFrame:
@@ -326,9 +344,10 @@ def density_curve(clean: DataFrame, columns: list[str], layout=None,
     points from min to max, bandwidth std*n^(-1/5), scaled to the histogram's
     area (times n and the bin width).  Constant or empty columns give no rows.
 
-    Values first collapse to distinct (value, count) pairs; one aggregate then
-    sums the weighted kernel at every grid point, so no value is paired with
-    the grid in a shuffled table.
+    Values first collapse to distinct (value, count) pairs.  Each adds only to the
+    points within ``DENSITY_REACH`` bandwidths, beyond which its share is below the
+    precision of a double.  The bandwidth shrinks as rows grow, and the work for a
+    value with it.
     """
     spark = clean.sparkSession
     layout = layout if layout is not None else histogram_layout(clean, columns)
@@ -347,17 +366,20 @@ def density_curve(clean: DataFrame, columns: list[str], layout=None,
               .groupBy("column_name", col("value").alias("v"))
               .agg(F.count(F.lit(1)).alias("w"))
               .select("column_name", "v", "w", bw.alias("bw"), lo.alias("lo"), step.alias("step")))
-    sums = counts.groupBy("column_name").agg(*[
-        F.sum(col("w") * F.exp(F.pow((col("lo") + F.lit(float(i)) * col("step") - col("v"))
-                                     / col("bw"), 2) * -0.5)).alias(f"_d{i}")
-        for i in range(points)])
-    scale = lookup(lambda h: h["width"] / (h["std"] * h["n"] ** (-1 / 5) * math.sqrt(2 * math.pi)))
+    offset, reach = (col("v") - col("lo")) / col("step"), DENSITY_REACH * col("bw") / col("step")
+    near = F.sequence(F.greatest(F.ceil(offset - reach), F.lit(0)).cast("int"), F.least(F.floor(offset + reach), F.lit(points - 1)).cast("int"))
+    # Steps wider than the reach leave values without a point.
+    near = F.when(F.ceil(offset - reach) <= F.floor(offset + reach), near)
+    kernel = F.exp(F.pow((col("lo") + col("point") * col("step") - col("v")) / col("bw"), 2) * -0.5)
+    sums = (counts.select("*", F.explode(near).alias("point"))
+            .groupBy("column_name", "point").agg(F.sum(col("w") * kernel).alias("sum")))
+    scale = lookup(lambda h: h["width"] / (h["std"] * h["n"] ** (-1 / 5) * math.sqrt(2 * math.pi)))[col("column_name")]
     hi = lookup(lambda h: h["hi"])[col("column_name")]
-    out = sums.select("column_name", inline_rows(
-        ("point", "x", "density"),
-        [(F.lit(i), hi if i == points - 1 else lo + F.lit(float(i)) * step,
-          col(f"_d{i}") * scale[col("column_name")]) for i in range(points)]))
-    return out
+    grid = (spark.range(1).select(F.explode(F.array(*[F.lit(h["column"]) for h in layout])).alias("column_name"))
+            .select("column_name", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")))
+    return grid.join(sums, ["column_name", "point"], "left").select(
+        "column_name", "point", F.when(col("point") == points - 1, hi).otherwise(lo + col("point") * step).alias("x"),
+        (F.coalesce("sum", F.lit(0.0)) * scale).alias("density"))
 
 
 def profile_by_dictionary(clean: DataFrame, kinds: DataFrame) -> DataFrame:

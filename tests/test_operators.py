@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +121,20 @@ def test_exact_quantiles_match_numpy_under_skew(spark):
     assert (r.q0, r.q1, r.q2) == (1.75, 2.5, 4.75)
 
 
+def test_exact_quantiles_between_bounds(spark):
+    # Groups above and below the size that is sketched, with heavy repeats and a null group.
+    rng = np.random.default_rng(8)
+    groups = {"skewed": np.exp(rng.normal(size=30_000) * 3), "few": rng.integers(0, 3, 20_000).astype(float),
+              "spike": np.where(rng.random(15_000) < 0.6, 7.0, rng.normal(size=15_000)), None: rng.normal(size=12_000), "small": rng.normal(size=99)}
+    df = spark.createDataFrame(pd.DataFrame([(g, v) for g, values in groups.items() for v in values], columns=["g", "v"]),
+                               "g string, v double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.999, 1.0]
+    rows = exact_quantiles(df, ["g"], "v", probs, partitions=6).collect()
+    assert {r.g for r in rows} == set(groups)
+    for r in rows:
+        assert r.n == len(groups[r.g]) and np.array_equal(r[2:], np.quantile(groups[r.g], probs)), r.g
+
+
 def test_mode_tie_goes_to_smallest(spark):
     df = spark.createDataFrame([("g", "b"), ("g", "a"), ("g", None)], "k string, v string")
     assert group_mode(df, ["k"], "v").first()["mode"] == "a"
