@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelframe.functions.columns import col, double_text, inline_rows, nan_to_null, spending_status, value_text
 from panelframe.operators.stats import exact_quantiles, long_values
+from panelframe.sources.panel import union_all
 from panelframe.spec import DEFAULT_SPEC, PanelSpec, short_name
 
 # Dictionary kinds that get level counts, and kinds that get a histogram.
@@ -94,22 +95,24 @@ def value_counts(df: DataFrame, exclude=("Date", "ingested_at")) -> DataFrame:
     Numbers are counted as numbers, and only each distinct one is written as
     text.  Equal doubles have equal text, except that -0.0 is apart from 0.0.
     """
-    whole, number, text = (F.lit(None).cast(t) for t in ("bigint", "double", "string"))
-    rows = []
-    for c, t in df.dtypes:
-        if c in exclude:
-            continue
-        if t in ("tinyint", "smallint", "int", "bigint"):
-            rows.append((F.lit(c), col(c).cast("bigint"), number, F.lit(False), text))
-        elif t == "double":
-            below_zero = F.coalesce((col(c) == 0) & (F.atan2(col(c), F.lit(-1.0)) < 0), F.lit(False))
-            rows.append((F.lit(c), whole, col(c), below_zero, text))
-        else:
-            rows.append((F.lit(c), whole, number, F.lit(False), value_text(col(c), t)))
-    names = ("column_name", "whole", "number", "below_zero", "text")
-    counts = df.select(inline_rows(names, rows)).groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
-    written = F.when(col("below_zero"), "-0.0").otherwise(double_text(col("number")))
-    return counts.select("column_name", F.coalesce(col("text"), col("whole").cast("string"), written).alias("value"), "n")
+    types = {c: t for c, t in df.dtypes if c not in exclude}
+    whole = [c for c, t in types.items() if t in ("tinyint", "smallint", "int", "bigint")]
+    doubles = [c for c, t in types.items() if t == "double"]
+    others = [c for c in types if c not in whole and c not in doubles]
+
+    def counted(long: DataFrame, value) -> DataFrame:
+        return long.groupBy(*long.columns).agg(F.count(F.lit(1)).alias("n")).select("column_name", value.alias("value"), "n")
+
+    parts = []
+    if whole:
+        parts.append(counted(long_values(df, [], whole, "bigint"), col("value").cast("string")))
+    if others:
+        parts.append(counted(long_values(df.select(*[value_text(col(c), types[c]).alias(c) for c in others]), [], others, "string"), col("value")))
+    if doubles:
+        below_zero = lambda c: F.coalesce((c == 0) & (F.atan2(c, F.lit(-1.0)) < 0), F.lit(False))
+        signed = df.select(inline_rows(("column_name", "number", "below_zero"), [(F.lit(c), col(c), below_zero(col(c))) for c in doubles]))
+        parts.append(counted(signed, F.when(col("below_zero"), "-0.0").otherwise(double_text(col("number")))))
+    return union_all(parts)
 
 
 def date_range(typed: DataFrame, entity: str = "CountryCode", date: str = "Date") -> DataFrame:

@@ -176,5 +176,5 @@ def long_values(df: DataFrame, ids, columns, value_type: str = "double",
                 name: str = "column_name", value: str = "value") -> DataFrame:
     """Wide to long over ``columns``: ``ids..., column_name, value`` with the
     values cast to ``value_type``."""
-    return df.select(*[col(i) for i in ids], F.inline(F.array(*[
-        F.struct(F.lit(c).alias(name), col(c).cast(value_type).alias(value)) for c in columns])))
+    cast = df.select(*[col(i) for i in ids], *[col(c).cast(value_type).alias(c) for c in columns])
+    return cast.unpivot([col(i) for i in ids], [col(c) for c in columns], name, value)
