@@ -4,12 +4,13 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelframe.operators import audit, clean as cleaning
 from panelframe.operators import features, impute, models, profile, reports, rollup
 from panelframe.plans import model_jobs
+from panelframe.sources.csv import scan_cells, scan_csv
 from panelframe.sources.panel import type_panel
 from tests.test_operators import raw_rows
 
@@ -100,18 +101,31 @@ def test_polynomial_and_log_fits_recover_planted_curves(spark):
     assert models.fit_and_score(log_y, log_y, ["x"], "l", log_target=True).first().MSE == pytest.approx(0, abs=1e-9)
 
 
-def test_elastic_net_matches_the_closed_form(spark):
+def test_elastic_net_from_moments(spark):
+    # Made-up rows of 9 countries; one feature is as large as a population, one is constant.
     rng = np.random.default_rng(1)
-    x = rng.normal(size=500) * 3
-    y = 0.8 * x + rng.normal(size=500)
-    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(
-        spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, target double"))
-    for alpha, rho in ((0.5, 0.3), (2.0, 0.9)):
-        fit = LinearRegression(labelCol="target", solver="normal", standardization=False,
-                               **models.elastic_net_params(alpha, rho, y.std())).fit(rows)
-        covariance = np.cov(x, y, ddof=0)[0, 1]
-        expected = np.sign(covariance) * max(abs(covariance) - alpha * rho, 0) / (x.var() + alpha * (1 - rho))
-        assert fit.coefficients[0] == pytest.approx(expected, rel=0.01)
+    x = np.column_stack([rng.normal(size=900) * 3, rng.normal(size=900) * 1e8 + 5e8, rng.random(900), np.full(900, 2.0)])
+    x[:, 2] += 0.3 * x[:, 0]
+    y = 0.8 * x[:, 0] + 2e-9 * x[:, 1] + rng.normal(size=900)
+    names = ["a", "b", "c", "d"]
+    rows = spark.createDataFrame([(f"C{i % 9}", *map(float, r), float(t)) for i, (r, t) in enumerate(zip(x, y))],
+                                 "CountryCode string, a double, b double, c double, d double, target double").repartition(4)
+    parts = models.fold_moments(rows.withColumn("fold", F.expr("int(substring(CountryCode, 2)) % 3")), [*names, "target"])
+    fold = np.arange(900) % 9 % 3
+    for alpha, rho in ((0.5, 0.3), (2.0, 0.9), (1e-4, 0.5)):
+        weights, intercept = models.elastic_net(parts[0] + parts[1], alpha, rho)
+        fit = fold != 2
+        error = y[fit] - x[fit] @ weights - intercept
+        assert error.mean() == pytest.approx(0, abs=1e-7)
+        # At the minimum, each slope of the error equals that of the penalty.
+        slope = (x[fit] - x[fit].mean(axis=0)).T @ error / fit.sum() - alpha * (1 - rho) * weights
+        scale = np.maximum(x[fit].std(axis=0), 1)
+        assert np.allclose(slope[weights != 0] / scale[weights != 0], (alpha * rho * np.sign(weights) / scale)[weights != 0], atol=1e-7)
+        assert (np.abs(slope[weights == 0]) <= alpha * rho + 1e-6).all() and weights[3] == 0
+        held = y[~fit] - x[~fit] @ weights - intercept
+        assert parts[2].mse(weights, intercept) == pytest.approx((held**2).mean())
+    best = models.search_elastic_net(rows, rows, names, alphas=(1e-4, 5.0)).first()
+    assert (best.alpha, best.n_train, best.n_test) == (1e-4, 900, 900) and best.MSE == pytest.approx(1, rel=0.15)
 
 
 def test_cross_validation_needs_an_entity_for_each_fold(spark):
@@ -136,3 +150,18 @@ def test_stored_model_predicts_like_the_fitted_one(spark, data_dir):
     error = {split: part["actual"] - part["predicted"] for split, part in rows.groupby("split")}
     assert error["train"].sum() == pytest.approx(0, abs=1e-4)
     assert (error["test"]**2).mean() == pytest.approx(model_jobs.fit_linear(spark, folder).first().MSE)
+
+
+def test_csv_files_with_different_headers(spark, tmp_path):
+    (tmp_path / "b c").mkdir()
+    for name, text in {"1.csv": "x,y\n1,a\n2,\n", "b c/2.csv": 'y,"z,1",x\n"q ""r""",7,3\n', "3.csv": 'x,"new\nline",y\n4,,b\n', "4.csv": "x,y\n"}.items():
+        (tmp_path / name).write_text(text)
+    schema = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("y", T.StringType())])
+    rows = scan_csv(spark, f"{tmp_path}/*", schema, multi_line=True).collect()
+    assert sorted(map(tuple, rows)) == [(1, "a"), (2, None), (3, 'q "r"'), (4, "b")]
+    for run, text in ((1, "a,b\n,\n1.5,\n"), (2, '"b, ""c""",A .x[,a\n7,8,9\n')):
+        (tmp_path / "runs" / f"run={run}").mkdir(parents=True)
+        (tmp_path / "runs" / f"run={run}" / "scores.csv").write_text(text)
+    cells = scan_cells(spark, str(tmp_path / "runs"), "run bigint").select("run", "record", "header", "text").collect()
+    assert sorted(map(tuple, cells), key=str) == sorted(
+        [(1, 0, "a", None), (1, 0, "b", None), (1, 1, "a", "1.5"), (1, 1, "b", None), (2, 0, 'b, "c"', "7"), (2, 0, "A .x[", "8"), (2, 0, "a", "9")], key=str)

@@ -256,6 +256,7 @@ def test_row_index_dense(spark):
 def test_nearest_match_brute_force(spark, monkeypatch):
     from panelframe.operators import neighbours
     monkeypatch.setattr(neighbours, "LEAF_ROWS", 20)
+    monkeypatch.setattr(neighbours, "ASKING_ROWS", 7)
     x = np.random.default_rng(3).random((400, 3)).round(2)
     x[:60], x[60:90, 1:] = x[0], 0.5  # a block of equal points, and a line of points
     df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "id long, x array<double>")
