@@ -4,7 +4,9 @@ A message is a list of typed parts.  Text parts are written out; image, audio an
 document parts become placeholders in their order, and their references are
 listed with the number of tokens that each placeholder expands to.  Every turn
 stands between marks.  Control strings inside texts are escaped, so that only the
-template's own marks count, and :func:`plain` restores them exactly.
+template's own marks count, and :func:`plain` restores them exactly.  Text parts that
+follow each other are one text, so no control string can hide between them.  Parts of
+an unknown kind are written as ``<|attachment|>``.
 
 The result keeps the pieces of a conversation in order, each with a flag that
 says whether it is learned: the texts of assistants are, marks and all else are
@@ -51,9 +53,14 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("long").alias("units")))
 
 
-def _written(part: Column) -> Column:
-    return F.when(part["kind"] == "text", escaped(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), F.regexp_replace(F.coalesce(part["kind"], F.lit("")), r"[|>\s]", "_"), F.lit("|>")))
+def _body(parts: Column) -> Column:
+    """The parts written out in order; a text is escaped when the next placeholder or the end closes it."""
+    placeholder = lambda part: F.concat(F.lit("<|"), F.when(part["kind"].isin(*UNITS_PER_TOKEN), part["kind"]).otherwise("attachment"), F.lit("|>"))
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    add = lambda body, part: F.when(part["kind"].eqNullSafe("text"), F.struct(
+        body["done"].alias("done"), F.concat(body["text"], F.coalesce(part["text"], F.lit(""))).alias("text"))).otherwise(F.struct(
+            F.concat(body["done"], escaped(body["text"]), placeholder(part)).alias("done"), F.lit("").alias("text")))
+    return F.aggregate(parts, start, add, lambda body: F.concat(body["done"], escaped(body["text"])))
 
 
 def _tokens(part: Column) -> Column:
@@ -71,7 +78,7 @@ def format_conversations(messages: DataFrame, conv_col: str = "conv_id", turn_co
     parts = F.filter(F.coalesce(F.col(parts_col), F.array().cast(f"array<{PART}>")), lambda part: part.isNotNull())
     turns = messages.select(
         F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), F.coalesce(F.col(role_col), F.lit("")).alias("role"),
-        F.array_join(F.transform(parts, _written), "").alias("body"),
+        _body(parts).alias("body"),
         F.transform(F.filter(parts, lambda part: ~part["kind"].eqNullSafe("text")),
                     lambda part: F.struct(part["kind"].alias("kind"), part["ref"].alias("ref"), _tokens(part).alias("tokens"))).alias("attached"))
     whole = turns.groupBy("conv").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "body", "attached"))).alias("turns"))

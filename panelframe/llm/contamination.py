@@ -1,13 +1,15 @@
 """Benchmark decontamination by templates.
 
 A question that was copied with other numbers, names or units is still leaked.
-So texts are first brought to a template: numbers, names (capitalised words
-inside a sentence) and units after a number become typed placeholders, the rest
+So texts are first brought to a template: numbers, names (capitalised words) and units after a number become typed placeholders, the rest
 is lower-cased and stripped of punctuation.  Windows of template words are hashed
 and joined: all windows of a benchmark item, and every ``STRIDE``-th of a
 document, which is enough to meet any shared passage of ``WINDOW + STRIDE - 1``
 words.  An item with fewer words is one window, looked for at every place.
 
+A capital at the begin of a sentence may be a name's or not.  Documents are read as if
+it were one.  Items are read both ways, so they also meet copies in lower case.
+
 Windows with few literal words fit many texts.  They are joined on the values of
 their slots as well, so they meet copies only, and the item's other windows alone
 can be covered enough too.
@@ -48,27 +50,33 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t lb lbs oz ml l s sec secs min mins h
 #: Marks before the values of slots, the sign that joins the parts of a number, and the first sign after them.
 _NUMBER, _NAME, _UNIT, _JOINT, _AFTER = "\x01", "\x02", "\x03", "\x04", "\x05"
 
+#: Before a capital inside a sentence.
+_INSIDE = r"(?<=[\p{Ll},;] .)"
+
 
-def _words(text: Column) -> Column:
-    """Words in lower case without punctuation; values that fill a slot begin with its mark."""
+def _words(text: Column, name_before: str = r"(?<![\p{L}\p{N}].)") -> Column:
+    """Words in lower case without punctuation; values that fill a slot begin with its mark.
+
+    ``name_before`` is what stands before a capital that makes a name.
+    """
     text = F.regexp_replace(text, r"[\x01-\x04]", " ")
     text = F.regexp_replace(text, r"(?<=\p{N})[.,:/](?=\p{N})", _JOINT)
     text = F.regexp_replace(text, r"\p{N}(?<![\p{L}\p{N}\x04].)", f"{_NUMBER}$0")
-    text = F.lower(F.regexp_replace(text, r"\p{Lu}(?=\p{Ll})(?<=[\p{Ll},;] .)", f"{_NAME}$0"))
+    text = F.lower(F.regexp_replace(text, rf"\p{{Lu}}(?=\p{{Ll}}){name_before}", f"{_NAME}$0"))
     text = F.regexp_replace(text, rf"(\x01[\p{{N}}\x04]+) ?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {_UNIT}$2")
     return F.array_remove(F.split(text, r"[^\p{L}\p{N}\x01-\x04]+"), "")
 
 
 def _windows(texts: DataFrame, *cuts: tuple[Column, Column, int]) -> DataFrame:
-    """The windows of ``text``, each with its place, its hash, the values of its slots,
+    """The windows of ``words``, each with its place, its hash, the values of its slots,
     whether these are open to change, and the number of words in the text; other columns are kept.
 
     A cut has the length of items that are one window (0 for others), the words of
     a window and the step between windows.
     """
-    rest = [c for c in texts.columns if c != "text"]
+    rest = [c for c in texts.columns if c != "words"]
     is_slot = lambda word: word < _AFTER
-    words = (texts.withColumn("_words", _words(F.col("text"))).where(F.size("_words") > 0)
+    words = (texts.withColumnRenamed("words", "_words").where(F.size("_words") > 0)
              .withColumn("_template", F.transform("_words", lambda word: F.xxhash64(
                  F.when(is_slot(word), F.substring(word, 1, 1)).otherwise(word))))
              .withColumn("_filled", F.exists("_words", is_slot)))
@@ -94,17 +102,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     size = F.size("_words")
     short = size < WINDOW + STRIDE - 1
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).distinct()
-    # Inside a sentence, the capital that an item begins with makes its first word a name.
-    items = items.withColumn("text", F.explode(F.array("text", F.concat(F.lit("; "), "text"))))
+    readings = F.array(_words(F.col("text")), _words(F.col("text"), _INSIDE))
+    items = items.select("item", F.explode(readings).alias("words"))
     items = _windows(items, (F.when(short, size).otherwise(0), F.when(short, size).otherwise(WINDOW), 1)).distinct()
     lengths = [row.whole for row in items.where("whole > 0").select("whole").distinct().collect()]
     n_open = items.where("open").groupBy("item", "words").agg(F.count_distinct("at").alias("n_open"))
     items = items.join(n_open, ["item", "words"], "left").select(
         "item", F.col("words").alias("item_words"), F.coalesce("n_open", F.lit(0)).alias("n_open"), F.col("at").alias("item_at"),
         "hash", "whole", F.col("slots").alias("item_slots"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), _words(F.col(text_col)).alias("words"))
     cuts = [(0, WINDOW, STRIDE), *((n, n, 1) for n in sorted(lengths))]
-    met = _windows(texts.withColumn("key", F.xxhash64("id", "text")), *((F.lit(n), F.lit(width), step) for n, width, step in cuts))
+    met = _windows(texts, *((F.lit(n), F.lit(width), step) for n, width, step in cuts))
     met = met.join(items, ["hash", "whole"])
     values = F.transform(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda pair: pair)
     shift = (F.col("at") - F.col("item_at")) / F.col("item_words")

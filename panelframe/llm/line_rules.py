@@ -5,8 +5,8 @@ three-word windows that repeat.  A text that is short or mostly repetition fails
 there.  Then lines are compared across documents: each line is hashed in a
 normal form (lower case, single blanks, digits as zeros), and the distinct texts
 of a host that hold it are counted.  Lines in more than ``share`` of a host's
-texts, and in more than ``least`` of them, are boilerplate.  A document with too
-few words left without its boilerplate is rejected.
+texts, and in more than ``least`` of them, are boilerplate and are removed.  A
+document with too few words left, or with too small a part of them, is rejected.
 
 Words end at spaces and ASCII controls 9 to 13.  Null and empty texts have no
 words and fail.  Rows without a host form a host of their own.  Copies of a text
@@ -69,8 +69,8 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return steps.drop("_trimmed", "_words", "_lines", "_bits", "_hashes", "_windows", "_places")
 
 
-def boilerplate_words(docs: DataFrame, host_col: str, text_col: str, share: float, least: int) -> DataFrame:
-    """Words of each document in boilerplate lines: (KEY, n_boilerplate_words), without zeros.
+def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, share: float, least: int) -> DataFrame:
+    """The boilerplate of each document that has any: (KEY, ``places`` of its lines in order, n_boilerplate_words).
 
     ``docs`` comes from :func:`repeats.keyed`.
     """
@@ -87,18 +87,27 @@ def boilerplate_words(docs: DataFrame, host_col: str, text_col: str, share: floa
               .where(F.col("n") > least).join(texts, "host").where(F.col("n") > share * F.col("texts")))
     return (join_counts(lines, common.select("host", "line"), ["line", "host"], "left_semi")
             .select(KEY, "place", "words").distinct()  # a repeated row brings its lines twice
-            .groupBy(KEY).agg(F.sum("words").alias("n_boilerplate_words")))
+            .groupBy(KEY).agg(F.sort_array(F.collect_list("place")).alias("places"), F.sum("words").alias("n_boilerplate_words")))
+
+
+def _without(text: Column, places: Column) -> Column:
+    """The text without the lines at ``places``: the runs of lines between them."""
+    lines = F.split(text, "\n")
+    before, after = F.concat(F.array(F.lit(-1)), places), F.concat(places, F.array(F.size(lines)))
+    runs = F.zip_with(before, after, lambda a, b: F.slice(lines, a + 2, b - a - 1))
+    return F.array_join(F.flatten(runs), "\n")
 
 
 def judge(docs: DataFrame, host_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
           share: float = SHARE, least: int = LEAST) -> DataFrame:
-    """Add the counts, ``n_boilerplate_words``, ``base_failed`` and the verdict ``kept``."""
-    added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_boilerplate_words", "base_failed", "kept")
+    """Add the counts, ``n_boilerplate_words``, ``clean_text`` without boilerplate lines, ``base_failed`` and the verdict ``kept``."""
+    added = ("clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_boilerplate_words", "base_failed", "kept")
     docs = keyed(docs.drop(*added), id_col, text_col)
-    boilerplate = boilerplate_words(docs, host_col, text_col, share, least)
+    boilerplate = boilerplate_lines(docs, host_col, text_col, share, least)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.col("n_boilerplate_words")
     return (text_counts(docs, text_col).join(boilerplate, KEY, "left").drop(KEY)
+            .withColumn("clean_text", F.when(F.col("places").isNull(), F.col(text_col)).otherwise(_without(F.col(text_col), F.col("places")))).drop("places")
             .withColumn("n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)))
             .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (100 * left >= MIN_LEFT * F.col("n_words"))))
+            .withColumn("kept", ~F.col("base_failed") & (left >= MIN_WORDS) & (100 * left >= MIN_LEFT * F.col("n_words"))))

@@ -54,7 +54,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word and line counts of every document and whether it is good enough to keep."""
     docs = line_rules.judge(_table(spark, folder, "documents").select("doc_id", "source", "text"))
     return docs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-                       "n_boilerplate_words")
+                       "n_boilerplate_words", F.length("clean_text").cast("long").alias("clean_chars"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

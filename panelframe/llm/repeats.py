@@ -190,7 +190,8 @@ def repeated_spans(docs: DataFrame, text_col: str, units: Units, window: int, gr
     parts = whole.unionByName(matched)
     if not mixed.where(F.col("all_copies") > crowd).isEmpty():
         parts = parts.unionByName(_match_crowds(pieces.where("crowded"), units, window))
-    return parts.groupBy(F.col("key").alias(KEY)).agg(F.collect_list(F.struct("lo", "hi")).alias(SPANS))
+    # Rows that are equal in id and text bring the same spans.
+    return parts.groupBy(F.col("key").alias(KEY)).agg(F.collect_set(F.struct("lo", "hi")).alias(SPANS))
 
 
 def _fetch(key_at: int, text_at: int, units: Units, window: int):

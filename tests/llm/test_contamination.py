@@ -45,6 +45,14 @@ def test_each_occurrence_counts(spark):
     assert found_in(spark, parallel, [f"{words(n)} {parallel} {words(9)}" for n in range(20, 24)]) == {0, 1, 2, 3}
 
 
+def test_names_at_sentence_starts(spark):
+    # A made-up word problem in which each sentence begins with a name.
+    problem = "Tom bought 12 pens on Monday. Tom gave 5 pens to his sister and lost one. Anna has twice as many pens as he kept. How many pens does Anna have?"
+    changed = problem.replace("Tom", "Karl").replace("Anna", "Petra").replace("12", "31").replace("5", "8")
+    texts = [f"{words(n)}. {text} {words(9)}" for text in (problem, changed, problem.lower()) for n in range(20, 24)]
+    assert found_in(spark, problem, texts + [words(200)]) == set(range(12))
+
+
 def test_many_values(spark):
     for item in ("Compute 12 + 7 - 45 + 3 - 28 + 91 and then divide by 4.", "Sort 31 4 15 92 65 35 89 79 32 38 46 26"):
         assert found_in(spark, item, [f"{words(n)} {item} {words(9)}" for n in range(20, 24)] + [words(99)]) == {0, 1, 2, 3}, item

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 from panelframe.llm import line_rules
 from tests.llm.brute import corpus, covered
@@ -39,5 +40,32 @@ def test_boilerplate(spark):
     assert all(rows[200 + i].kept for i in range(60))
 
 
+def test_clean_texts(spark):
+    # Made-up pages: hosts share some lines, in other case and with other numbers.
+    rng = random.Random(2)
+    line = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    common = [line(rng.randint(1, 30)) + f" {i}" for i in range(12)]
+    docs = []
+    for i in range(300):
+        lines = [rng.choice(common).upper() if rng.random() < 0.4 else line(rng.randint(0, 25)) for _ in range(rng.randint(1, 9))]
+        docs.append((i, rng.choice(["a", "b", None]), "\n".join(lines) + rng.choice(["", "\n"])))
+    form = lambda x: re.sub("[1-9]", "0", " ".join(x.lower().split()))
+    hosts = {}
+    for _, host, text in docs:
+        hosts.setdefault(host, set()).add(text)
+    counts = {host: Counter(x for text in texts for x in set(map(form, text.split("\n")))) for host, texts in hosts.items()}
+    rows = line_rules.judge(spark.createDataFrame(docs, "doc_id long, source string, text string"), share=0.1, least=5).collect()
+    removed = 0
+    for row in rows:
+        _, host, text = docs[row.doc_id]
+        kept = [x for x in text.split("\n") if not form(x) or counts[host][form(x)] <= max(5, 0.1 * len(hosts[host]))]
+        left = len(" ".join(kept).split())
+        assert row.clean_text == "\n".join(kept)
+        assert row.n_words - row.n_boilerplate_words == left
+        assert row.kept == (not row.base_failed and left >= 50 and 100 * left >= 30 * row.n_words)
+        removed += not row.base_failed and not row.kept
+    assert removed > 10
+
+
 def test_empty_table(spark):
     assert line_rules.judge(spark.createDataFrame([], "doc_id long, source string, text string")).collect() == []

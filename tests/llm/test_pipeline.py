@@ -44,6 +44,14 @@ def test_stages(spark, tmp_path):
     assert set(tokens) == set(seen["benchmark leaks"]) and min(tokens[i] for i in range(30)) > 60
 
 
+def test_leaks_with_null_and_repeated_ids(spark, tmp_path):
+    item, clean = prose(30), prose(90)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(i, text, "xx", "s", 1, "mine", None) for i, text in [(None, item), (None, clean), (5, f"{prose(40)} {item}"), (5, clean), (6, None)]]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, clean), (5, clean), (6, "")]
+
+
 def test_no_language_given(spark, tmp_path):
     rows = [(i, text, None, "s", 1, "mine", None) for i, text in enumerate(["some words", "été", "1 + 2", "", None])]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path)).collect()
