@@ -23,7 +23,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelframe.llm import bpe, contamination, language, near_copies, suffix_index
+from panelframe.llm import bpe, contamination, language, near_copies, repeats, suffix_index
 from panelframe.session import fresh_work_path
 
 
@@ -56,9 +56,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = contamination.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item, known by id and text, as ids may be null or repeated."""
+    texts = repeats.keyed(_packed(docs), "doc_id", "text")
+    leaks = contamination.find_leaks(texts, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=repeats.KEY)
+    return _unpacked(texts.join(leaks.select(repeats.KEY).distinct(), repeats.KEY, "left_anti"), docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
