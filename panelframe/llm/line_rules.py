@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from panelframe.llm.joins import join_counts
 from panelframe.llm.repeats import KEY, keyed
+from panelframe.session import sized_broadcast
 
 #: A text has at least so many words, and at most this percentage in repeated three-word windows.
 MIN_WORDS, MAX_REPEATED = 50, 50
@@ -103,7 +104,8 @@ def judge(docs: DataFrame, host_col: str = "source", id_col: str = "doc_id", tex
     """Add the counts, ``n_boilerplate_words``, ``clean_text`` without boilerplate lines, ``base_failed`` and the verdict ``kept``."""
     added = ("clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_boilerplate_words", "base_failed", "kept")
     docs = keyed(docs.drop(*added), id_col, text_col)
-    boilerplate = boilerplate_lines(docs, host_col, text_col, share, least)
+    # Few documents have boilerplate; while these are few enough, texts need no shuffle to meet them.
+    boilerplate = sized_broadcast(boilerplate_lines(docs, host_col, text_col, share, least))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.col("n_boilerplate_words")
     return (text_counts(docs, text_col).join(boilerplate, KEY, "left").drop(KEY)
