@@ -133,3 +133,19 @@ def approx_quantile_bins(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC, bins:
     return clean.select(*[col(k) for k in spec.key],
                         *[count_edges_at_or_below(col(i), edges(n)).alias(names[n])
                           for n, i in enumerate(spec.indexes)])
+
+
+def mortality_all_countries(clean: DataFrame, covariates: DataFrame, shapes: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Mean deaths per 1,000 people of every country.  A population that the covariates
+    lack comes from the map (``source``), so fewer countries are lost than in the profile."""
+    def people(table: DataFrame, code: str, count: str, name: str) -> DataFrame:
+        known = nan_to_null(col(count).cast("double"))
+        return table.where(known > 0).groupBy(col(code).alias(spec.entity)).agg(F.max(known).alias(name))
+
+    deaths = clean.groupBy(spec.entity).agg(F.avg(col("ConfirmedDeaths").cast("double")).alias("_deaths"))
+    found = (deaths.join(people(covariates, spec.entity, "Population", "_listed"), spec.entity, "left")
+             .join(people(shapes, "iso_a3", "pop_est", "_mapped"), spec.entity, "left"))
+    population = F.coalesce("_listed", "_mapped")
+    source = F.when(F.col("_listed").isNotNull(), "covariates").when(F.col("_mapped").isNotNull(), "map").otherwise("none")
+    return found.select(spec.entity, population.alias("Population"), source.alias("source"),
+                        (F.col("_deaths") / population * 1000).alias("Mortality_Rate"))

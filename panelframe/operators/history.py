@@ -44,7 +44,7 @@ def _days(spec: PanelSpec):
     return Window.partitionBy(col(spec.entity), col(spec.region)).orderBy(F.unix_date(col(spec.date)))
 
 
-def _on_day(value: Column, offset: int, spec: PanelSpec) -> Column:
+def on_day(value: Column, offset: int, spec: PanelSpec) -> Column:
     """The value exactly ``offset`` days from a row's day, null if there is none."""
     return F.max(value).over(_days(spec).rangeBetween(offset, offset))
 
@@ -56,8 +56,8 @@ def daily_new_outcomes(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFr
         col(spec.entity), col(spec.region), compact_date(col(spec.date)).alias(spec.date),
         *[col("latest").getField(c).alias(c) for c in spec.outcomes])
     cases, deaths = spec.outcomes
-    new = rows.select(*spec.key, (col(cases) - _on_day(col(cases), -1, spec)).alias("new_cases"),
-                      (col(deaths) - _on_day(col(deaths), -1, spec)).alias("new_deaths"))
+    new = rows.select(*spec.key, (col(cases) - on_day(col(cases), -1, spec)).alias("new_cases"),
+                      (col(deaths) - on_day(col(deaths), -1, spec)).alias("new_deaths"))
     week = _days(spec).rangeBetween(-6, 0)
     return new.select("*", F.avg("new_cases").over(week).alias("cases_7d"), F.avg("new_deaths").over(week).alias("deaths_7d"))
 
@@ -81,9 +81,9 @@ def policy_event_study(raw: DataFrame, policies: dict[str, str], lags=CONTAINMEN
     those on the day of the change, by policy, direction and lag."""
     cases = spec.outcomes[0]
     rows = latest_levels(raw, {**policies, cases: cases}, spec)
-    rows = rows.withColumn("_week", col(cases) - _on_day(col(cases), -7, spec))
-    rows = rows.select("*", *[_on_day(col("_week"), lag, spec).alias(f"_after{lag}") for lag in lags],
-                       *[_on_day(col(p), -1, spec).alias(f"_{p}") for p in policies.values()]).where(col("_week") > 0)
+    rows = rows.withColumn("_week", col(cases) - on_day(col(cases), -7, spec))
+    rows = rows.select("*", *[on_day(col("_week"), lag, spec).alias(f"_after{lag}") for lag in lags],
+                       *[on_day(col(p), -1, spec).alias(f"_{p}") for p in policies.values()]).where(col("_week") > 0)
     step = lambda p: F.when(col(p) > col(f"_{p}"), "up").when(col(p) < col(f"_{p}"), "down")
     events = rows.select(
         *[col(f"_after{lag}") for lag in lags], "_week",
@@ -110,3 +110,40 @@ def snapshot_diff(raw: DataFrame, earlier: str, later: str, spec: PanelSpec = DE
         *[col(k) for k in spec.key], "change",
         *[col(state).getField(c).alias(f"{name}_{state}") for state in ("before", "after")
           for c, name in ((cases, "cases"), (deaths, "deaths"))])
+
+
+def policy_durations(raw: DataFrame, policies: dict[str, str], spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """How long jurisdictions keep a policy at one level: Kaplan-Meier estimates by policy, level and duration.
+
+    Days without a level are skipped.  The first stay of a jurisdiction has no known
+    start and is left out; the last has no end yet and counts as at risk up to its last day.
+    """
+    course = Window.partitionBy(col(spec.entity), col(spec.region), "policy")
+    in_order = course.orderBy("day")
+    levels = latest_levels(raw, policies, spec).select(spec.entity, spec.region, F.unix_date(col(spec.date)).alias("day"), F.inline(F.array(*[
+        F.struct(F.lit(name).alias("policy"), col(name).alias("level")) for name in policies.values()]))).where("level is not null")
+    stays = (levels.select("*", F.lag("level").over(in_order).alias("before"), F.max("day").over(course).alias("last"))
+             .where("level != before").withColumn("next", F.lead("day").over(in_order)))
+    lasted = stays.groupBy("policy", "level", (F.coalesce("next", "last") - F.col("day")).alias("days")).agg(
+        F.count("*").alias("stays"), F.count("next").alias("ended"))
+    # One row for each duration, of which the date span allows only so many.
+    by_level = Window.partitionBy("policy", "level")
+    lasted = lasted.withColumn("at_risk", F.sum("stays").over(by_level.orderBy(F.desc("days")))).where("ended > 0")
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_level.orderBy("days"))
+    return lasted.select("policy", "level", "days", "at_risk", "ended", survival.alias("survival"))
+
+
+def version_history(typed: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every version of each key with the time during which it was valid.
+
+    ``typed`` holds valid rows with their load time.  Rows of a key loaded at the same
+    instant are one version, each column's greatest value.  A version that repeats the
+    one before it is left out.  ``valid_to`` is null for the version in force.
+    """
+    key = [col(k) for k in spec.key]
+    measures = {short: raw for raw, short, _ in spec.clean_columns if raw not in spec.key}
+    versions = typed.groupBy(*key, col(spec.version).alias("valid_from")).agg(*[F.max(col(raw)).alias(short) for short, raw in measures.items()])
+    course = Window.partitionBy(*key).orderBy("valid_from")
+    content = F.struct(*map(col, measures))
+    changed = versions.withColumn("_before", F.lag(content).over(course)).where(~content.eqNullSafe(F.col("_before")))
+    return changed.select(*spec.clean_names, "valid_from", F.lead("valid_from").over(course).alias("valid_to"))
