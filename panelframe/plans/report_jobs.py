@@ -11,6 +11,7 @@ from panelframe.plans import tables
 from panelframe.sources.csv import read_indexed_csv, sink_csv
 from panelframe.sources.panel import read_table, union_all
 from panelframe.spec import DEFAULT_SPEC
+from panelframe.streaming.alerts import surge_alerts
 from panelframe.streaming.latest import STORE_FORMAT, upsert_all
 from panelframe.streaming.stream import stream_daily_rollup as run_daily_rollup
 from panelframe.streaming.stream import stream_latest
@@ -84,3 +85,8 @@ def stream_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the feed and maintain daily totals of the latest versions."""
     return run_daily_rollup(spark, tables.table_path(base_dir, "policy_panel"),
                             _state_root(spark, "stream_daily_rollup", base_dir), SPEC)
+
+
+def stream_surge_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the feed and alert on jurisdictions whose weekly new cases doubled."""
+    return surge_alerts(spark, tables.table_path(base_dir, "policy_panel"), tables.job_folder(spark, "stream_surge_alerts", base_dir), SPEC)
