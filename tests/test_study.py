@@ -155,3 +155,10 @@ def test_versions(spark):
     found = history.version_history(type_panel(raw_rows(spark, rows))).orderBy("valid_from").collect()
     assert [(r.ConfirmedCases, r.ConfirmedDeaths, r.valid_from.day, r.valid_to and r.valid_to.day) for r in found] == [
         (1, None, 1, 3), (2, 4, 3, 5), (1, None, 5, None)]
+
+
+def test_empty_panels(spark):
+    raw = raw_rows(spark, [dict(CountryCode="AAA", Date=20200101)]).limit(0)
+    assert likeness.similar_countries(raw).collect() == history.policy_durations(raw, C).collect() == []
+    assert history.version_history(type_panel(raw)).collect() == []
+    assert [tuple(r)[1:] for r in effects.forecast_backtest(raw, [dt.date(2021, 1, 1)]).collect()] == [(0, 0, None, None)]
