@@ -11,7 +11,6 @@ import pandas as pd
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,26 +25,64 @@ from panelframe.spec import DEFAULT_SPEC, PanelSpec
 BLOCK = 500
 
 
+def policy_mixes(raw: DataFrame, policies: dict[str, str], spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Each mix of policies in force at once and its number of jurisdiction-days.
+
+    Bit i of ``mix`` stands for policy i.  There are far fewer mixes than days.
+    """
+    bits = [F.when(col(name) > 0, F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint") for i, name in enumerate(policies.values())]
+    return latest_levels(raw, policies, spec).groupBy(reduce(lambda a, b: a + b, bits).alias("mix")).agg(F.count("*").alias("days"))
+
+
+def _at_least(half: str, other: str, bits: int, wanted: np.ndarray | None = None):
+    """For each set of policies of one half the days on which at least these are in force;
+    of the ``wanted`` sets only, if given."""
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        days = np.zeros((2,) * bits, np.int64)
+        np.add.at(days.reshape(-1), rows[half].to_numpy(), rows["days"].to_numpy())
+        for side in range(bits):
+            without, with_it = np.moveaxis(days, side, 0) if bits > 1 else (days[:1], days[1:])
+            without += with_it
+        found = np.flatnonzero(days) if wanted is None else wanted[days.reshape(-1)[wanted] > 0]
+        return pd.DataFrame({half: found, other: rows[other].iloc[0], "days": days.reshape(-1)[found]})
+
+    return add
+
+
 def policy_packages(raw: DataFrame, policies: dict[str, str], share: float = 0.2, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Sets of two or more policies that are all in force on at least ``share`` of the jurisdiction-days.
 
-    Frequent sets are mined by FP-growth, which splits the days by policy.
-    ``lift`` compares a set's share with that of independent policies.
+    Days are counted once for each mix of policies.  The counts are then added up to those of
+    all smaller sets, first over one half of the policies, then over the other, so the work
+    after the first count depends on the number of policies only.  ``lift`` compares a set's
+    share with that of independent policies.
     """
     names = list(policies.values())
-    places = F.array_compact(F.array(*[F.when(col(name) > 0, F.lit(i)) for i, name in enumerate(names)]))
-    with kept() as keep:
-        days = keep(latest_levels(raw, policies, spec).select(places.alias("items")))
-        total, *alone = days.agg(F.count("*"), *[F.count_if(F.array_contains("items", i)) for i in range(len(names))]).first()
-        # The bound is a little lower, so that rounding loses no set; the exact comparison follows.
-        found = FPGrowth(minSupport=share * (1 - 1e-9)).fit(days).freqItemsets if total else days.select("items", F.lit(0).alias("freq"))
-        found = freeze(found.where((F.size("items") > 1) & (F.col("freq") >= share * total * (1 - 1e-12))))
-    sets = found.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("days"))
-    pick = lambda values: F.transform("items", lambda i: F.element_at(F.array(*map(F.lit, values)), i + 1))
-    chance = F.aggregate(pick([n / max(total, 1) for n in alone]), F.lit(1.0), lambda product, own: product * own)
-    return (sets.withColumn("share", F.col("days") / F.lit(float(total)))
-            .select(F.array_join(pick(names), "+").alias("policies"), F.size("items").alias("size"), "days", "share",
-                    (F.col("share") / chance).alias("lift")))
+    mixes = freeze(policy_mixes(raw, policies, spec))
+    has = lambda i: F.col("mix").bitwiseAND(F.lit(1 << i).cast("bigint")) != 0
+    total, *alone = mixes.agg(*[F.coalesce(F.sum(days), F.lit(0)) for days in (
+        F.col("days"), *[F.when(has(i), F.col("days")) for i in range(len(names))])]).first()
+    least = share * total * (1 - 1e-12)  # rounding loses no set
+    often = [i for i, days in enumerate(alone) if days >= least]
+    halves = {"low": often[:len(often) // 2], "high": often[len(often) // 2:]}
+    place = lambda half: reduce(lambda a, b: a + b, [F.when(has(i), F.lit(1 << at)).otherwise(F.lit(0)) for at, i in enumerate(halves[half])], F.lit(0))
+    counts = mixes.groupBy(*[place(half).cast("bigint").alias(half) for half in halves]).agg(F.sum("days").alias("days"))
+    counts, wanted = freeze(counts), {}
+    for half in halves:  # a set is only frequent if its policies of either half are; of those sets there are few
+        own = counts.groupBy(half).agg(F.sum("days").alias("days")).toPandas()
+        own = _at_least(half, "all", len(halves[half]))(own.assign(all=0)) if total else own
+        wanted[half] = own.loc[own["days"] >= least, half].to_numpy(np.int64)
+    for half, other in (("high", "low"), ("low", "high")):
+        counts = counts.groupBy(other).applyInPandas(
+            _at_least(half, other, len(halves[half]), wanted[half]), f"{half} bigint, {other} bigint, days bigint")
+    member = {i: F.col(half).bitwiseAND(F.lit(1 << at).cast("bigint")) != 0 for half, of in halves.items() for at, i in enumerate(of)}
+    chance = reduce(lambda product, i: product * F.when(member[i], F.lit(alone[i] / max(total, 1))).otherwise(1.0), often, F.lit(1.0))
+    sets = counts.where(F.col("days") >= least).select(
+        F.array_compact(F.array(*[F.when(member[i], F.lit(names[i])) for i in often]).cast("array<string>")).alias("items"),
+        "days", (F.col("days") / F.lit(float(total))).alias("share"), chance.alias("chance"))
+    return sets.where(F.size("items") > 1).select(
+        F.array_join("items", "+").alias("policies"), F.size("items").alias("size"), "days", "share", (F.col("share") / F.col("chance")).alias("lift"))
 
 
 def _nearest(first_day: int, days: int, best: int, least_days: int):

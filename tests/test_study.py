@@ -48,6 +48,12 @@ def test_packages(spark):
     assert likeness.policy_packages(raw.limit(0), C).collect() == []
 
 
+def test_equal_days_count_once_towards_packages(spark):
+    raw = raw_rows(spark, [dict(CountryCode="AAA", RegionCode=str(i), Date=20200101, ingested_at=T(2021, 1, 1), **dict(zip(C, (i % 2, 2, None))))
+                           for i in range(50)])
+    assert {tuple(r) for r in likeness.policy_mixes(raw, C).collect()} == {(2, 25), (3, 25)}
+
+
 def test_similar_countries_over_blocks(spark, data_dir, monkeypatch):
     whole = {tuple(r) for r in study_jobs.similar_countries(spark, f"{data_dir}/sf0.001").collect()}
     monkeypatch.setattr(likeness, "BLOCK", 2)
