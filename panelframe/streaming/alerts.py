@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,28 +34,47 @@ _ALERT = "day int, alerted_at timestamp_ntz, new_cases bigint, previous_cases bi
 
 def _surge(known: dict[int, list], day: int) -> tuple[int, int] | None:
     """New cases of the week up to ``day`` and of the week before, if they doubled."""
-    counts = [known[d][1] if d in known else None for d in (day, day - 7, day - 14)]
-    if None in counts:
+    now, then, before = known.get(day), known.get(day - 7), known.get(day - 14)
+    if not (now and then and before) or now[1] is None or then[1] is None or before[1] is None:
         return None
-    new, previous = counts[0] - counts[1], counts[1] - counts[2]
+    new, previous = now[1] - then[1], then[1] - before[1]
     return (new, previous) if previous >= LEAST_CASES and new >= 2 * previous else None
 
 
+def _numbers(column: pd.Series) -> list[int | None]:
+    return [None if missing else int(x) for x, missing in zip(column.tolist(), column.isna().tolist())]
+
+
+def _days_by_instant(versions: dict[int, list], instants: set[int]) -> dict[int, list[int]]:
+    """The days whose version or alert is of one of the instants."""
+    found: dict[int, list[int]] = {}
+    for day, version in versions.items():
+        if version[0] in instants:
+            found.setdefault(version[0], []).append(day)
+    return found
+
+
 def _take_up(known: dict[int, list], alerts: dict[int, list], rows: pd.DataFrame) -> None:
-    """Bring the known counts and the alerts up to date with rows of (loaded, day, cases, deaths)."""
-    for loaded, same in rows.groupby("loaded", sort=True):
-        loaded = int(loaded)
-        changed = {day for day, version in known.items() if version[0] == loaded}
-        for day in [day for day, alert in alerts.items() if alert[0] == loaded]:
+    """Bring the known counts and the alerts up to date with rows of (loaded, day, cases, deaths).
+
+    What is known already is looked through once, not for each instant.
+    """
+    rows = rows.sort_values("loaded", kind="stable")
+    instants = rows["loaded"].tolist()
+    known_then, alerted_then = (_days_by_instant(part, set(instants)) for part in (known, alerts))
+    rank = lambda v: tuple((x is not None, x or 0) for x in v[1:])
+    for loaded, same in groupby(zip(instants, rows["day"].tolist(), _numbers(rows["cases"]), _numbers(rows["deaths"])), itemgetter(0)):
+        changed = set(known_then.get(loaded, ()))
+        for day in alerted_then.get(loaded, ()):
             del alerts[day]
-        for day, cases, deaths in zip(same["day"], same["cases"], same["deaths"]):
-            version = [loaded, None if pd.isna(cases) else int(cases), None if pd.isna(deaths) else int(deaths)]
-            rank = lambda v: (v[0], *((x is not None, x or 0) for x in v[1:]))
-            if int(day) not in known or rank(version) > rank(known[int(day)]):
-                known[int(day)] = version
-                changed.add(int(day))
-        for day in {day + later for day in changed for later in (0, 7, 14)} - alerts.keys():
-            if found := _surge(known, day):
+        for _, day, cases, deaths in same:
+            day, version = int(day), [loaded, cases, deaths]
+            old = known.get(day)
+            if old is None or loaded > old[0] or loaded == old[0] and rank(version) > rank(old):
+                known[day] = version
+                changed.add(day)
+        for day in {day + later for day in changed for later in (0, 7, 14)}:
+            if day not in alerts and (found := _surge(known, day)):
                 alerts[day] = [loaded, *found]
 
 

@@ -4,7 +4,9 @@ import datetime as dt
 import os
 import random
 
-from panelframe.streaming.alerts import surge_alerts
+import pandas as pd
+
+from panelframe.streaming.alerts import _take_up, surge_alerts
 from tests.test_operators import raw_rows
 
 START = dt.date(2021, 1, 1)
@@ -59,3 +61,18 @@ def test_alerts(spark, tmp_path):
             found = surge_alerts(spark, str(tmp_path / "parts"), str(tmp_path / "b"), files_per_trigger=1)
     assert {tuple(r) for r in found.collect()} == want
     assert {tuple(r) for r in surge_alerts(spark, str(tmp_path / "parts"), str(tmp_path / "b")).collect()} == want
+
+
+def test_known_days_are_looked_through_once():
+    looks = []
+
+    class Watched(dict):
+        def items(self):
+            looks.append("items")
+            return super().items()
+
+    days = range(300)
+    rows = pd.DataFrame({"loaded": days, "day": days, "cases": [2 ** (day // 7) for day in days], "deaths": None})
+    known, alerts = Watched(), Watched()
+    _take_up(known, alerts, rows)
+    assert len(known) == 300 and alerts and len(looks) <= 2
