@@ -284,6 +284,20 @@ def test_synthetic_rows_lie_between_near_rows(spark):
         assert r.closer == (other < r.distance - 1e-12).sum() <= 4 and 0 <= r.weight <= 1
 
 
+def test_smote_searches_around_parents_only(spark, monkeypatch):
+    from panelframe.operators import neighbours, smote
+    searched = []
+
+    def nearest(*args):
+        searched.append(found := neighbours.nearest(*args))
+        return found
+
+    monkeypatch.setattr(smote, "nearest", nearest)
+    train = spark.createDataFrame([(i, float(i % 37), float(i % 11), float(i >= 98)) for i in range(200)], "name int, a double, b double, label double")
+    synthetic, _ = smote.synthetic_rows(train, ["a", "b"], keep=("name",))
+    assert synthetic.count() == 4 and searched[0].count() <= 4
+
+
 def test_smote_balances_classes(spark):
     from panelframe.operators import smote
     rows = [(float(i % 17), float(i % 5), 0.0) for i in range(40)] + \
