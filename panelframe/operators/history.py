@@ -33,9 +33,14 @@ def latest_outcomes(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, **states: st
 
 def latest_levels(raw: DataFrame, columns: dict[str, str], spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Key (Date as a date) and ``columns`` (raw name: new name) of the rows loaded
-    last; of several, each column's greatest non-null value."""
+    last; of several, each column's greatest non-null value.
+
+    The rows of a jurisdiction are brought together once, as they come.  Steps that
+    follow its course, even with a row for each policy, then find them in one place.
+    """
     newest = Window.partitionBy(*[col(k) for k in spec.key]).orderBy(col(spec.version).desc())
-    return (raw.withColumn("_rank", F.rank().over(newest)).where(col("_rank") == 1)
+    together = raw.select(*[col(c) for c in dict.fromkeys([*spec.key, spec.version, *columns])]).repartition(col(spec.entity), col(spec.region))
+    return (together.withColumn("_rank", F.rank().over(newest)).where(col("_rank") == 1)
             .groupBy(col(spec.entity), col(spec.region), compact_date(col(spec.date)).alias(spec.date))
             .agg(*[F.max(col(c)).alias(name) for c, name in columns.items()]))
 
@@ -66,14 +71,23 @@ def policy_spells(raw: DataFrame, policies: dict[str, str], spec: PanelSpec = DE
     """Longest runs of consecutive days on which a jurisdiction kept a policy at
     one level; a missing level or day ends a run."""
     key = [col(spec.entity), col(spec.region)]
-    levels = latest_levels(raw, policies, spec).select(*key, col(spec.date), F.inline(F.array(*[
-        F.struct(F.lit(name).alias("policy"), col(name).alias("level")) for name in policies.values()])))
-    # Within one level, day minus position stays the same as long as no day is missing.
-    position = F.row_number().over(Window.partitionBy(*key, "policy", "level").orderBy(spec.date))
-    return (levels.where("level is not null").withColumn("_run", F.unix_date(col(spec.date)) - position)
-            .groupBy(*key, "policy", "level", "_run")
-            .agg(F.min(spec.date).alias("start_date"), F.max(spec.date).alias("end_date"), F.count("*").cast("int").alias("days"))
-            .select(*key, "policy", "start_date", "end_date", "level", "days"))
+    day = F.unix_date(col(spec.date))
+    course = Window.partitionBy(*key).orderBy(spec.date)
+    state = F.struct(day.alias("day"), *[col(name) for name in policies.values()])
+    days = latest_levels(raw, policies, spec).select("*", F.lag(state).over(course).alias("_before"), F.lead(state).over(course).alias("_after"))
+
+    def differs(side: str, step: int, name: str) -> Column:
+        other = F.col(side)
+        return ~F.coalesce((other["day"] == day + step) & (other[name] == col(name)), F.lit(False))
+
+    # Only the first and last days of runs get a row for each policy.
+    edges = days.select(*key, col(spec.date), F.inline(F.filter(F.array(*[
+        F.struct(F.lit(name).alias("policy"), col(name).alias("level"), differs("_before", -1, name).alias("starts"), differs("_after", 1, name).alias("ends"))
+        for name in policies.values()]), lambda x: x["level"].isNotNull() & (x["starts"] | x["ends"]))))
+    following = F.lead(spec.date).over(Window.partitionBy(*key, "policy").orderBy(spec.date))
+    spells = edges.withColumn("end_date", F.when(F.col("ends"), col(spec.date)).otherwise(following)).where("starts")
+    return spells.select(*key, "policy", col(spec.date).alias("start_date"), "end_date", "level",
+                         (F.datediff("end_date", spec.date) + 1).alias("days"))
 
 
 def policy_event_study(raw: DataFrame, policies: dict[str, str], lags=CONTAINMENT_LAGS, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -59,3 +59,9 @@ def assert_same(spark_df, duck_df: pd.DataFrame, name: str = "") -> None:
     assert len(got) == len(want), f"{name}: {len(got)} rows vs {len(want)}"
     for g, w in zip(got, want):
         assert all(close(x, y) for x, y in zip(g, w)), f"{name}: {g} != {w}"
+
+
+def shuffles_by(df, column):
+    """How often the plan of ``df`` shuffles rows by a column."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("Exchange hashpartitioning" in line and f"{column}#" in line for line in plan.splitlines())

@@ -9,6 +9,7 @@ from panelframe.operators import clean as cleaning
 from panelframe.operators import features, history, reports, rollup
 from panelframe.plans import panel_jobs
 from panelframe.spec import DEFAULT_SPEC as S
+from tests.compare import shuffles_by
 from tests.test_operators import raw_rows
 
 D, T = dt.date, dt.datetime
@@ -32,6 +33,11 @@ def test_spells(spark):
         (1, 2, 2, 2), (4, 4, 2, 1), (6, 6, 2, 1), (7, 7, 0, 1), (8, 8, 2, 1)]
 
 
+def test_days_are_brought_together_once(spark):
+    raw, policies = raw_rows(spark, [day(1, C1M_School_closing=2)]), {"C1M_School_closing": "C1M"}
+    assert shuffles_by(history.policy_spells(raw, policies), "CountryCode") == 1
+
+
 def test_event_study(spark):
     # Ten new cases a week until the policy tightens on day 10, five a week from day 11 on.
     cases = {n: 10 * n if n <= 10 else 100 + 5 * (n - 10) for n in range(1, 32)}
