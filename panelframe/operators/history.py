@@ -132,12 +132,18 @@ def policy_durations(raw: DataFrame, policies: dict[str, str], spec: PanelSpec =
     Days without a level are skipped.  The first stay of a jurisdiction has no known
     start and is left out; the last has no end yet and counts as at risk up to its last day.
     """
-    course = Window.partitionBy(col(spec.entity), col(spec.region), "policy")
-    in_order = course.orderBy("day")
-    levels = latest_levels(raw, policies, spec).select(spec.entity, spec.region, F.unix_date(col(spec.date)).alias("day"), F.inline(F.array(*[
-        F.struct(F.lit(name).alias("policy"), col(name).alias("level")) for name in policies.values()]))).where("level is not null")
-    stays = (levels.select("*", F.lag("level").over(in_order).alias("before"), F.max("day").over(course).alias("last"))
-             .where("level != before").withColumn("next", F.lead("day").over(in_order)))
+    key = [col(spec.entity), col(spec.region)]
+    course = Window.partitionBy(*key)
+    earlier = course.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    names = list(policies.values())
+    levels = latest_levels(raw, policies, spec).select(*key, F.unix_date(col(spec.date)).alias("day"), *[col(name) for name in names])
+    days = levels.select("*", *[F.last(name, ignorenulls=True).over(earlier).alias(f"_before_{name}") for name in names],
+                         *[F.max(F.when(col(name).isNotNull(), F.col("day"))).over(course).alias(f"_last_{name}") for name in names])
+    # Only the days of a change get a row for each policy.
+    changes = days.select(*key, "day", F.inline(F.filter(F.array(*[
+        F.struct(F.lit(name).alias("policy"), col(name).alias("level"), col(f"_before_{name}").alias("before"), col(f"_last_{name}").alias("last"))
+        for name in names]), lambda x: x["level"] != x["before"])))
+    stays = changes.withColumn("next", F.lead("day").over(Window.partitionBy(*key, "policy").orderBy("day")))
     lasted = stays.groupBy("policy", "level", (F.coalesce("next", "last") - F.col("day")).alias("days")).agg(
         F.count("*").alias("stays"), F.count("next").alias("ended"))
     # One row for each duration, of which the date span allows only so many.

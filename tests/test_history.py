@@ -36,6 +36,7 @@ def test_spells(spark):
 def test_days_are_brought_together_once(spark):
     raw, policies = raw_rows(spark, [day(1, C1M_School_closing=2)]), {"C1M_School_closing": "C1M"}
     assert shuffles_by(history.policy_spells(raw, policies), "CountryCode") == 1
+    assert shuffles_by(history.policy_durations(raw, policies), "CountryCode") == 1
 
 
 def test_event_study(spark):
