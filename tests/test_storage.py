@@ -94,6 +94,14 @@ def test_csv_round_trip(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_long_tables_become_several_csv_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("panelframe.sources.csv.FILE_RECORDS", 4)
+    path = tmp_path / "out"
+    sink_csv(spark.range(10).coalesce(1), str(path))
+    assert sorted(len(file.read_text().splitlines()) for file in path.glob("*.csv")) == [3, 5, 5]
+    assert read_indexed_csv(spark, str(path), "id long").count() == 10
+
+
 def test_ingest_quarantines_bad_rows(spark, tmp_path):
     raw = raw_rows(spark, [
         dict(CountryCode="AAA", Date=20200101, C1M_School_closing=3),
