@@ -159,10 +159,12 @@ def version_history(typed: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFra
     ``typed`` holds valid rows with their load time.  Rows of a key loaded at the same
     instant are one version, each column's greatest value.  A version that repeats the
     one before it is left out.  ``valid_to`` is null for the version in force.
+
+    The rows of a key are brought together once, for both the merging and the comparison.
     """
     key = [col(k) for k in spec.key]
     measures = {short: raw for raw, short, _ in spec.clean_columns if raw not in spec.key}
-    versions = typed.groupBy(*key, col(spec.version).alias("valid_from")).agg(*[F.max(col(raw)).alias(short) for short, raw in measures.items()])
+    versions = typed.repartition(*key).groupBy(*key, col(spec.version).alias("valid_from")).agg(*[F.max(col(raw)).alias(short) for short, raw in measures.items()])
     course = Window.partitionBy(*key).orderBy("valid_from")
     content = F.struct(*map(col, measures))
     changed = versions.withColumn("_before", F.lag(content).over(course)).where(~content.eqNullSafe(F.col("_before")))
