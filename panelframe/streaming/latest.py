@@ -10,12 +10,14 @@ The log also holds each batch's number of rows and a digest of them.  A batch
 that has grown since it was applied, such as a load month that is not over, has
 another digest and is merged again; its old rows change nothing.
 
-Storage: the table is partitioned by calendar month of the day.  A batch
-rewrites only the months it touches, into a new numbered folder, and then
-records (batch id, folder, months) in an applied-batches log.  The current
-table is, for each month, the newest folder that wrote it.  A stop before
-the log entry leaves the old folders in force and the batch unapplied; the
-rerun writes the same folder again.  Only a log that does not exist counts as
+Storage: the table is partitioned by calendar month of the day.  A batch adds
+its merged rows to the months it touches, in a new numbered folder, and then
+records (batch id, folder, months) in an applied-batches log.  A month that has
+``MOST_FOLDERS`` folders is merged with the batch and rewritten whole, so rows
+are not written again for each batch and readers never merge many folders.  The
+current table is, for each month, its last whole folder and those added since,
+merged by key.  A stop before the log entry leaves the old folders in force and
+the batch unapplied; the rerun writes the same folder again.  Only a log that does not exist counts as
 empty: any other fault while reading it stops the run.
 """
 
@@ -32,11 +34,14 @@ from panelframe.spec import DEFAULT_SPEC, PanelSpec
 
 # Version of the stored layout and merge rule; part of every store's path, so
 # a store written under an earlier rule is never resumed by this one.
-STORE_FORMAT = 5
+STORE_FORMAT = 6
+
+# Folders that a month may have before a batch merges them into one.
+MOST_FOLDERS = 12
 
 STATE_SCHEMA = ("CountryCode string, RegionCode string, Date int, ingested_at timestamp_ntz, "
                 "ConfirmedCases bigint, ConfirmedDeaths bigint, versions array<bigint>, month int")
-LOG_SCHEMA = "batch_id string, seq int, month int, content string"
+LOG_SCHEMA = "batch_id string, seq int, month int, content string, whole boolean"
 
 
 def fingerprint(df: DataFrame) -> F.Column:
@@ -57,35 +62,33 @@ def versions_of(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """State rows merged with a batch of versions (``versions_of`` rows).
+    """State rows merged with a batch of versions (``versions_of`` rows)."""
+    # Copies of a row collapse before the shuffle.
+    incoming = _merged(batch, F.collect_set("h"), spec)
+    return incoming if current is None else merge_states(current.unionByName(incoming), spec)
+
+
+def merge_states(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """State rows of several folders merged into one for each key."""
+    return _merged(rows, F.array_distinct(F.flatten(F.collect_list("versions"))), spec)
+
+
+def _merged(rows: DataFrame, versions: F.Column, spec: PanelSpec) -> DataFrame:
+    """Per key: the row with the greatest load time and the union of fingerprints.
 
-    Per key: the row with the greatest load time and the union of
-    fingerprints.  Rows loaded at the same instant are ranked by cases, then
-    deaths (greatest first, nulls last) and last by fingerprint, so the kept
-    values never depend on batch sizes or arrival order.
+    Rows loaded at the same instant are ranked by cases, then deaths (greatest
+    first, nulls last), so the kept values never depend on batch sizes or arrival
+    order.
     """
-    key = [spec.entity, spec.region, spec.date]
-    incoming = batch.select(*[col(k) for k in key], col(spec.version), "ConfirmedCases",
-                            "ConfirmedDeaths", col("h"))
-    if current is not None:
-        old = current.select(*[col(k) for k in key], col(spec.version), "ConfirmedCases",
-                             "ConfirmedDeaths", F.explode("versions").alias("h"))
-        incoming = incoming.unionByName(old)
-    best = F.max_by(F.struct(col(spec.version).alias("t"), col("ConfirmedCases").alias("c"),
-                             col("ConfirmedDeaths").alias("d")),
-                    F.struct(col(spec.version), col("ConfirmedCases"), col("ConfirmedDeaths"),
-                             col("h")))
-    merged = incoming.groupBy(*[col(k) for k in key]).agg(
-        best.alias("_b"), F.array_sort(F.collect_set("h")).alias("versions"))
-    b = col("_b")
-    return merged.select(*[col(k) for k in key], b.getField("t").alias(spec.version),
-                         b.getField("c").alias("ConfirmedCases"), b.getField("d").alias("ConfirmedDeaths"),
-                         "versions", (col(spec.date) / 100).cast("int").alias("month"))
+    key, kept = [col(k) for k in spec.key], [spec.version, "ConfirmedCases", "ConfirmedDeaths"]
+    merged = rows.groupBy(*key).agg(F.max(F.struct(*[col(c) for c in kept])).alias("_b"), F.array_sort(versions).alias("versions"))
+    return merged.select(*key, *[col("_b").getField(c).alias(c) for c in kept], "versions",
+                         (col(spec.date) / 100).cast("int").alias("month"))
 
 
 class MonthlyStore:
-    """A table partitioned by month, rewritten a month at a time, with a log
-    of applied batches (see the module notes)."""
+    """A table partitioned by month, which grows by folders, with a log of
+    applied batches (see the module notes)."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str = STATE_SCHEMA):
         self.spark = spark
@@ -97,8 +100,8 @@ class MonthlyStore:
     def log_path(self) -> str:
         return f"{self.root}/_applied"
 
-    def log(self) -> list[tuple[str, int, int, str]]:
-        """Applied (batch_id, seq, month, content) entries."""
+    def log(self) -> list[tuple[str, int, int, str, bool]]:
+        """Applied (batch_id, seq, month, content, whole) entries."""
         if self._log is None:
             try:
                 rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
@@ -112,30 +115,35 @@ class MonthlyStore:
 
     def applied(self) -> dict[str, str]:
         """The content that each applied batch had last."""
-        return {b: content for b, _, _, content in sorted(self.log(), key=lambda entry: entry[1])}
+        return {b: content for b, _, _, content, _ in sorted(self.log(), key=lambda entry: entry[1])}
 
-    def current(self, months=None) -> DataFrame | None:
-        """The stored table (optionally only some months), or None if empty."""
-        newest: dict[int, int] = {}
-        for _, seq, month, _ in self.log():
+    def folders(self, months=None) -> dict[int, list[int]]:
+        """The folders in force of each month (optionally only of some)."""
+        found: dict[int, list[int]] = {}
+        for _, seq, month, _, whole in sorted(self.log(), key=lambda entry: entry[1]):
             if months is None or month in months:
-                newest[month] = max(newest.get(month, -1), seq)
-        if not newest:
-            return None
+                found[month] = [seq] if whole else [*found.get(month, []), seq]
+        return found
+
+    def current(self, months=None) -> DataFrame | None:
+        """The rows of the folders in force (optionally only of some months), or None if
+        empty.  Folders added to a month may repeat its keys."""
         by_seq: dict[int, list[int]] = {}
-        for m, s in newest.items():
-            by_seq.setdefault(s, []).append(m)
+        for month, folders in self.folders(months).items():
+            for seq in folders:
+                by_seq.setdefault(seq, []).append(month)
         parts = [self.spark.read.schema(self.schema).parquet(f"{self.root}/data/seq={s:06d}")
                  .where(col("month").isin(ms)) for s, ms in sorted(by_seq.items())]
-        return reduce(lambda a, b: a.unionByName(b), parts)
+        return reduce(lambda a, b: a.unionByName(b), parts) if parts else None
 
-    def write(self, batch_id: str, rows: DataFrame, months: list[int], content: str = "") -> None:
-        """Store ``rows`` as the new content of ``months`` and log the batch."""
+    def write(self, batch_id: str, rows: DataFrame, months: list[int], content: str = "", whole=None) -> None:
+        """Store ``rows`` and log the batch.  They replace what the months in ``whole``
+        (default: all) had, and are added to the others."""
         seq = max([entry[1] for entry in self.log()], default=0) + 1
         # Few files for each month, however many tasks merged it.
         (rows.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
          .parquet(f"{self.root}/data/seq={seq:06d}"))
-        entries = [(batch_id, seq, m, content) for m in months]
+        entries = [(batch_id, seq, m, content, whole is None or m in whole) for m in months]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").json(
             self.log_path)
         self._log = self.log() + entries
@@ -158,14 +166,22 @@ def apply_batch(store: MonthlyStore, batch_id: str, batch: DataFrame, spec: Pane
         months = touched_months(batch, spec.date)
     if not months:
         return False
-    merged = merge_latest(store.current(months), batch, spec)
-    store.write(batch_id, merged, months, content)
+    full = [m for m, folders in store.folders(months).items() if len(folders) >= MOST_FOLDERS]
+    merged = merge_latest(store.current(full), batch, spec)
+    store.write(batch_id, merged, months, content, whole=full)
     return True
 
 
+def latest_states(store: MonthlyStore, months=None, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame | None:
+    """The stored state, one row for each key (optionally only of some months), or
+    None if empty."""
+    rows = store.current(months)
+    return None if rows is None else merge_states(rows, spec)
+
+
 def latest_table(store: MonthlyStore, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The stored latest versions with their distinct-version counts."""
-    cur = store.current()
+    cur = latest_states(store, spec=spec)
     if cur is None:
         cur = store.spark.createDataFrame([], store.schema)
     return cur.select(col(spec.entity), col(spec.region), col(spec.date), col(spec.version),

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from panelframe.functions.columns import col
 from panelframe.spec import DEFAULT_SPEC, PanelSpec
-from panelframe.streaming.latest import (MonthlyStore, apply_batch, latest_table, touched_months,
-                                         versions_of)
+from panelframe.streaming.latest import (MonthlyStore, apply_batch, latest_states, latest_table,
+                                         touched_months, versions_of)
 
 DAILY_SCHEMA = "Date int, cases bigint, deaths bigint, jurisdictions bigint, month int"
 
@@ -81,7 +81,7 @@ def run_latest_stream(spark: SparkSession, path: str, root: str, with_daily: boo
             months = touched_months(batch, spec.date)
             apply_batch(latest, batch_id, batch, spec)
             if daily is not None and months and batch_id not in daily.applied():
-                current = latest.current(months)
+                current = latest_states(latest, months, spec)
                 daily.write(batch_id, daily_totals_for(current, spec), months)
         finally:
             batch.unpersist()

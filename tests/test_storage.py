@@ -48,6 +48,20 @@ def test_upsert_is_idempotent(spark):
     assert _latest(latest_table(store)) == EXPECTED
 
 
+def test_batches_add_to_a_month_until_it_is_merged_whole(spark, monkeypatch):
+    monkeypatch.setattr("panelframe.streaming.latest.MOST_FOLDERS", 3)
+    store = MonthlyStore(spark, work_path(spark, "test-grow", uuid.uuid4().hex))
+    for i in range(5):
+        rows = [dict(CountryCode=code, Date=20210301, ConfirmedCases=i, ingested_at=dt.datetime(2021, 3, 2 + i))
+                for code in ("AAA", f"BB{'ABCDE'[i]}")]
+        apply_batch(store, f"{i}", versions_of(raw_rows(spark, rows)))
+        # A batch writes its own two rows only, unless the month had three folders.
+        assert spark.read.parquet(f"{store.root}/data/seq={i + 1:06d}").count() == (5 if i == 3 else 2)
+        assert _latest(latest_table(store)) == [("AAA", None, 20210301, i, i + 1)] + [
+            (f"BB{'ABCDE'[k]}", None, 20210301, k, 1) for k in range(i + 1)]
+    assert store.folders() == {202103: [4, 5]}
+
+
 def test_upsert_merges_a_load_month_that_grew(spark):
     t = dt.datetime
     march = [dict(CountryCode="AAA", Date=20210301, ConfirmedCases=1, ingested_at=t(2021, 3, 2))]
