@@ -36,3 +36,12 @@ def test_bins_from_a_stored_panel(spark):
     stored = snapshot(df)
     assert stored.schema == df.schema and stored.where(F.col("RegionCode").isNull()).count() == 10
     assert [r.si_bin for r in features.approx_quantile_bins(stored).orderBy("Date").collect()] == [0, 1, 1, 2, 2, 3, 3, 4, 4, 4]
+
+
+def test_values_are_counted_once_for_entities_and_overall(spark, monkeypatch):
+    frozen = []
+    monkeypatch.setattr(impute, "freeze", lambda df, keep=impute.freeze: frozen.append(1) or keep(df))
+    df = spark.createDataFrame([("A", 1.0, "x"), ("A", 3.0, "x"), ("A", None, None), ("B", None, None), ("C", 9.0, "y")],
+                               "CountryCode string, number double, word string")
+    got = sorted(tuple(r) for r in impute.impute_auto(df).collect() if r.CountryCode != "C")
+    assert got == [("A", 1.0, "x"), ("A", 2.0, "x"), ("A", 3.0, "x"), ("B", 3.0, "x")] and len(frozen) == 2
