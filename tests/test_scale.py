@@ -45,3 +45,16 @@ def test_values_are_counted_once_for_entities_and_overall(spark, monkeypatch):
                                "CountryCode string, number double, word string")
     got = sorted(tuple(r) for r in impute.impute_auto(df).collect() if r.CountryCode != "C")
     assert got == [("A", 1.0, "x"), ("A", 2.0, "x"), ("A", 3.0, "x"), ("B", 3.0, "x")] and len(frozen) == 2
+
+
+@pytest.mark.parametrize("describe", [profile.describe_exact, profile.approx_describe])
+def test_levels_are_described_from_their_counts(spark, monkeypatch, describe):
+    wide = []
+    monkeypatch.setattr(profile, "inline_rows", lambda names, rows, make=profile.inline_rows: wide.append(len(rows)) or make(names, rows))
+    df = spark.createDataFrame([(dt.date(2020, 1, 1 + i), v, None, 0.5 * i) for i, v in enumerate([3, 1, 1, 2, 3])],
+                               "Date date, level int, empty int, share double")
+    found = {r.column_name: r for r in describe(df).collect()}
+    assert wide == [1]  # only the share needs an aggregate over all rows
+    level = found["level"]
+    assert (level.n, level.mean, level.min, level.q25, level.q50, level.q75, level.max) == (5, 2.0, 1.0, 1.0, 2.0, 3.0, 3.0)
+    assert math.isclose(level.std, 1.0) and found["empty"].n == 0 and found["empty"].q50 is None and found["share"].q50 == 1.0
