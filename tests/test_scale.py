@@ -58,3 +58,10 @@ def test_levels_are_described_from_their_counts(spark, monkeypatch, describe):
     level = found["level"]
     assert (level.n, level.mean, level.min, level.q25, level.q50, level.q75, level.max) == (5, 2.0, 1.0, 1.0, 2.0, 3.0, 3.0)
     assert math.isclose(level.std, 1.0) and found["empty"].n == 0 and found["empty"].q50 is None and found["share"].q50 == 1.0
+
+
+def test_rows_fail_exactly_if_there_is_a_reason(spark):
+    raw = raw_rows(spark, [dict(CountryCode=code, Date=day, C1M_Flag=flag) for code in ("AAA", "aaa")
+                           for day in (20200101, 20200230) for flag in (None, 1, 2)])
+    judged = raw.select(fails().alias("fails"), (rejection_reason() != "").alias("reason")).collect()
+    assert [r.fails for r in judged] == [r.reason for r in judged] and sum(not r.fails for r in judged) == 2
