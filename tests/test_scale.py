@@ -65,3 +65,8 @@ def test_rows_fail_exactly_if_there_is_a_reason(spark):
                            for day in (20200101, 20200230) for flag in (None, 1, 2)])
     judged = raw.select(fails().alias("fails"), (rejection_reason() != "").alias("reason")).collect()
     assert [r.fails for r in judged] == [r.reason for r in judged] and sum(not r.fails for r in judged) == 2
+
+
+def test_latest_versions_sort_nothing_where_rows_are_read(spark):
+    steps = _before_exchange(clean.latest_versions(type_panel(_rows(spark))))
+    assert "Scan" in steps and "Sort" not in steps
