@@ -57,7 +57,9 @@ def on_day(value: Column, offset: int, spec: PanelSpec) -> Column:
 def daily_new_outcomes(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """New cases and deaths of each jurisdiction-day and their means over seven
     days.  Gaps are not bridged, and corrections may make a day negative."""
-    rows = latest_outcomes(raw, spec).select(
+    # Brought together once, by jurisdiction: its days are merged and followed in one place.
+    together = raw.select(*spec.key, spec.version, *spec.outcomes).repartition(col(spec.entity), col(spec.region))
+    rows = latest_outcomes(together, spec).select(
         col(spec.entity), col(spec.region), compact_date(col(spec.date)).alias(spec.date),
         *[col("latest").getField(c).alias(c) for c in spec.outcomes])
     cases, deaths = spec.outcomes

@@ -70,3 +70,8 @@ def test_rows_fail_exactly_if_there_is_a_reason(spark):
 def test_latest_versions_sort_nothing_where_rows_are_read(spark):
     steps = _before_exchange(clean.latest_versions(type_panel(_rows(spark))))
     assert "Scan" in steps and "Sort" not in steps
+
+
+def test_new_outcomes_sort_nothing_where_rows_are_read(spark):
+    steps = _before_exchange(history.daily_new_outcomes(_rows(spark)))
+    assert "Scan" in steps and "Sort" not in steps
