@@ -50,16 +50,14 @@ def _partition_moments(means: list[float]):
             s += z.T @ mf          # s[a, b]: sum of a where both present
             q += (z * z).T @ mf
             p += z.T @ z
+            # Two different values show that a column varies, so only pairs without them look on.
             for b in range(k):
-                rows = m[:, b]
-                if not rows.any():
+                same = np.flatnonzero(mn[:, b] >= mx[:, b])
+                if not len(same) or not m[:, b].any():
                     continue
-                xb = np.where(m[rows], x[rows], np.nan)
-                with np.errstate(all="ignore"):
-                    lo = np.nanmin(np.where(np.isnan(xb), np.inf, xb), axis=0)
-                    hi = np.nanmax(np.where(np.isnan(xb), -np.inf, xb), axis=0)
-                mn[:, b] = np.minimum(mn[:, b], lo)
-                mx[:, b] = np.maximum(mx[:, b], hi)
+                both = m[:, b, None] & m[:, same]
+                mn[same, b] = np.minimum(mn[same, b], np.where(both, x[:, same], np.inf).min(axis=0))
+                mx[same, b] = np.maximum(mx[same, b], np.where(both, x[:, same], -np.inf).max(axis=0))
         if not seen:
             return
         a_idx, b_idx = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")

@@ -75,3 +75,11 @@ def test_latest_versions_sort_nothing_where_rows_are_read(spark):
 def test_new_outcomes_sort_nothing_where_rows_are_read(spark):
     steps = _before_exchange(history.daily_new_outcomes(_rows(spark)))
     assert "Scan" in steps and "Sort" not in steps
+
+
+def test_columns_vary_or_not_over_several_batches():
+    batches = [pd.DataFrame({"a": [1.0, 1.0], "b": [2.0, None]}), pd.DataFrame({"a": [None, 5.0], "b": [7.0, None]})]
+    (found,) = correlate._partition_moments([1.0, 2.0])(iter(batches))
+    varies = (found["mn"] < found["mx"]).to_numpy().reshape(2, 2)
+    # a varies, but not where b is present.
+    assert np.array_equal(varies, [[True, False], [False, True]])
