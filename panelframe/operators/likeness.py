@@ -140,7 +140,7 @@ def country_clusters(clean: DataFrame, k: int = 5, starts: int = 20, spec: Panel
     The best of several starts counts.  Clusters are numbered by falling size, equal
     ones by their smallest country.
     """
-    totals = rollup_by_entity(clean, spec).join(clean.groupBy(spec.entity).agg(F.count("*").alias("_rows")), spec.entity)
+    totals = rollup_by_entity(clean.withColumn("_rows", F.lit(1)), spec)  # one pass over the panel
     names = [c for c in totals.columns if c not in (spec.entity, "_rows")]
     means = freeze(totals.select(spec.entity, *[(col(c) / F.col("_rows")).alias(c) for c in names]))
     stats = means.agg(*[f(col(c)).alias(f"{kind}{i}") for i, c in enumerate(names)

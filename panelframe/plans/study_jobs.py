@@ -37,7 +37,7 @@ def similar_countries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def country_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five clusters of countries with similar policies, spending, indexes and outcomes."""
-    return tables.over_clean(spark, base_dir, likeness.country_clusters)
+    return likeness.country_clusters(tables.clean(spark, base_dir))
 
 
 def panel_version_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -90,6 +90,20 @@ def test_clusters(spark):
     assert likeness.country_clusters(clean.limit(0)).collect() == []
 
 
+def test_clusters_read_the_panel_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    rows = [(f"A{i}", dt.date(2020, 1, 1), float(i % 3)) for i in range(12)]
+    clean = spark.createDataFrame(rows, "CountryCode string, Date date, a double")
+    assert likeness.country_clusters(clean.mapInPandas(seen, clean.schema)).count() == 12
+    assert read.value == 12
+
+
 def invented_panel(regions=9, days=60):
     """Rows of made-up jurisdictions whose cases grow by chance; C3M is C1M again."""
     rng, rows = random.Random(4), []
