@@ -83,3 +83,12 @@ def test_columns_vary_or_not_over_several_batches():
     varies = (found["mn"] < found["mx"]).to_numpy().reshape(2, 2)
     # a varies, but not where b is present.
     assert np.array_equal(varies, [[True, False], [False, True]])
+
+
+def test_long_panels_are_sorted_in_more_tasks(spark, monkeypatch):
+    raw = raw_rows(spark, [dict(CountryCode="AAA", Date=20200101 + i, ConfirmedCases=i, ingested_at=dt.datetime(2020, 2, load))
+                           for i in range(20) for load in (1, 2)])
+    monkeypatch.setattr(clean, "SORTED_ROWS", 2)
+    latest = clean.latest_versions(type_panel(raw))
+    assert latest.rdd.getNumPartitions() == 20
+    assert sorted((r.ConfirmedCases, r.ingested_at.day) for r in latest.collect()) == [(i, 2) for i in range(20)]
