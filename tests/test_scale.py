@@ -4,6 +4,7 @@ import contextlib
 import datetime as dt
 import io
 import math
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -92,3 +93,16 @@ def test_long_panels_are_sorted_in_more_tasks(spark, monkeypatch):
     latest = clean.latest_versions(type_panel(raw))
     assert latest.rdd.getNumPartitions() == 20
     assert sorted((r.ConfirmedCases, r.ingested_at.day) for r in latest.collect()) == [(i, 2) for i in range(20)]
+
+
+def test_correlation_reads_its_rows_once(spark, tmp_path):
+    def noted(batches):
+        (tmp_path / uuid.uuid4().hex).touch()
+        yield from batches
+
+    # Far from zero, and with another mean in each task.
+    values = pd.DataFrame({"x": [1e9 + i for i in range(40)], "y": [1e6 + i * i % 17 + i // 20 * 30.0 for i in range(40)]})
+    df = spark.createDataFrame(values).repartitionByRange(2, "x").mapInPandas(noted, "x double, y double")
+    r = {(row.col_a, row.col_b): row.r for row in correlate.corr_matrix(df, ["x", "y"]).collect()}
+    assert math.isclose(r["x", "y"], np.corrcoef(values["x"], values["y"])[0, 1], rel_tol=1e-9) and r["x", "y"] == r["y", "x"]
+    assert len(list(tmp_path.iterdir())) == 2
