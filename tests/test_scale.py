@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelframe.operators import clean, correlate, features, history, impute, profile
+from panelframe.plans import panel_jobs, tables
 from panelframe.session import snapshot
 from panelframe.sources.panel import fails, rejection_reason, type_panel
 from panelframe.spec import DEFAULT_SPEC as S
@@ -106,3 +107,13 @@ def test_correlation_reads_its_rows_once(spark, tmp_path):
     r = {(row.col_a, row.col_b): row.r for row in correlate.corr_matrix(df, ["x", "y"]).collect()}
     assert math.isclose(r["x", "y"], np.corrcoef(values["x"], values["y"])[0, 1], rel_tol=1e-9) and r["x", "y"] == r["y", "x"]
     assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_description_stores_only_the_columns_it_reads(spark, tmp_path, monkeypatch):
+    whole = dict(ConfirmedDeaths=1, MajorityVaccinated="NV", PopulationVaccinated=0.5, ingested_at=dt.datetime(2020, 2, 1))
+    raw_rows(spark, [dict(CountryCode="AAA", Date=20200101 + i, ConfirmedCases=i, **whole) for i in range(3)]).write.parquet(f"{tmp_path}/policy_panel.parquet")
+    stored = []
+    monkeypatch.setattr(tables, "snapshot", lambda df, keep=tables.snapshot: stored.append(df.columns) or keep(df))
+    found = {r.column_name: (r.n, r.q50) for r in panel_jobs.describe_exact(spark, str(tmp_path)).collect()}
+    assert stored == [["Date", *S.numeric_measures]]
+    assert found["ConfirmedCases"] == (3, 1.0) and found["Date"] == (3, 18263.0) and found["E3"] == (0, None)
